@@ -97,10 +97,16 @@ def attach_catalog(catalog: DataFrame, activity: DataFrame) -> DataFrame:
     return catalog.join(activity, "product_id", "inner")
 
 
-def attach_trends(rows: DataFrame, trends: DataFrame, default: int = DEFAULT_POPULARITY) -> DataFrame:
-    """Every trend reading of the row's category and day (duplicates multiply rows); else ``default``."""
+def attach_trends(rows: DataFrame, trends: DataFrame, default: int = DEFAULT_POPULARITY,
+                  trend_flag: bool = False) -> DataFrame:
+    """Every trend reading of the row's category and day (duplicates multiply rows); else ``default``.
+
+    With ``trend_flag`` a boolean ``defaulted`` column tells which rows took the default.
+    """
     readings = trends.select("category", "day", F.col("popularity").alias("trend_popularity"))
     joined = rows.join(readings, ["category", "day"], "left")
+    if trend_flag:
+        joined = joined.withColumn("defaulted", F.col("trend_popularity").isNull())
     return joined.withColumn("popularity", fill_popularity("trend_popularity", default)).drop("trend_popularity")
 
 
@@ -109,11 +115,15 @@ def sort_fact(fact: DataFrame) -> DataFrame:
     return fact.orderBy(F.col("day").desc(), F.col("product_id").asc_nulls_last())
 
 
-def unsorted_fact(catalog: DataFrame, sales: DataFrame, clicks: DataFrame, trends: DataFrame) -> DataFrame:
-    """The fact's rows in no particular order, for consumers that aggregate it further."""
+def unsorted_fact(catalog: DataFrame, sales: DataFrame, clicks: DataFrame, trends: DataFrame,
+                  trend_flag: bool = False) -> DataFrame:
+    """The fact's rows in no particular order, for consumers that aggregate it further.
+
+    With ``trend_flag`` the rows also carry ``defaulted`` (popularity fell back to the default).
+    """
     activity = product_day_activity(daily_sales(sales), daily_clicks(clicks))
-    rows = attach_trends(attach_catalog(catalog, activity), trends)
-    return rows.select(*FACT_COLUMNS)
+    rows = attach_trends(attach_catalog(catalog, activity), trends, trend_flag=trend_flag)
+    return rows.select(*FACT_COLUMNS, *(["defaulted"] if trend_flag else []))
 
 
 def daily_demand_fact(catalog: DataFrame, sales: DataFrame, clicks: DataFrame, trends: DataFrame) -> DataFrame:
@@ -134,7 +144,7 @@ SELECT CAST(clicked_at AS DATE) AS day, product_id,
 FROM ({clicks}) GROUP BY 1, 2
 """
 
-# The fact as the union of its three kinds of rows, then catalog and trends.
+# The fact's rows as the union of their three kinds, then catalog and trends (raw trend popularity kept).
 DAILY_DEMAND_FACT_SQL_TEMPLATE = """
 WITH ds AS ({daily_sales}),
      dc AS (SELECT * FROM ({daily_clicks}) WHERE day IS NOT NULL AND product_id IS NOT NULL),
@@ -155,7 +165,7 @@ SELECT a.day, p.product_id, p.product_name, p.category, p.unit_price,
        CAST(coalesce(a.revenue, 0) AS DECIMAL(20,2)) AS revenue,
        CAST(coalesce(a.views, 0) AS BIGINT) AS views,
        CAST(coalesce(a.cart_adds, 0) AS BIGINT) AS cart_adds,
-       CAST(coalesce(t.popularity, 50) AS INTEGER) AS popularity
+       t.popularity AS trend_popularity
 FROM ({catalog}) p
 JOIN act a ON p.product_id = a.product_id
 LEFT JOIN ({trends}) t ON t.category = p.category AND t.day = a.day
@@ -163,5 +173,11 @@ LEFT JOIN ({trends}) t ON t.category = p.category AND t.day = a.day
 
 DAILY_SALES_SQL = DAILY_SALES_SQL_TEMPLATE.format(sales=CLEAN_SALES_SQL)
 DAILY_CLICKS_SQL = DAILY_CLICKS_SQL_TEMPLATE.format(clicks=CLEAN_CLICKS_SQL)
-DAILY_DEMAND_FACT_SQL = DAILY_DEMAND_FACT_SQL_TEMPLATE.format(
+FACT_ROWS_SQL = DAILY_DEMAND_FACT_SQL_TEMPLATE.format(
     daily_sales=DAILY_SALES_SQL, daily_clicks=DAILY_CLICKS_SQL, catalog=CLEAN_CATALOG_SQL, trends=CLEAN_TRENDS_SQL)
+DAILY_DEMAND_FACT_SQL = f"""
+SELECT day, product_id, product_name, category, unit_price, units, revenue, views, cart_adds,
+       CAST(coalesce(trend_popularity, 50) AS INTEGER) AS popularity
+FROM ({FACT_ROWS_SQL})
+ORDER BY day DESC, product_id
+"""

@@ -1,57 +1,101 @@
 """Named jobs over a folder of raw feeds.
 
-Each function takes a ``SparkSession`` and the folder holding the four raw
-feeds (``product_catalog``, ``sales_history``, ``trend_feed``, ``click_log`` as
-Parquet) and returns the job's result as a lazy ``DataFrame``. Jobs that must
-write tables put them in a fresh run folder under the session's shared
-checkpoint folder.
+Each job takes a ``SparkSession`` and the folder holding the four raw feeds
+(``product_catalog``, ``sales_history``, ``trend_feed`` and ``click_log`` as
+Parquet) and returns its result as a ``DataFrame``. Jobs that must store a
+table write it into a fresh run folder under the session's shared checkpoint
+folder (``spark.checkpoint.dir``) and return the stored copy. Jobs that train
+the demand model first store the fact there, since fitting scans it several
+times and a stored table survives the loss of any executor.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.operators import clean, facts, quality
-from restock.sources import read_feed
+from restock.config import run_dir
+from restock.operators import audits, clean, clicks, facts, forecast, quality, reports, sales
+from restock.plans.dashboard import as_long_table, dashboard_reports
+from restock.plans.nightly import run_pipeline, table_paths
+from restock.sources import audit_row_count, read_feed, replace_table, write_parquet
+
+# Depth of the demand forest in the named jobs: deep enough to fit the fact's
+# few features well, shallow enough to train in minutes on a large fact.
+FOREST_DEPTH = 10
+
+
+def _raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    return read_feed(spark, raw_dir, name)
 
 
 def _catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clean.clean_catalog(read_feed(spark, raw_dir, "product_catalog"))
+    return clean.clean_catalog(_raw(spark, raw_dir, "product_catalog"))
 
 
 def _sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clean.clean_sales(read_feed(spark, raw_dir, "sales_history"))
+    return clean.clean_sales(_raw(spark, raw_dir, "sales_history"))
 
 
 def _trends(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clean.clean_trends(read_feed(spark, raw_dir, "trend_feed"))
+    return clean.clean_trends(_raw(spark, raw_dir, "trend_feed"))
 
 
 def _clicks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clean.clean_clicks(read_feed(spark, raw_dir, "click_log"))
+    return clean.clean_clicks(_raw(spark, raw_dir, "click_log"))
 
 
-def fact(spark: SparkSession, raw_dir: str, sorted_: bool = True) -> DataFrame:
+def fact(spark: SparkSession, raw_dir: str, sorted_: bool = True, trend_flag: bool = False) -> DataFrame:
     """The demand fact computed from the raw feeds (sorted unless ``sorted_`` is false)."""
-    build = facts.daily_demand_fact if sorted_ else facts.unsorted_fact
-    return build(_catalog(spark, raw_dir), _sales(spark, raw_dir), _clicks(spark, raw_dir),
-                 _trends(spark, raw_dir))
+    parts = (_catalog(spark, raw_dir), _sales(spark, raw_dir), _clicks(spark, raw_dir), _trends(spark, raw_dir))
+    if sorted_ and not trend_flag:
+        return facts.daily_demand_fact(*parts)
+    return facts.unsorted_fact(*parts, trend_flag=trend_flag)
+
+
+def stored_fact(spark: SparkSession, raw_dir: str, job: str) -> DataFrame:
+    """The fact written to a fresh run folder of ``job`` and read back."""
+    path = f"{run_dir(spark, job)}/fact"
+    write_parquet(fact(spark, raw_dir, sorted_=False), path)
+    return spark.read.parquet(path)
+
+
+def _stored(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
+    return replace_table(df, f"{run_dir(spark, job)}/{table}")
+
 
+# Cleaning, gate and fact.
 
 def clean_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _catalog(spark, raw_dir)
+    return _stored(spark, _catalog(spark, raw_dir), "clean_catalog", "catalog")
 
 
 def clean_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _sales(spark, raw_dir)
+    return _stored(spark, _sales(spark, raw_dir), "clean_sales", "sales")
 
 
 def clean_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _trends(spark, raw_dir)
+    return _stored(spark, _trends(spark, raw_dir), "clean_trends", "trends")
 
 
 def clean_clicks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _clicks(spark, raw_dir)
+    return _stored(spark, _clicks(spark, raw_dir), "clean_clicks", "clicks")
+
+
+def bad_amount_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    rejected = clean.bad_amount_quarantine(_raw(spark, raw_dir, "sales_history"))
+    return _stored(spark, rejected, "bad_amount_quarantine", "rejected_sales")
+
+
+def trend_collection_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clean.trend_collection_day(_raw(spark, raw_dir, "trend_feed"))
+
+
+def sales_quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.checked_quality_gate(_sales(spark, raw_dir))
+
+
+def raw_sales_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.raw_sales_quality_report(clean.typed_sales(_raw(spark, raw_dir, "sales_history")))
 
 
 def daily_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -66,17 +110,231 @@ def daily_demand_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fact(spark, raw_dir)
 
 
-def sales_quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.checked_quality_gate(_sales(spark, raw_dir))
+def nightly_demand_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return run_pipeline(spark, raw_dir, run_dir(spark, "nightly_demand_build"))
 
 
-def raw_sales_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.raw_sales_quality_report(clean.typed_sales(read_feed(spark, raw_dir, "sales_history")))
+def fact_row_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'fact_row_audit')}/fact"
+    write_parquet(fact(spark, raw_dir), path)
+    return audit_row_count(spark, path)
 
 
-def trend_collection_day(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clean.trend_collection_day(read_feed(spark, raw_dir, "trend_feed"))
+# Audits of the fact and its inputs.
 
+def dropped_click_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.dropped_click_days(_catalog(spark, raw_dir), _sales(spark, raw_dir), _clicks(spark, raw_dir))
 
-def bad_amount_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clean.bad_amount_quarantine(read_feed(spark, raw_dir, "sales_history"))
+
+def products_without_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    activity = facts.product_day_activity(facts.daily_sales(_sales(spark, raw_dir)),
+                                          facts.daily_clicks(_clicks(spark, raw_dir)))
+    return audits.products_without_forecast(_catalog(spark, raw_dir), activity)
+
+
+def fact_sales_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.fact_sales_reconciliation(_catalog(spark, raw_dir), _sales(spark, raw_dir),
+                                            fact(spark, raw_dir, sorted_=False))
+
+
+def trend_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.trend_coverage(fact(spark, raw_dir, trend_flag=True))
+
+
+def unknown_product_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.unknown_product_sales(_raw(spark, raw_dir, "product_catalog"), _sales(spark, raw_dir))
+
+
+def catalog_duplicate_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.catalog_duplicate_ids(_raw(spark, raw_dir, "product_catalog"))
+
+
+def trend_duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.trend_duplicate_keys(_trends(spark, raw_dir))
+
+
+def category_trend_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.category_trend_match(_raw(spark, raw_dir, "product_catalog"), _raw(spark, raw_dir, "trend_feed"))
+
+
+def amount_price_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.amount_price_mismatch(_catalog(spark, raw_dir), _sales(spark, raw_dir))
+
+
+def product_first_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.product_first_activity(_raw(spark, raw_dir, "product_catalog"), _sales(spark, raw_dir),
+                                         _clicks(spark, raw_dir))
+
+
+def units_anomaly_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.units_anomaly_days(fact(spark, raw_dir, sorted_=False))
+
+
+def popularity_units_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.popularity_units_correlation(fact(spark, raw_dir, sorted_=False))
+
+
+def product_conversion_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.product_conversion_funnel(fact(spark, raw_dir, sorted_=False))
+
+
+def rolling_7day_units(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.rolling_7day_units(fact(spark, raw_dir, sorted_=False))
+
+
+def week_over_week_category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.week_over_week_category_revenue(fact(spark, raw_dir, sorted_=False))
+
+
+def trend_popularity_7day_avg(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.trend_popularity_7day_avg(_trends(spark, raw_dir))
+
+
+# History reports.
+
+def dashboard_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.dashboard_kpis(fact(spark, raw_dir, sorted_=False))
+
+
+def revenue_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.revenue_by_day(fact(spark, raw_dir, sorted_=False))
+
+
+def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.revenue_by_category(fact(spark, raw_dir, sorted_=False))
+
+
+def daily_revenue_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.daily_revenue_running_total(fact(spark, raw_dir, sorted_=False))
+
+
+def category_revenue_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.category_revenue_pivot(fact(spark, raw_dir, sorted_=False))
+
+
+def top_products_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.top_products_by_revenue(fact(spark, raw_dir, sorted_=False))
+
+
+def cart_rate_by_category_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.cart_rate_by_category_day(fact(spark, raw_dir, sorted_=False))
+
+
+# Forecast and forecast reports. The reports run on the deterministic baseline
+# forecast so their figures are reproducible; they accept any forecast table.
+
+def product_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecast.product_profiles(fact(spark, raw_dir, sorted_=False))
+
+
+def forecast_grid(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecast.forecast_grid(fact(spark, raw_dir, sorted_=False))
+
+
+def forecast_feature_jitter(spark: SparkSession, raw_dir: str) -> DataFrame:
+    f = fact(spark, raw_dir, sorted_=False)
+    return forecast.jitter_features(forecast.forecast_grid(f), forecast.product_profiles(f))
+
+
+def baseline_mean_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecast.baseline_mean_forecast(fact(spark, raw_dir, sorted_=False))
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    f = stored_fact(spark, raw_dir, "demand_forecast")
+    path = f"{run_dir(spark, 'demand_forecast')}/forecast"
+    write_parquet(forecast.demand_forecast(f, max_depth=FOREST_DEPTH), path)
+    return spark.read.parquet(path)
+
+
+def demand_model_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecast.demand_model_fit(stored_fact(spark, raw_dir, "demand_model_fit"), max_depth=FOREST_DEPTH)
+
+
+def demand_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecast.demand_backtest(stored_fact(spark, raw_dir, "demand_backtest"), max_depth=FOREST_DEPTH)
+
+
+def forecast_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.forecast_by_day(baseline_mean_forecast(spark, raw_dir))
+
+
+def supplier_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.supplier_orders(baseline_mean_forecast(spark, raw_dir))
+
+
+def forecast_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.forecast_categories(baseline_mean_forecast(spark, raw_dir))
+
+
+def supplier_orders_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.supplier_orders_rollup(baseline_mean_forecast(spark, raw_dir))
+
+
+def dashboard_refresh(spark: SparkSession, raw_dir: str, category: str | None = None) -> DataFrame:
+    """Nightly build, model forecast, then every dashboard report, as one long table."""
+    out = run_dir(spark, "dashboard_refresh")
+    stored = run_pipeline(spark, raw_dir, out)
+    forecast_path = f"{out}/forecast"
+    write_parquet(forecast.demand_forecast(stored, max_depth=FOREST_DEPTH), forecast_path)
+    return as_long_table(dashboard_reports(spark, table_paths(out)["fact"], forecast_path, category))
+
+
+# Sales and clickstream analytics.
+
+def sales_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.sales_dedup(_raw(spark, raw_dir, "sales_history"))
+
+
+def order_amount_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.order_amount_quantiles(_sales(spark, raw_dir))
+
+
+def click_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.click_dedup(_raw(spark, raw_dir, "click_log"))
+
+
+def session_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.session_summary(_raw(spark, raw_dir, "click_log"))
+
+
+def inactivity_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.inactivity_sessions(_raw(spark, raw_dir, "click_log"))
+
+
+def hourly_click_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.hourly_click_profile(_raw(spark, raw_dir, "click_log"))
+
+
+def daily_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.daily_active_users(_raw(spark, raw_dir, "click_log"))
+
+
+def approx_daily_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.approx_daily_active_users(_raw(spark, raw_dir, "click_log"))
+
+
+def product_unique_viewers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.product_unique_viewers(_raw(spark, raw_dir, "click_log"))
+
+
+def approx_product_unique_viewers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.approx_product_unique_viewers(_raw(spark, raw_dir, "click_log"))
+
+
+def heavy_hitter_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.heavy_hitter_products(_raw(spark, raw_dir, "click_log"))
+
+
+def co_viewed_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.co_viewed_products(_raw(spark, raw_dir, "click_log"))
+
+
+def session_cart_rate_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clicks.session_cart_rate_by_day(_raw(spark, raw_dir, "click_log"))
+
+
+def late_click_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir, "click_log")
+    write_parquet(clicks.late_clicks(raw), f"{run_dir(spark, 'late_click_report')}/late_clicks")
+    return clicks.late_click_report(raw)
