@@ -129,4 +129,5 @@ def jitter_factor(seed: int, product_id: Column | str, offset: Column | str, fea
     text = F.concat_ws("|", F.lit(str(seed)), _col(product_id), _col(offset).cast("string"),
                        F.lit(str(feature_index)))
     h = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double")
-    return F.lit(low) + F.lit(high - low) * h / F.lit(float(1 << 32))
+    width = round(high - low, 12)  # 0.30 exactly, not 1.15 - 0.85 in binary floating point
+    return F.lit(low) + F.lit(width) * h / F.lit(float(1 << 32))

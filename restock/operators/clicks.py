@@ -17,12 +17,13 @@ from restock.config import CART_ACTION, SESSION_GAP_SECONDS, VIEW_ACTION
 from restock.functions import event_day, strict_timestamp
 
 CLICK_COLUMNS = ("session_id", "clicked_at", "action", "user_id", "product_id", "received_at")
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a zoneless timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, F.col(ts) if isinstance(ts, str) else ts)
+    epoch = F.lit(_EPOCH_TEXT).cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(ts) if isinstance(ts, str) else ts)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

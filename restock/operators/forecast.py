@@ -163,7 +163,7 @@ def forecast_sql(fact_sql: str) -> dict[str, str]:
                      avg(views) IS NULL OR avg(cart_adds) IS NULL OR avg(popularity) IS NULL OR isnan(avg(views))
                      OR isnan(avg(cart_adds)) OR isnan(avg(popularity)) AS bad
               FROM {f} GROUP BY product_id)"""
-    jitter = """0.85 + 0.30 * CAST(('0x' || substr(md5('42|' || g.product_id || '|' || g."offset" || '|{k}'), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0"""
+    jitter = """(0.85 + 0.30 * CAST(('0x' || substr(md5('42|' || g.product_id || '|' || g."offset" || '|{k}'), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0)"""
     jittered = f"""
         SELECT g.product_id, g.product_name, g.category, g.unit_price, g."offset", g.day,
                pr.views_mean * {jitter.format(k=0)} AS views,

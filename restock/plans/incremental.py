@@ -46,7 +46,9 @@ def _done_batches(spark: SparkSession, path: str) -> set[int]:
 
 
 def _record_done(spark: SparkSession, path: str, batch_id: int) -> None:
-    spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    _dynamic(spark)
+    record = spark.range(1).select(F.lit(True).alias("merged"), F.lit(batch_id).alias("batch_id"))
+    record.write.mode("overwrite").partitionBy("batch_id").parquet(path)
 
 
 class FactStore:
@@ -78,7 +80,7 @@ class FactStore:
                               F.count("quantity").alias("quantity_rows")))
         clicks_partial = facts.daily_clicks(clean.clean_clicks(raw_clicks))
         for name, partial in (("sales", sales_partial), ("clicks", clicks_partial)):
-            (partial.withColumn("bucket", product_bucket(buckets=self.buckets))
+            (partial.withColumn("bucket", product_bucket(buckets=self.buckets)).repartition("bucket")
              .withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").partitionBy("batch_id", "bucket").parquet(f"{self.root}/partials/{name}"))
         touched = (self.spark.read.parquet(f"{self.root}/partials/sales").where(F.col("batch_id") == batch_id)
@@ -102,7 +104,7 @@ class FactStore:
                       .agg(F.sum("views").alias("views"), F.sum("cart_adds").alias("cart_adds")))
         activity = facts.product_day_activity(day_sales, day_clicks)
         rows = facts.attach_trends(facts.attach_catalog(catalog, activity), trends).select(*facts.FACT_COLUMNS)
-        (rows.withColumn("bucket", product_bucket(buckets=self.buckets))
+        (rows.withColumn("bucket", product_bucket(buckets=self.buckets)).repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(self.fact_path))
 
     def fact(self) -> DataFrame:
