@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from restock.functions import event_day
 from restock.operators import clean, facts
-from restock.sources.schemas import RAW_SCHEMAS
+from restock.streaming.batches import feed_stream, run_until_caught_up, write_batch
 
 DEFAULT_BUCKETS = 64
 
@@ -122,19 +122,11 @@ def ingest_sales_files(spark: SparkSession, landing_dir: str, clean_path: str, r
     partition overwrite, so a batch replayed after a stop replaces its own
     output instead of duplicating it.
     """
-    raw = spark.readStream.schema(RAW_SCHEMAS["sales_history"]).option("maxFilesPerTrigger", files_per_batch)
-    stream = raw.parquet(landing_dir)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _dynamic(batch.sparkSession)
-        (clean.clean_sales(batch).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(clean_path))
-        (clean.bad_amount_quarantine(batch).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(rejected_path))
-
-    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(clean.clean_sales(batch), clean_path, batch_id)
+        write_batch(clean.bad_amount_quarantine(batch), rejected_path, batch_id)
+
+    run_until_caught_up(feed_stream(spark, landing_dir, "sales_history", files_per_batch), handle, checkpoint_dir)
     return spark.read.parquet(clean_path).drop("batch_id")
 
 
