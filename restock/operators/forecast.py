@@ -46,11 +46,17 @@ def training_frame(fact: DataFrame, features: tuple[str, ...] = FEATURES, label:
 
 def demand_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED, max_depth: int = DEFAULT_MAX_DEPTH,
                     max_bins: int = DEFAULT_MAX_BINS, features: tuple[str, ...] = FEATURES) -> Pipeline:
-    """Assembler and random-forest regressor; every feature is a split candidate at every node."""
+    """Assembler and random-forest regressor; every feature is a split candidate at every node.
+
+    128 bins let every popularity value (0 to 100) be its own split point. Node
+    ids are cached (and checkpointed to the shared checkpoint folder) so deep
+    levels do not re-walk every tree for every row, and each pass may hold
+    more nodes' statistics, which cuts the number of passes over the data.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
                                    numTrees=trees, seed=seed, maxDepth=max_depth, maxBins=max_bins,
-                                   featureSubsetStrategy="all")
+                                   featureSubsetStrategy="all", cacheNodeIds=True, maxMemoryInMB=1024)
     return Pipeline(stages=[assembler, forest])
 
 
