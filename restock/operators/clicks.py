@@ -1,8 +1,8 @@
 """Clickstream analytics: deduplication, sessions, distinct users and product affinity.
 
-Click times are device times without a zone; durations come from
-``timestamp_diff`` on zoneless timestamps, so no result depends on the session
-time zone. Heavy users and products are handled without gathering a hot key
+Click times are device times without a zone; durations are computed from
+calendar fields of the zoneless timestamps, so no result depends on the
+session time zone. Heavy users and products are handled without gathering a hot key
 into one task: counts use map-side partial aggregation, distinct counts are
 planned by Spark as a two-level aggregation, and sessionization first cuts each
 user's events into hourly fragments before merging fragments per user.
@@ -17,20 +17,24 @@ from restock.config import CART_ACTION, SESSION_GAP_SECONDS, VIEW_ACTION
 from restock.functions import event_day, strict_timestamp
 
 CLICK_COLUMNS = ("session_id", "clicked_at", "action", "user_id", "product_id", "received_at")
-_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a zoneless timestamp, independent of the session zone."""
-    epoch = F.lit(_EPOCH_TEXT).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(ts) if isinstance(ts, str) else ts)
+    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp.
+
+    Built from the calendar day and the clock fields, so no conversion through
+    the session time zone (and its daylight-saving jumps) takes place.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    day_micros = F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * F.lit(1_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return day_micros + clock + seconds
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in seconds, with fractions, as a double."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / 1e6
+    """``end - start`` in seconds, with fractions, as a double, for zoneless timestamps."""
+    return (micros(end) - micros(start)).cast("double") / 1e6
 
 
 def click_dedup(raw: DataFrame) -> DataFrame:

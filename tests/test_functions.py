@@ -82,3 +82,20 @@ def test_jitter_factor_matches_md5_rule(spark):
     h = int(hashlib.md5(b"42|PROD_000000007|3|1").hexdigest()[:8], 16)
     assert got == pytest.approx(0.85 + 0.30 * h / 2**32, abs=1e-15)
     assert 0.85 <= got < 1.15
+
+
+def test_click_durations_ignore_session_zone(spark):
+    import datetime as dt
+
+    from restock.operators.clicks import micros, seconds_between
+
+    # Made-up times around the 2025-03-09 daylight-saving jump in New York.
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 1, 30), dt.datetime(2025, 3, 9, 3, 15, 0, 500000))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = df.select(seconds_between("a", "b"), micros("a")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row[0] == 6300.5
+    assert row[1] == int((dt.datetime(2025, 3, 9, 1, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
