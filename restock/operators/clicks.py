@@ -69,7 +69,8 @@ def inactivity_sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     a single task. Events at equal times stay in one session.
     """
     events = timed_user_events(click_dedup(raw))
-    return merge_fragments(session_fragments(events, gap_seconds, fragment_seconds), gap_seconds)
+    sessions = merge_fragments(session_fragments(events, gap_seconds, fragment_seconds), gap_seconds)
+    return sessions.select("user_id", "session_start", "session_end", "events")
 
 
 def session_fragments(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
@@ -104,6 +105,8 @@ def merge_fragments(fragments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     Fragments may overlap (for instance when they come from different batches of
     a stream); the running maximum of earlier ends makes the merge exact anyway.
     Input columns: user_id, start_t, end_t (microseconds), start_ts, end_ts, events.
+    Output: user_id, session_start, session_end, events, start_t, end_t; a
+    session is itself a fragment, so sessions can be merged again with newer ones.
     """
     by_user = Window.partitionBy("user_id").orderBy("start_t", "end_t")
     latest_end = F.max("end_t").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
@@ -112,8 +115,8 @@ def merge_fragments(fragments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
             .withColumn("session", F.sum("new").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("user_id", "session")
             .agg(F.min("start_ts").alias("session_start"), F.max("end_ts").alias("session_end"),
-                 F.sum("events").alias("events"))
-            .select("user_id", "session_start", "session_end", "events"))
+                 F.sum("events").alias("events"), F.min("start_t").alias("start_t"), F.max("end_t").alias("end_t"))
+            .drop("session"))
 
 
 def hourly_click_profile(raw: DataFrame) -> DataFrame:
