@@ -32,10 +32,6 @@ def product_bucket(col: str = "product_id", buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _dynamic(spark: SparkSession):
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def _done_batches(spark: SparkSession, path: str) -> set[int]:
     try:
         return {r[0] for r in spark.read.parquet(path).select("batch_id").distinct().collect()}
@@ -46,9 +42,8 @@ def _done_batches(spark: SparkSession, path: str) -> set[int]:
 
 
 def _record_done(spark: SparkSession, path: str, batch_id: int) -> None:
-    _dynamic(spark)
     record = spark.range(1).select(F.lit(True).alias("merged"), F.lit(batch_id).alias("batch_id"))
-    record.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 class FactStore:
@@ -74,7 +69,6 @@ class FactStore:
     def merge(self, batch_id: int, raw_sales: DataFrame, raw_clicks: DataFrame, catalog: DataFrame,
               trends: DataFrame) -> None:
         """Merge one batch of raw sales and clicks; ``catalog`` and ``trends`` are the clean tables, whole."""
-        _dynamic(self.spark)
         sales_partial = (clean.clean_sales(raw_sales).groupBy(event_day("sold_at").alias("day"), "product_id")
                          .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"),
                               F.count("quantity").alias("quantity_rows")))
@@ -82,7 +76,8 @@ class FactStore:
         for name, partial in (("sales", sales_partial), ("clicks", clicks_partial)):
             (partial.withColumn("bucket", product_bucket(buckets=self.buckets)).repartition("bucket")
              .withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").partitionBy("batch_id", "bucket").parquet(f"{self.root}/partials/{name}"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id", "bucket").parquet(f"{self.root}/partials/{name}"))
         touched = (self.spark.read.parquet(f"{self.root}/partials/sales").where(F.col("batch_id") == batch_id)
                    .select("bucket")
                    .union(self.spark.read.parquet(f"{self.root}/partials/clicks")
@@ -105,7 +100,8 @@ class FactStore:
         activity = facts.product_day_activity(day_sales, day_clicks)
         rows = facts.attach_trends(facts.attach_catalog(catalog, activity), trends).select(*facts.FACT_COLUMNS)
         (rows.withColumn("bucket", product_bucket(buckets=self.buckets)).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(self.fact_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.fact_path))
 
     def fact(self) -> DataFrame:
         """The stored fact, sorted like the full build."""

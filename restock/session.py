@@ -28,7 +28,6 @@ def cluster_conf(total_cores: int, partition_bytes: int = PARTITION_BYTES,
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
 
 
