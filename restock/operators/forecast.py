@@ -138,12 +138,16 @@ def baseline_mean_forecast(fact: DataFrame, horizon: int = HORIZON_DAYS, factor:
     return grid.select("day", *PRODUCT_KEYS, demand.alias("demand"), target_stock(demand, factor).alias("target_stock"))
 
 
-def demand_backtest(fact: DataFrame, horizon: int = HORIZON_DAYS, seed: int = FOREST_SEED, **forest) -> DataFrame:
-    """Train on fact days up to the last day minus ``horizon``, forecast the held-out days, compare per product."""
+def backtest(fact: DataFrame, forecaster, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Hold out the last ``horizon`` fact days, forecast them from the earlier rows, compare per product.
+
+    ``forecaster`` maps training fact rows to a forecast table (day, product
+    columns, demand). predicted_units sums a product's forecast demand over all
+    its forecast rows; actual_units sums its fact units in the held-out days.
+    """
     cutoff = F.date_sub(last_day(fact), horizon)
     train = fact.where(F.col("day") <= cutoff)
-    predicted = (demand_forecast(train, horizon=horizon, seed=seed, **forest)
-                 .groupBy("product_id").agg(F.sum("demand").alias("predicted_units")))
+    predicted = forecaster(train).groupBy("product_id").agg(F.sum("demand").alias("predicted_units"))
     held_out = fact.where((F.col("day") > cutoff) & (F.col("day") <= F.date_add(cutoff, horizon)))
     actual = held_out.groupBy("product_id").agg(F.sum("units").alias("actual_units"))
     joined = predicted.join(actual, "product_id", "left")
@@ -152,6 +156,16 @@ def demand_backtest(fact: DataFrame, horizon: int = HORIZON_DAYS, seed: int = FO
                          F.abs(F.col("predicted_units") - actual_units).alias("abs_error"))
 
 
+def demand_backtest(fact: DataFrame, horizon: int = HORIZON_DAYS, seed: int = FOREST_SEED, **forest) -> DataFrame:
+    """Backtest of the forest forecast over the last ``horizon`` fact days."""
+    return backtest(fact, lambda train: demand_forecast(train, horizon=horizon, seed=seed, **forest), horizon)
+
+
+def baseline_backtest(fact: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Backtest of the mean-demand baseline, the yardstick the forest has to beat."""
+    return backtest(fact, lambda train: baseline_mean_forecast(train, horizon), horizon)
+
+
 def forecast_sql(fact_sql: str) -> dict[str, str]:
     """DuckDB statements for the deterministic forecast steps over a fact given as SQL."""
     f = f"({fact_sql})"
@@ -183,5 +197,17 @@ def forecast_sql(fact_sql: str) -> dict[str, str]:
         FROM ({grid}) g
         JOIN (SELECT product_id, CAST(sum(units) AS HUGEINT) AS total, count(*) AS n FROM {f} GROUP BY product_id) m
           ON g.product_id = m.product_id"""
+    backtest_sql = f"""
+        WITH f AS {f}, c AS (SELECT max(day) - 7 AS cut FROM f),
+             t AS (SELECT * FROM f WHERE day <= (SELECT cut FROM c)),
+             g AS (SELECT DISTINCT product_id, product_name, category, unit_price FROM t),
+             m AS (SELECT product_id, greatest(0, ceil(CAST(sum(units) AS HUGEINT) / count(*))) AS d FROM t GROUP BY product_id),
+             p AS (SELECT g.product_id, CAST(sum(7 * m.d) AS BIGINT) AS predicted FROM g JOIN m ON g.product_id = m.product_id
+                   GROUP BY g.product_id),
+             a AS (SELECT product_id, CAST(sum(units) AS BIGINT) AS actual FROM f
+                   WHERE day > (SELECT cut FROM c) AND day <= (SELECT cut FROM c) + 7 GROUP BY product_id)
+        SELECT p.product_id, p.predicted AS predicted_units, coalesce(a.actual, 0) AS actual_units,
+               abs(p.predicted - coalesce(a.actual, 0)) AS abs_error
+        FROM p LEFT JOIN a ON p.product_id = a.product_id"""
     return {"forecast_grid": grid, "product_profiles": profiles, "forecast_feature_jitter": jittered,
-            "baseline_mean_forecast": baseline}
+            "baseline_mean_forecast": baseline, "baseline_backtest": backtest_sql}

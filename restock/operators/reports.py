@@ -107,6 +107,13 @@ def cart_rate_by_category_day(fact: DataFrame) -> DataFrame:
             .withColumn("cart_rate", _rate(F.col("cart_adds"), F.col("views"))))
 
 
+def category_daily_units(fact: DataFrame) -> DataFrame:
+    """Per non-NULL category and day: units, revenue and the number of products that sold units."""
+    return (fact.where(F.col("category").isNotNull()).groupBy("category", "day")
+            .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
+                 F.count_distinct(F.when(F.col("units") > 0, F.col("product_id"))).alias("selling_products")))
+
+
 def forecast_by_day(forecast: DataFrame, category: str | None = None) -> DataFrame:
     """Forecast units per future day, for all products or one category."""
     return (filter_category(forecast, category).where(F.col("day").isNotNull()).groupBy("day")
@@ -181,6 +188,12 @@ SELECT category, CAST(rank AS INTEGER) AS rank, product_id, revenue, units FROM
 WHERE rank <= 10
 """
 
+CATEGORY_DAILY_UNITS_SQL = f"""
+SELECT category, day, CAST(sum(units) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(30,2)) AS revenue,
+       count(DISTINCT CASE WHEN units > 0 THEN product_id END) AS selling_products
+FROM {_FACT} WHERE category IS NOT NULL GROUP BY category, day
+"""
+
 CART_RATE_BY_CATEGORY_DAY_SQL = f"""
 SELECT category, day, CAST(sum(views) AS BIGINT) AS views, CAST(sum(cart_adds) AS BIGINT) AS cart_adds,
        CASE WHEN sum(views) > 0 THEN 100.0 * sum(cart_adds) / sum(views) END AS cart_rate

@@ -216,6 +216,10 @@ def top_products_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.top_products_by_revenue(fact(spark, raw_dir, sorted_=False))
 
 
+def category_daily_units(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.category_daily_units(fact(spark, raw_dir, sorted_=False))
+
+
 def cart_rate_by_category_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.cart_rate_by_category_day(fact(spark, raw_dir, sorted_=False))
 
@@ -255,6 +259,10 @@ def demand_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return forecast.demand_backtest(stored_fact(spark, raw_dir, "demand_backtest"), max_depth=FOREST_DEPTH)
 
 
+def baseline_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecast.baseline_backtest(fact(spark, raw_dir, sorted_=False))
+
+
 def forecast_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.forecast_by_day(baseline_mean_forecast(spark, raw_dir))
 

@@ -47,6 +47,8 @@ CASES = {
     "forecast_grid": FC["forecast_grid"],
     "forecast_feature_jitter": FC["forecast_feature_jitter"],
     "baseline_mean_forecast": FC["baseline_mean_forecast"],
+    "baseline_backtest": FC["baseline_backtest"],
+    "category_daily_units": reports.CATEGORY_DAILY_UNITS_SQL,
     "forecast_by_day": ON_BASELINE["forecast_by_day"],
     "supplier_orders": ON_BASELINE["supplier_orders"],
     "forecast_categories": ON_BASELINE["forecast_categories"],
