@@ -62,8 +62,17 @@ def demand_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED, max_dept
 
 def fit_demand_model(fact: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
                      max_depth: int = DEFAULT_MAX_DEPTH, max_bins: int = DEFAULT_MAX_BINS) -> PipelineModel:
-    """Fit the demand forest on every fact row."""
-    return demand_pipeline(trees, seed, max_depth, max_bins).fit(training_frame(fact))
+    """Fit the demand forest on every fact row.
+
+    A fact stored in fewer files than the cluster has cores is spread over all
+    of them first, since every level of every tree passes over the data.
+    Round-robin repartitioning sorts locally first, so it is deterministic.
+    """
+    train = training_frame(fact)
+    parallelism = fact.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < parallelism:
+        train = train.repartition(parallelism)
+    return demand_pipeline(trees, seed, max_depth, max_bins).fit(train)
 
 
 def r2_score(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

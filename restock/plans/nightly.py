@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,10 +35,17 @@ def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """
     feeds = read_feeds(spark, raw_dir)
     paths = table_paths(out_dir)
-    catalog = replace_table(clean.clean_catalog(feeds["product_catalog"]), paths["catalog"])
-    sales = replace_table(clean.clean_sales(feeds["sales_history"]), paths["sales"])
-    trends = replace_table(clean.clean_trends(feeds["trend_feed"]), paths["trends"])
-    clicks = replace_table(clean.clean_clicks(feeds["click_log"]), paths["clicks"])
+    cleaned = {
+        "catalog": clean.clean_catalog(feeds["product_catalog"]),
+        "sales": clean.clean_sales(feeds["sales_history"]),
+        "trends": clean.clean_trends(feeds["trend_feed"]),
+        "clicks": clean.clean_clicks(feeds["click_log"]),
+    }
+    # The four writes are independent jobs; submitting them together lets the
+    # scheduler fill the cluster instead of running one small job at a time.
+    with ThreadPoolExecutor(max_workers=len(cleaned)) as pool:
+        stored = dict(zip(cleaned, pool.map(lambda name: replace_table(cleaned[name], paths[name]), cleaned)))
+    catalog, sales, trends, clicks = (stored[name] for name in CLEAN_TABLES)
     quality.checked_quality_gate(sales)
     write_parquet(facts.daily_demand_fact(catalog, sales, clicks, trends), paths["fact"])
     rows = audit_row_count(spark, paths["fact"]).first()["rows"]
