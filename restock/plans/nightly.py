@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restock.operators import clean, facts, quality
 from restock.sources import audit_row_count, read_feeds, replace_table, write_parquet
+from restock.sources.exports import read_export_feeds
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +24,12 @@ def table_paths(out_dir: str) -> dict[str, str]:
     return paths
 
 
-def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, layout: str = "parquet") -> DataFrame:
     """Rebuild everything from the raw feeds in ``raw_dir`` and return the fact as written.
 
+    ``layout`` is ``"parquet"`` for one Parquet dataset per feed, or ``"export"``
+    for the shop's CSV and JSON export files (see ``restock.sources.exports``).
+
     All four feeds are resolved before anything is written, so a missing input
     stops the run with every previous output intact. The four clean tables are
     replaced and re-read, so later stages never re-parse raw text. The gate runs
@@ -33,7 +37,9 @@ def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     and the previous fact stays as it was. The written fact is read back and its
     row count logged.
     """
-    feeds = read_feeds(spark, raw_dir)
+    if layout not in ("parquet", "export"):
+        raise ValueError("layout must be 'parquet' or 'export'")
+    feeds = read_feeds(spark, raw_dir) if layout == "parquet" else read_export_feeds(spark, raw_dir)
     paths = table_paths(out_dir)
     cleaned = {
         "catalog": clean.clean_catalog(feeds["product_catalog"]),
