@@ -11,6 +11,7 @@ from restock.functions.scalar import (
     lenient_amount,
     mixed_date,
     sentence_case,
+    strict_cast,
     strict_decimal,
     strict_timestamp,
     target_stock,
@@ -28,6 +29,7 @@ __all__ = [
     "lenient_amount",
     "mixed_date",
     "sentence_case",
+    "strict_cast",
     "strict_decimal",
     "strict_timestamp",
     "target_stock",

@@ -40,12 +40,17 @@ def sentence_case(c: Column | str) -> Column:
     return F.concat(F.upper(F.left(t, F.lit(1))), F.lower(F.substring(t, 2, 1 << 30)))
 
 
-def strict_decimal(c: Column | str, type_: str = MONEY, what: str = "decimal") -> Column:
-    """Decimal text (surrounding spaces ignored) rounded half away from zero; malformed text fails."""
+def strict_cast(c: Column | str, type_: str, what: str = "value") -> Column:
+    """Text (surrounding spaces ignored) cast to ``type_``; text that does not parse fails the job."""
     raw = _col(c)
     return _strict(F.trim(raw).try_cast(type_), raw, what)
 
 
+def strict_decimal(c: Column | str, type_: str = MONEY, what: str = "decimal") -> Column:
+    """Decimal text (surrounding spaces ignored) rounded half away from zero; malformed text fails."""
+    return strict_cast(c, type_, what)
+
+
 def lenient_amount(c: Column | str) -> Column:
     """Sale amount as decimal(10,2), NULL when empty, malformed or too large.
 

@@ -66,55 +66,68 @@ def _stored(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFra
 # Cleaning, gate and fact.
 
 def clean_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean catalog (sentence-cased names, decimal prices), stored as the new catalog table."""
     return _stored(spark, _catalog(spark, raw_dir), "clean_catalog", "catalog")
 
 
 def clean_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid sale lines (typed, amount above 0 after rounding), stored as the new sales table."""
     return _stored(spark, _sales(spark, raw_dir), "clean_sales", "sales")
 
 
 def clean_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trend readings with the collection field resolved to a day, stored as the new trends table."""
     return _stored(spark, _trends(spark, raw_dir), "clean_trends", "trends")
 
 
 def clean_clicks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed click events, every row kept, stored as the new clicks table."""
     return _stored(spark, _clicks(spark, raw_dir), "clean_clicks", "clicks")
 
 
 def bad_amount_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw sale lines that cleaning rejects, with the reason, stored as their own table."""
     rejected = clean.bad_amount_quarantine(_raw(spark, raw_dir, "sales_history"))
     return _stored(spark, rejected, "bad_amount_quarantine", "rejected_sales")
 
 
 def trend_collection_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each trend reading's collection field, its form (epoch or ISO) and the day it means."""
     return clean.trend_collection_day(_raw(spark, raw_dir, "trend_feed"))
 
 
 def sales_quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gate report on the clean sales; raises when NULL or non-positive amounts remain."""
     return quality.checked_quality_gate(_sales(spark, raw_dir))
 
 
 def raw_sales_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gate counts on typed but unfiltered sales, so problems in the extract are visible."""
     return quality.raw_sales_quality_report(clean.typed_sales(_raw(spark, raw_dir, "sales_history")))
 
 
 def daily_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units and revenue per day and product from the valid sales."""
     return facts.daily_sales(_sales(spark, raw_dir))
 
 
 def daily_clicks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Views and cart adds per day and product from the click log."""
     return facts.daily_clicks(_clicks(spark, raw_dir))
 
 
 def daily_demand_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The day x product demand fact, sorted by day descending and product id."""
     return fact(spark, raw_dir)
 
 
 def nightly_demand_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The nightly full refresh; returns the fact as written."""
     return run_pipeline(spark, raw_dir, run_dir(spark, "nightly_demand_build"))
 
 
 def fact_row_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row count of the written fact, read back from storage."""
     path = f"{run_dir(spark, 'fact_row_audit')}/fact"
     write_parquet(fact(spark, raw_dir), path)
     return audit_row_count(spark, path)
@@ -123,104 +136,128 @@ def fact_row_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Audits of the fact and its inputs.
 
 def dropped_click_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Click days the fact loses because the product sold on other days only."""
     return audits.dropped_click_days(_catalog(spark, raw_dir), _sales(spark, raw_dir), _clicks(spark, raw_dir))
 
 
 def products_without_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Catalog ids with no fact row, which therefore get no forecast."""
     activity = facts.product_day_activity(facts.daily_sales(_sales(spark, raw_dir)),
                                           facts.daily_clicks(_clicks(spark, raw_dir)))
     return audits.products_without_forecast(_catalog(spark, raw_dir), activity)
 
 
 def fact_sales_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact totals against the valid sales of catalog products, and the gap."""
     return audits.fact_sales_reconciliation(_catalog(spark, raw_dir), _sales(spark, raw_dir),
                                             fact(spark, raw_dir, sorted_=False))
 
 
 def trend_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category, fact rows and those whose popularity fell back to the default."""
     return audits.trend_coverage(fact(spark, raw_dir, trend_flag=True))
 
 
 def unknown_product_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid sales of ids missing from the catalog, totalled per id."""
     return audits.unknown_product_sales(_raw(spark, raw_dir, "product_catalog"), _sales(spark, raw_dir))
 
 
 def catalog_duplicate_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Catalog ids listed more than once, with their number of distinct versions."""
     return audits.catalog_duplicate_ids(_raw(spark, raw_dir, "product_catalog"))
 
 
 def trend_duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Category-days with more than one trend reading."""
     return audits.trend_duplicate_keys(_trends(spark, raw_dir))
 
 
 def category_trend_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which catalog category spellings find trend readings."""
     return audits.category_trend_match(_raw(spark, raw_dir, "product_catalog"), _raw(spark, raw_dir, "trend_feed"))
 
 
 def amount_price_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid sale lines whose amount differs from quantity x catalog price."""
     return audits.amount_price_mismatch(_catalog(spark, raw_dir), _sales(spark, raw_dir))
 
 
 def product_first_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First and last sale day and first view day of every catalog product."""
     return audits.product_first_activity(_raw(spark, raw_dir, "product_catalog"), _sales(spark, raw_dir),
                                          _clicks(spark, raw_dir))
 
 
 def units_anomaly_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact days whose units exceed the product's mean by more than three deviations."""
     return audits.units_anomaly_days(fact(spark, raw_dir, sorted_=False))
 
 
 def popularity_units_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category, the correlation of trend popularity and daily units."""
     return audits.popularity_units_correlation(fact(spark, raw_dir, sorted_=False))
 
 
 def product_conversion_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per product, views, cart adds, units and conversion rates over the fact."""
     return audits.product_conversion_funnel(fact(spark, raw_dir, sorted_=False))
 
 
 def rolling_7day_units(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trailing seven-day units per product and fact day."""
     return audits.rolling_7day_units(fact(spark, raw_dir, sorted_=False))
 
 
 def week_over_week_category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly revenue per category against the previous week."""
     return audits.week_over_week_category_revenue(fact(spark, raw_dir, sorted_=False))
 
 
 def trend_popularity_7day_avg(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trailing seven-day mean popularity per category and reading day."""
     return audits.trend_popularity_7day_avg(_trends(spark, raw_dir))
 
 
 # History reports.
 
 def dashboard_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Headline revenue, units, views and cart-add rate over the fact."""
     return reports.dashboard_kpis(fact(spark, raw_dir, sorted_=False))
 
 
 def revenue_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per fact day."""
     return reports.revenue_by_day(fact(spark, raw_dir, sorted_=False))
 
 
 def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per category and its share of the total."""
     return reports.revenue_by_category(fact(spark, raw_dir, sorted_=False))
 
 
 def daily_revenue_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per fact day with the running total."""
     return reports.daily_revenue_running_total(fact(spark, raw_dir, sorted_=False))
 
 
 def category_revenue_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue with one column per category."""
     return reports.category_revenue_pivot(fact(spark, raw_dir, sorted_=False))
 
 
 def top_products_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten highest-revenue products of each category."""
     return reports.top_products_by_revenue(fact(spark, raw_dir, sorted_=False))
 
 
 def category_daily_units(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units, revenue and selling products per category and day."""
     return reports.category_daily_units(fact(spark, raw_dir, sorted_=False))
 
 
 def cart_rate_by_category_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Views, cart adds and the cart-add rate per category and day."""
     return reports.cart_rate_by_category_day(fact(spark, raw_dir, sorted_=False))
 
 
@@ -228,23 +265,28 @@ def cart_rate_by_category_day(spark: SparkSession, raw_dir: str) -> DataFrame:
 # forecast so their figures are reproducible; they accept any forecast table.
 
 def product_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean features per product used to score the forecast, with the fallback."""
     return forecast.product_profiles(fact(spark, raw_dir, sorted_=False))
 
 
 def forecast_grid(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every fact product crossed with the seven days after the last fact day."""
     return forecast.forecast_grid(fact(spark, raw_dir, sorted_=False))
 
 
 def forecast_feature_jitter(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The forecast's scoring inputs: product means scaled by deterministic factors."""
     f = fact(spark, raw_dir, sorted_=False)
     return forecast.jitter_features(forecast.forecast_grid(f), forecast.product_profiles(f))
 
 
 def baseline_mean_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Deterministic forecast: mean daily units rounded up, with target stock."""
     return forecast.baseline_mean_forecast(fact(spark, raw_dir, sorted_=False))
 
 
 def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Random-forest forecast of demand and target stock, stored as the new forecast table."""
     f = stored_fact(spark, raw_dir, "demand_forecast")
     path = f"{run_dir(spark, 'demand_forecast')}/forecast"
     write_parquet(forecast.demand_forecast(f, max_depth=FOREST_DEPTH), path)
@@ -252,30 +294,37 @@ def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def demand_model_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows used and R² of the demand forest on its training rows."""
     return forecast.demand_model_fit(stored_fact(spark, raw_dir, "demand_model_fit"), max_depth=FOREST_DEPTH)
 
 
 def demand_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The forest forecast of the last seven fact days against what sold."""
     return forecast.demand_backtest(stored_fact(spark, raw_dir, "demand_backtest"), max_depth=FOREST_DEPTH)
 
 
 def baseline_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The baseline forecast of the last seven fact days against what sold."""
     return forecast.baseline_backtest(fact(spark, raw_dir, sorted_=False))
 
 
 def forecast_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Forecast units per future day (on the baseline forecast)."""
     return reports.forecast_by_day(baseline_mean_forecast(spark, raw_dir))
 
 
 def supplier_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seven-day demand and target stock per product (on the baseline forecast)."""
     return reports.supplier_orders(baseline_mean_forecast(spark, raw_dir))
 
 
 def forecast_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Categories offered by the forecast's category selector (on the baseline forecast)."""
     return reports.forecast_categories(baseline_mean_forecast(spark, raw_dir))
 
 
 def supplier_orders_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order totals per product, per category and overall (on the baseline forecast)."""
     return reports.supplier_orders_rollup(baseline_mean_forecast(spark, raw_dir))
 
 
@@ -291,58 +340,72 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str, category: str | None =
 # Sales and clickstream analytics.
 
 def sales_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw sales extract without re-delivered repeats."""
     return sales.sales_dedup(_raw(spark, raw_dir, "sales_history"))
 
 
 def order_amount_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of sale amounts per month."""
     return sales.order_amount_quantiles(_sales(spark, raw_dir))
 
 
 def click_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw click log without collector retries."""
     return clicks.click_dedup(_raw(spark, raw_dir, "click_log"))
 
 
 def session_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One summary per browsing session."""
     return clicks.session_summary(_raw(spark, raw_dir, "click_log"))
 
 
 def inactivity_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """User sessions rebuilt from event times with a thirty-minute inactivity gap."""
     return clicks.inactivity_sessions(_raw(spark, raw_dir, "click_log"))
 
 
 def hourly_click_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Events per hour of day and action label."""
     return clicks.hourly_click_profile(_raw(spark, raw_dir, "click_log"))
 
 
 def daily_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact distinct active users and events per day."""
     return clicks.daily_active_users(_raw(spark, raw_dir, "click_log"))
 
 
 def approx_daily_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct active users per day, with exact event counts."""
     return clicks.approx_daily_active_users(_raw(spark, raw_dir, "click_log"))
 
 
 def product_unique_viewers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact distinct viewers and views per product."""
     return clicks.product_unique_viewers(_raw(spark, raw_dir, "click_log"))
 
 
 def approx_product_unique_viewers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct viewers per product, with exact view counts."""
     return clicks.approx_product_unique_viewers(_raw(spark, raw_dir, "click_log"))
 
 
 def heavy_hitter_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products drawing at least one percent of all product views."""
     return clicks.heavy_hitter_products(_raw(spark, raw_dir, "click_log"))
 
 
 def co_viewed_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product pairs viewed together in at least five sessions."""
     return clicks.co_viewed_products(_raw(spark, raw_dir, "click_log"))
 
 
 def session_cart_rate_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of sessions with a cart add, per day of session start."""
     return clicks.session_cart_rate_by_day(_raw(spark, raw_dir, "click_log"))
 
 
 def late_click_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """On-time and late events per day; late events are stored as a side table."""
     raw = _raw(spark, raw_dir, "click_log")
     write_parquet(clicks.late_clicks(raw), f"{run_dir(spark, 'late_click_report')}/late_clicks")
     return clicks.late_click_report(raw)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from restock.functions.scalar import _strict
+from restock.functions import strict_cast
 from restock.sources.readers import scan_csv, scan_json
 from restock.sources.schemas import RAW_SCHEMAS
 
@@ -52,8 +52,7 @@ def _typed(df: DataFrame, feed: str) -> DataFrame:
         elif isinstance(f.dataType, StringType):
             cols.append(F.col(f.name))
         else:
-            raw = F.col(f.name)
-            cols.append(_strict(F.trim(raw).try_cast(f.dataType), raw, f.name).alias(f.name))
+            cols.append(strict_cast(f.name, f.dataType.simpleString(), f.name).alias(f.name))
     return df.select(*cols)
 
 
