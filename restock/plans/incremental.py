@@ -91,7 +91,7 @@ class FactStore:
         sales_all = self.spark.read.parquet(f"{self.root}/partials/sales").where(seen)
         clicks_all = self.spark.read.parquet(f"{self.root}/partials/clicks").where(seen)
         day_sales = (sales_all.join(touched, "bucket", "left_semi").groupBy("day", "product_id")
-                     .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
+                     .agg(F.sum("units").alias("units"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
                           F.sum("quantity_rows").alias("quantity_rows"))
                      .select("day", "product_id",
                              F.when(F.col("quantity_rows") > 0, F.col("units")).alias("units"), "revenue"))

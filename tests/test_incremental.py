@@ -43,3 +43,17 @@ def test_ingest_picks_up_only_new_files(spark, data_dir, scratch):
     rejected = spark.read.parquet(paths["rejected_path"]).count()
     assert rejected + len(want) == raw.count()
     assert [f.name for f in RAW_SCHEMAS["sales_history"].fields] == list(raw.columns)
+
+
+def test_merged_fact_keeps_the_fact_schema(spark, data_dir, scratch):
+    raw = f"{data_dir}/sf0.001"
+    catalog = clean.clean_catalog(read_feed(spark, raw, "product_catalog"))
+    trends = clean.clean_trends(read_feed(spark, raw, "trend_feed"))
+    store = FactStore(spark, scratch, buckets=4)
+    store.merge(0, read_feed(spark, raw, "sales_history"), read_feed(spark, raw, "click_log"), catalog, trends)
+    full = facts.daily_demand_fact(catalog, clean.clean_sales(read_feed(spark, raw, "sales_history")),
+                                   clean.clean_clicks(read_feed(spark, raw, "click_log")), trends)
+    def shape(df):
+        return [(f.name, f.dataType) for f in df.schema.fields]
+
+    assert shape(store.fact()) == shape(full)
