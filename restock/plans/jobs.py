@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from restock.config import run_dir
 from restock.operators import audits, clean, clicks, facts, forecast, quality, reports, sales
 from restock.plans.dashboard import as_long_table, dashboard_reports
+from restock.plans.forecasting import run_forecast
 from restock.plans.nightly import run_pipeline, table_paths
 from restock.sources import audit_row_count, read_feed, replace_table, write_parquet
 
@@ -287,10 +288,9 @@ def baseline_mean_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Random-forest forecast of demand and target stock, stored as the new forecast table."""
-    f = stored_fact(spark, raw_dir, "demand_forecast")
-    path = f"{run_dir(spark, 'demand_forecast')}/forecast"
-    write_parquet(forecast.demand_forecast(f, max_depth=FOREST_DEPTH), path)
-    return spark.read.parquet(path)
+    out = run_dir(spark, "demand_forecast")
+    write_parquet(fact(spark, raw_dir, sorted_=False), f"{out}/fact")
+    return run_forecast(spark, f"{out}/fact", f"{out}/forecast", max_depth=FOREST_DEPTH)
 
 
 def demand_model_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -331,9 +331,9 @@ def supplier_orders_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, raw_dir: str, category: str | None = None) -> DataFrame:
     """Nightly build, model forecast, then every dashboard report, as one long table."""
     out = run_dir(spark, "dashboard_refresh")
-    stored = run_pipeline(spark, raw_dir, out)
+    run_pipeline(spark, raw_dir, out)
     forecast_path = f"{out}/forecast"
-    write_parquet(forecast.demand_forecast(stored, max_depth=FOREST_DEPTH), forecast_path)
+    run_forecast(spark, table_paths(out)["fact"], forecast_path, max_depth=FOREST_DEPTH)
     return as_long_table(dashboard_reports(spark, table_paths(out)["fact"], forecast_path, category))
 
 

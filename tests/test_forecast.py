@@ -50,3 +50,21 @@ def test_backtest_laws(spark, fact):
 def test_r2_undefined_for_constant_label(spark):
     scored = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0)], "label double, prediction double")
     assert forecast.r2_score(scored).first()["r2"] is None
+
+
+def test_forecast_run_needs_a_stored_fact(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from restock.plans.forecasting import run_forecast
+
+    with pytest.raises(AnalysisException):
+        run_forecast(spark, f"{scratch}/no-fact", f"{scratch}/forecast")
+
+
+def test_forecast_run_replaces_the_stored_forecast(spark, fact, scratch):
+    from restock.plans.forecasting import run_forecast
+
+    fact.write.parquet(f"{scratch}/fact")
+    first = run_forecast(spark, f"{scratch}/fact", f"{scratch}/forecast", trees=5, max_depth=4).count()
+    again = run_forecast(spark, f"{scratch}/fact", f"{scratch}/forecast", trees=5, max_depth=4).count()
+    assert first == again == 7 * fact.select(*forecast.PRODUCT_KEYS).distinct().count()
