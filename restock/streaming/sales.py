@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from restock.functions import event_day
 from restock.operators import clean
-from restock.streaming.batches import feed_stream, read_table, run_until_caught_up, write_batch
+from restock.streaming.batches import feed_stream, read_or_empty, run_until_caught_up, write_batch
 
 
 def run_daily_sales(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> None:
@@ -33,7 +33,8 @@ def run_daily_sales(spark: SparkSession, landing_dir: str, state_dir: str, files
 
 def daily_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Units and revenue per (day of sale, product) over every batch processed so far."""
-    partials = read_table(spark, f"{state_dir.rstrip('/')}/daily_partials")
+    partials = read_or_empty(spark, f"{state_dir.rstrip('/')}/daily_partials",
+                             "day date, product_id string, units long, quantity_rows long, revenue decimal(20,2)")
     summed = (partials.groupBy("day", "product_id")
               .agg(F.sum("units").alias("units"), F.sum("quantity_rows").alias("quantity_rows"),
                    F.sum("revenue").alias("revenue")))
@@ -43,4 +44,5 @@ def daily_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def rejected_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Raw sales lines rejected by cleaning, with the reason, over every batch processed so far."""
-    return read_table(spark, f"{state_dir.rstrip('/')}/rejected").drop("batch_id")
+    schema = ("order_id string, sold_at string, product_id string, quantity int, amount string, reason string")
+    return read_or_empty(spark, f"{state_dir.rstrip('/')}/rejected", schema).drop("batch_id")

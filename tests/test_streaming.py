@@ -57,3 +57,10 @@ def test_sales_stream(spark, data_dir, scratch):
         rows_of(facts.daily_sales(clean.clean_sales(raw)).collect())
     assert rows_of(rejected_sales_table(spark, f"{scratch}/sales").collect()) == \
         rows_of(clean.bad_amount_quarantine(raw).collect())
+
+
+def test_tables_before_any_batch_are_empty(spark, scratch):
+    state = f"{scratch}/never-ran"
+    for table in (click_counts_table(spark, state), daily_sales_table(spark, state), delivered_clicks(spark, state),
+                  emitted_sessions(spark, state), rejected_sales_table(spark, state)):
+        assert table.count() == 0
