@@ -60,10 +60,14 @@ def lenient_amount(c: Column | str) -> Column:
     return F.trim(_col(c)).try_cast(MONEY)
 
 
-def strict_timestamp(c: Column | str, what: str = "timestamp") -> Column:
-    """Zoneless timestamp from ``YYYY-MM-DD[T| ]HH:MM:SS[.ffffff]`` text; malformed text fails."""
+def strict_timestamp(c: Column | str, what: str = "timestamp", separators: str = "T ") -> Column:
+    """Zoneless timestamp from ``YYYY-MM-DD<sep>HH:MM:SS[.f up to 6 digits]`` text; other text fails.
+
+    ``separators`` lists the characters allowed between date and time.
+    """
     raw = _col(c)
-    return _strict(raw.try_cast("timestamp_ntz"), raw, what)
+    layout = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[{separators}][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?$"
+    return _strict(F.when(raw.rlike(layout), raw.try_cast("timestamp_ntz")), raw, what)
 
 
 def collection_form(c: Column | str) -> Column:

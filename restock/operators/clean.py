@@ -84,7 +84,8 @@ def trend_collection_day(raw: DataFrame) -> DataFrame:
 
 def clean_clicks(raw: DataFrame) -> DataFrame:
     """Typed click events: every row and every action kept, arrival time dropped."""
-    return raw.select("session_id", strict_timestamp("clicked_at", what="click time").alias("clicked_at"),
+    return raw.select("session_id",
+                      strict_timestamp("clicked_at", what="click time", separators="T").alias("clicked_at"),
                       "action", "user_id", "product_id")
 
 

@@ -43,7 +43,7 @@ def click_dedup(raw: DataFrame) -> DataFrame:
 
 
 def _timed(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("ts", strict_timestamp("clicked_at", what="click time"))
+    return raw.withColumn("ts", strict_timestamp("clicked_at", what="click time", separators="T"))
 
 
 def session_summary(raw: DataFrame) -> DataFrame:

@@ -42,8 +42,11 @@ def test_strict_timestamp(spark):
     df = one_col(spark, ["2025-03-03T10:00:00", "2025-03-03 10:00:00.123456", None])
     got = [r[0] for r in df.select(strict_timestamp("v")).collect()]
     assert got == [dt.datetime(2025, 3, 3, 10), dt.datetime(2025, 3, 3, 10, 0, 0, 123456), None]
+    for bad in ["yesterday", "2025-03-03", "2025-03-03T10:00:00Z", "2025-03-03T10:00:00.1234567"]:
+        with pytest.raises(Exception, match="malformed"):
+            one_col(spark, [bad]).select(strict_timestamp("v")).collect()
     with pytest.raises(Exception, match="malformed"):
-        one_col(spark, ["yesterday"]).select(strict_timestamp("v")).collect()
+        one_col(spark, ["2025-03-03 10:00:00"]).select(strict_timestamp("v", separators="T")).collect()
 
 
 def test_mixed_date(spark):
