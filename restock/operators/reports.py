@@ -114,6 +114,17 @@ def category_daily_units(fact: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(F.col("units") > 0, F.col("product_id"))).alias("selling_products")))
 
 
+def weekday_demand_profile(fact: DataFrame) -> DataFrame:
+    """Per non-NULL category and ISO weekday (1 = Monday): fact rows, units and mean units per row.
+
+    Shows the weekly rhythm of demand that a flat seven-day forecast ignores.
+    """
+    return (fact.where(F.col("category").isNotNull() & F.col("day").isNotNull())
+            .groupBy("category", (F.weekday("day") + 1).alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("units").alias("units"),
+                 F.avg("units").alias("mean_units")))
+
+
 def forecast_by_day(forecast: DataFrame, category: str | None = None) -> DataFrame:
     """Forecast units per future day, for all products or one category."""
     return (filter_category(forecast, category).where(F.col("day").isNotNull()).groupBy("day")
@@ -194,6 +205,12 @@ SELECT category, day, CAST(sum(units) AS BIGINT) AS units, CAST(sum(revenue) AS
 FROM {_FACT} WHERE category IS NOT NULL GROUP BY category, day
 """
 
+WEEKDAY_DEMAND_PROFILE_SQL = f"""
+SELECT category, CAST(isodow(day) AS INTEGER) AS weekday, count(*) AS fact_rows, CAST(sum(units) AS BIGINT) AS units,
+       avg(units) AS mean_units
+FROM {_FACT} WHERE category IS NOT NULL GROUP BY 1, 2
+"""
+
 CART_RATE_BY_CATEGORY_DAY_SQL = f"""
 SELECT category, day, CAST(sum(views) AS BIGINT) AS views, CAST(sum(cart_adds) AS BIGINT) AS cart_adds,
        CASE WHEN sum(views) > 0 THEN 100.0 * sum(cart_adds) / sum(views) END AS cart_rate

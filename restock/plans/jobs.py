@@ -257,6 +257,11 @@ def category_daily_units(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.category_daily_units(fact(spark, raw_dir, sorted_=False))
 
 
+def weekday_demand_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units per category and ISO weekday, and the mean per fact row."""
+    return reports.weekday_demand_profile(fact(spark, raw_dir, sorted_=False))
+
+
 def cart_rate_by_category_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Views, cart adds and the cart-add rate per category and day."""
     return reports.cart_rate_by_category_day(fact(spark, raw_dir, sorted_=False))

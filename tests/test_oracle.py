@@ -49,6 +49,7 @@ CASES = {
     "baseline_mean_forecast": FC["baseline_mean_forecast"],
     "baseline_backtest": FC["baseline_backtest"],
     "category_daily_units": reports.CATEGORY_DAILY_UNITS_SQL,
+    "weekday_demand_profile": reports.WEEKDAY_DEMAND_PROFILE_SQL,
     "forecast_by_day": ON_BASELINE["forecast_by_day"],
     "supplier_orders": ON_BASELINE["supplier_orders"],
     "forecast_categories": ON_BASELINE["forecast_categories"],
