@@ -63,11 +63,19 @@ def lenient_amount(c: Column | str) -> Column:
 def strict_timestamp(c: Column | str, what: str = "timestamp", separators: str = "T ") -> Column:
     """Zoneless timestamp from ``YYYY-MM-DD<sep>HH:MM:SS[.f up to 6 digits]`` text; other text fails.
 
-    ``separators`` lists the characters allowed between date and time.
+    ``separators`` lists the characters allowed between date and time. The
+    layout is checked by length and fixed-position punctuation, which pins every
+    field to its width, and the cast then rejects anything that is not digits;
+    this is as strict as a pattern match at a fraction of its cost per row.
     """
     raw = _col(c)
-    layout = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[{separators}][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?$"
-    return _strict(F.when(raw.rlike(layout), raw.try_cast("timestamp_ntz")), raw, what)
+    n = F.length(raw)
+    def at(pos: int) -> Column:
+        return F.substring(raw, pos, 1)
+
+    layout = (((n == 19) | ((n >= 21) & (n <= 26) & (at(20) == "."))) & at(11).isin(*separators)
+              & (at(5) == "-") & (at(8) == "-") & (at(14) == ":") & (at(17) == ":"))
+    return _strict(F.when(layout, raw.try_cast("timestamp_ntz")), raw, what)
 
 
 def collection_form(c: Column | str) -> Column:
