@@ -90,9 +90,8 @@ def demand_model_fit(fact: DataFrame, **forest) -> DataFrame:
     return r2_score(model.transform(training_frame(fact)))
 
 
-def product_profiles(fact: DataFrame, fallback: tuple[float, float, float] = FALLBACK_PROFILE) -> DataFrame:
-    """Mean features per product id over all its fact rows, all replaced by ``fallback`` if any is missing."""
-    means = fact.groupBy("product_id").agg(*[F.avg(f).alias(m) for f, m in zip(FEATURES, MEAN_COLUMNS)])
+def fallback_profile(means: DataFrame, fallback: tuple[float, float, float] = FALLBACK_PROFILE) -> DataFrame:
+    """Replace all three mean features by ``fallback`` when any one of them is NULL or not a number."""
     missing = F.lit(False)
     for m in MEAN_COLUMNS:
         missing = missing | F.col(m).isNull() | F.isnan(m)
@@ -100,6 +99,17 @@ def product_profiles(fact: DataFrame, fallback: tuple[float, float, float] = FAL
                                         for m, v in zip(MEAN_COLUMNS, fallback)])
 
 
+def product_profiles(fact: DataFrame, fallback: tuple[float, float, float] = FALLBACK_PROFILE) -> DataFrame:
+    """Mean features per product id over all its fact rows, all replaced by ``fallback`` if any is missing."""
+    means = fact.groupBy("product_id").agg(*[F.avg(f).alias(m) for f, m in zip(FEATURES, MEAN_COLUMNS)])
+    return fallback_profile(means, fallback)
+
+
+def distinct_products(fact: DataFrame) -> DataFrame:
+    """Distinct (product_id, product_name, category, unit_price) of the fact; products without fact rows are absent."""
+    return fact.select(*PRODUCT_KEYS).distinct()
+
+
 def last_day(fact: DataFrame):
     """The latest fact day over all products, as a scalar subquery column."""
     return fact.agg(F.max("day")).scalar()
@@ -107,15 +117,20 @@ def last_day(fact: DataFrame):
 
 def forecast_grid(fact: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Distinct product combinations of the fact crossed with offsets 1..``horizon`` after the global last day."""
-    products = fact.select(*PRODUCT_KEYS).distinct()
+    products = distinct_products(fact)
     offsets = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("offset")
     return (products.select(*PRODUCT_KEYS, offsets)
             .withColumn("day", horizon_day(last_day(fact), "offset")))
 
 
+def attach_profile(grid: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each grid row with its product's mean features, looked up by product id alone."""
+    return grid.join(profiles, "product_id", "left")
+
+
 def jitter_features(grid: DataFrame, profiles: DataFrame, seed: int = FOREST_SEED) -> DataFrame:
     """Each grid row's product means scaled by its own deterministic factor per feature."""
-    joined = grid.join(profiles, "product_id", "left")
+    joined = attach_profile(grid, profiles)
     scaled = [(F.col(m) * jitter_factor(seed, "product_id", "offset", k)).alias(f)
               for k, (f, m) in enumerate(zip(FEATURES, MEAN_COLUMNS))]
     return joined.select(*PRODUCT_KEYS, "offset", "day", *scaled)
