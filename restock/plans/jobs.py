@@ -54,7 +54,12 @@ def fact(spark: SparkSession, raw_dir: str, sorted_: bool = True, trend_flag: bo
 
 
 def stored_fact(spark: SparkSession, raw_dir: str, job: str) -> DataFrame:
-    """The fact written to a fresh run folder of ``job`` and read back."""
+    """The fact written to a fresh run folder of ``job`` and read back.
+
+    Jobs that read the fact more than once use it, so the fact (three shuffles
+    over the raw feeds) is computed once and later reads are pruned columnar
+    scans; it also cuts the lineage.
+    """
     path = f"{run_dir(spark, job)}/fact"
     write_parquet(fact(spark, raw_dir, sorted_=False), path)
     return spark.read.parquet(path)
@@ -192,7 +197,7 @@ def product_first_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def units_anomaly_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact days whose units exceed the product's mean by more than three deviations."""
-    return audits.units_anomaly_days(fact(spark, raw_dir, sorted_=False))
+    return audits.units_anomaly_days(stored_fact(spark, raw_dir, "units_anomaly_days"))
 
 
 def popularity_units_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -277,18 +282,18 @@ def product_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def forecast_grid(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every fact product crossed with the seven days after the last fact day."""
-    return forecast.forecast_grid(fact(spark, raw_dir, sorted_=False))
+    return forecast.forecast_grid(stored_fact(spark, raw_dir, "forecast_grid"))
 
 
 def forecast_feature_jitter(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The forecast's scoring inputs: product means scaled by deterministic factors."""
-    f = fact(spark, raw_dir, sorted_=False)
+    f = stored_fact(spark, raw_dir, "forecast_feature_jitter")
     return forecast.jitter_features(forecast.forecast_grid(f), forecast.product_profiles(f))
 
 
 def baseline_mean_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Deterministic forecast: mean daily units rounded up, with target stock."""
-    return forecast.baseline_mean_forecast(fact(spark, raw_dir, sorted_=False))
+    return forecast.baseline_mean_forecast(stored_fact(spark, raw_dir, "baseline_mean_forecast"))
 
 
 def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -310,7 +315,7 @@ def demand_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def baseline_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The baseline forecast of the last seven fact days against what sold."""
-    return forecast.baseline_backtest(fact(spark, raw_dir, sorted_=False))
+    return forecast.baseline_backtest(stored_fact(spark, raw_dir, "baseline_backtest"))
 
 
 def forecast_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
