@@ -54,15 +54,16 @@ def fact_sales_reconciliation(catalog: DataFrame, sales: DataFrame, fact: DataFr
     A non-zero gap exposes duplicated catalog ids or trend readings and undated sales.
     """
     known = sales.join(catalog.select("product_id"), "product_id", "left_semi")
-    sales_revenue = known.agg(F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(20,2)"))).scalar()
-    sales_units = known.agg(F.coalesce(F.sum("quantity"), F.lit(0).cast("long"))).scalar()
-    fact_revenue = fact.agg(F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(30,2)"))).scalar()
-    fact_units = fact.agg(F.coalesce(F.sum("units"), F.lit(0).cast("long"))).scalar()
+    # One aggregate per side, each read once as a struct-valued scalar subquery.
+    sold = known.agg(F.struct(F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(20,2)")).alias("revenue"),
+                              F.coalesce(F.sum("quantity"), F.lit(0).cast("long")).alias("units"))).scalar()
+    built = fact.agg(F.struct(F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(30,2)")).alias("revenue"),
+                              F.coalesce(F.sum("units"), F.lit(0).cast("long")).alias("units"))).scalar()
     spark = sales.sparkSession
     return spark.range(1).select(
-        sales_revenue.cast("decimal(20,2)").alias("sales_revenue"), sales_units.cast("long").alias("sales_units"),
-        fact_revenue.cast("decimal(30,2)").alias("fact_revenue"), fact_units.cast("long").alias("fact_units"),
-        (fact_revenue - sales_revenue).cast("decimal(31,2)").alias("revenue_gap"))
+        sold["revenue"].cast("decimal(20,2)").alias("sales_revenue"), sold["units"].cast("long").alias("sales_units"),
+        built["revenue"].cast("decimal(30,2)").alias("fact_revenue"), built["units"].cast("long").alias("fact_units"),
+        (built["revenue"] - sold["revenue"]).cast("decimal(31,2)").alias("revenue_gap"))
 
 
 def trend_coverage(fact_with_trend_flag: DataFrame) -> DataFrame:
