@@ -27,15 +27,23 @@ def dropped_click_days(catalog: DataFrame, sales: DataFrame, clicks: DataFrame)
     """Click days the fact loses: the catalog product sold on other (dated) days but not that one.
 
     Products with any undated valid sale keep every click day, so they are excluded.
+    Sale and click groups are shuffled once by product, as for the fact, and
+    window flags pick the click groups that no sale covers.
     """
-    ds = daily_sales(sales)
-    sold_dated_only = (ds.groupBy("product_id")
-                       .agg(F.max(F.col("day").isNotNull()).alias("dated"), F.max(F.col("day").isNull()).alias("undated"))
-                       .where(F.col("dated") & ~F.col("undated")).select("product_id"))
-    groups = daily_clicks(clicks).where(F.col("day").isNotNull() & F.col("product_id").isNotNull())
-    return (groups.join(sold_dated_only, "product_id", "left_semi")
-            .join(catalog.select("product_id"), "product_id", "left_semi")
-            .join(ds.where(F.col("day").isNotNull()).select("day", "product_id"), ["day", "product_id"], "left_anti")
+    sale_rows = daily_sales(sales).select("product_id", "day", F.lit(True).alias("is_sale"),
+                                          F.lit(None).cast("long").alias("views"),
+                                          F.lit(None).cast("long").alias("cart_adds"))
+    click_rows = (daily_clicks(clicks).where(F.col("day").isNotNull() & F.col("product_id").isNotNull())
+                  .select("product_id", "day", F.lit(False).alias("is_sale"), "views", "cart_adds"))
+    is_sale, day = F.col("is_sale"), F.col("day")
+    by_product = Window.partitionBy("product_id")
+    by_day = Window.partitionBy("product_id", "day")
+    flagged = (sale_rows.unionByName(click_rows).repartition("product_id")
+               .select("*", F.max(is_sale & day.isNotNull()).over(by_product).alias("dated"),
+                       F.max(is_sale & day.isNull()).over(by_product).alias("undated"),
+                       F.max(is_sale).over(by_day).alias("sold_that_day")))
+    dropped = flagged.where(~is_sale & F.col("dated") & ~F.col("undated") & ~F.col("sold_that_day"))
+    return (dropped.join(catalog.select("product_id"), "product_id", "left_semi")
             .select("product_id", "day", "views", "cart_adds"))
 
 
