@@ -62,14 +62,20 @@ def inactivity_sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                         fragment_seconds: int = 3600) -> DataFrame:
     """Rebuild sessions per user: a new session starts after more than ``gap_seconds`` without an event.
 
-    Distinct events with a user and a time are cut into fragments within each
+    Events with a user and a time are cut into fragments within each
     (user, ``fragment_seconds`` bucket), in parallel; consecutive fragments of a
     user are then merged when the gap between them is at most ``gap_seconds``.
     Fragments are far fewer than events, so even a crawler's events never meet in
-    a single task. Events at equal times stay in one session.
+    a single task. Exact repeats count once: the bucket depends only on the click
+    time, so removing repeats within each (user, bucket) partition is exact, and
+    one shuffle serves both the repeat removal and the fragment windows. Events
+    at equal times stay in one session.
     """
-    events = timed_user_events(click_dedup(raw))
-    sessions = merge_fragments(session_fragments(events, gap_seconds, fragment_seconds), gap_seconds)
+    timed = timed_user_events(raw.select(*CLICK_COLUMNS), keep=CLICK_COLUMNS)
+    bucketed = timed.withColumn("bucket", F.floor(F.col("t") / F.lit(fragment_seconds * 1_000_000)))
+    events = bucketed.repartition("user_id", "bucket").dropDuplicates([*CLICK_COLUMNS, "bucket"])
+    fragments = session_fragments(events.select("user_id", "ts", "t", "bucket"), gap_seconds, fragment_seconds)
+    sessions = merge_fragments(fragments, gap_seconds)
     return sessions.select("user_id", "session_start", "session_end", "events")
 
 
@@ -81,7 +87,8 @@ def session_fragments(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     Output: user_id, start_t, end_t, start_ts, end_ts, events.
     """
     gap = gap_seconds * 1_000_000
-    bucketed = events.withColumn("bucket", F.floor(F.col("t") / F.lit(fragment_seconds * 1_000_000)))
+    bucketed = events if "bucket" in events.columns else events.withColumn(
+        "bucket", F.floor(F.col("t") / F.lit(fragment_seconds * 1_000_000)))
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
     starts = F.when(F.col("t") - F.lag("t").over(in_bucket) <= gap, 0).otherwise(1)
     return (bucketed.withColumn("new", starts)
@@ -92,10 +99,11 @@ def session_fragments(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
             .drop("bucket", "fragment"))
 
 
-def timed_user_events(raw: DataFrame) -> DataFrame:
-    """Click events with a user and a time, as (user_id, ts, t in microseconds)."""
+def timed_user_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Click events with a user and a time, as (user_id, ts, t in microseconds) plus the ``keep`` columns."""
+    extra = [c for c in keep if c != "user_id"]
     return (_timed(raw).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-            .select("user_id", "ts", micros("ts").alias("t")))
+            .select("user_id", "ts", micros("ts").alias("t"), *extra))
 
 
 def merge_fragments(fragments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
