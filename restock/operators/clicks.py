@@ -168,20 +168,23 @@ def heavy_hitter_products(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Products drawing at least ``share`` of all product views, with their view counts.
 
     Counts use spill-capable hash aggregation with map-side combining; the total
-    is a scalar subquery evaluated once.
+    is a scalar subquery over those counts, which reuses their shuffle.
     """
-    views = _product_views(raw)
-    total = views.agg(F.count(F.lit(1))).scalar()
-    counts = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_views"))
+    counts = _product_views(raw).groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_views"))
+    total = counts.agg(F.sum("approx_views")).scalar()
     return counts.where(F.col("approx_views") >= F.lit(share) * total)
 
 
 def co_viewed_products(raw: DataFrame, min_sessions: int = 5) -> DataFrame:
     """Unordered product pairs viewed in the same session, in at least ``min_sessions`` sessions.
 
-    A pair can only reach ``min_sessions`` if both products do, so products seen
-    in fewer sessions are pruned before the self-join on session; this is exact.
-    Skewed sessions are split by the adaptive skew-join handling.
+    The pairs are the result itself, so each session's pairs of products are
+    formed, but only among products that can still qualify: a pair can reach
+    ``min_sessions`` only if both products do, so products seen in fewer
+    sessions are pruned first (exactly, no cap). Repeated views collapse to one
+    (session, product) row before the self-join, and a session with far more
+    products than the others is split across tasks by adaptive skew-join
+    handling rather than paired in one task.
     """
     seen = _product_views(raw).select("session_id", "product_id").distinct()
     frequent = (seen.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))

@@ -1,8 +1,8 @@
 """Reports over the demand fact and the forecast, as the dashboard shows them.
 
 Each report is a small aggregate of the fact or forecast. Totals that a report
-divides by are summed over the report's own few grouped rows, never through a
-join that pairs rows. Report keys that are NULL are left out, as the dashboard drops them,
+divides by are scalar subqueries over the report's own aggregate (Spark reuses
+its shuffle), never a join that pairs rows. Report keys that are NULL are left out, as the dashboard drops them,
 while headline totals still count those rows.
 """
 
@@ -56,9 +56,9 @@ def revenue_by_category(fact: DataFrame) -> DataFrame:
     """Revenue per non-NULL category and its share of the categorised total (NULL when that is 0)."""
     per_category = (fact.where(F.col("category").isNotNull()).groupBy("category")
                     .agg(F.sum("revenue").alias("revenue")))
-    # One row per category reaches this window, so the fact is read once and the
-    # total is summed over a handful of rows.
-    total = F.sum("revenue").over(Window.partitionBy())
+    # The total is a scalar subquery over the same aggregate; Spark reuses its
+    # shuffle, so the fact is read once and no single task sees every category.
+    total = per_category.agg(F.sum("revenue")).scalar()
     return (per_category.select("category", "revenue", _rate(F.col("revenue"), total, 1.0).alias("share"))
             .orderBy("category"))
 
