@@ -10,17 +10,20 @@ nothing is lost or counted twice, whatever the batch sizes.
 from restock.streaming.clicks import (
     click_counts_table,
     close_sessions,
+    compact_click_counts,
     delivered_clicks,
     emitted_sessions,
     run_click_counts,
     run_click_dedup,
     run_sessions,
 )
-from restock.streaming.sales import daily_sales_table, rejected_sales_table, run_daily_sales
+from restock.streaming.sales import compact_daily_sales, daily_sales_table, rejected_sales_table, run_daily_sales
 
 __all__ = [
     "click_counts_table",
     "close_sessions",
+    "compact_click_counts",
+    "compact_daily_sales",
     "daily_sales_table",
     "delivered_clicks",
     "emitted_sessions",

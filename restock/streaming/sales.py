@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from restock.functions import event_day
 from restock.operators import clean
-from restock.streaming.batches import feed_stream, read_or_empty, run_until_caught_up, write_batch
+from restock.streaming.batches import (
+    compact_totals,
+    current_totals,
+    feed_stream,
+    read_or_empty,
+    run_until_caught_up,
+    write_batch,
+)
 
 
 def run_daily_sales(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> None:
@@ -31,13 +38,18 @@ def run_daily_sales(spark: SparkSession, landing_dir: str, state_dir: str, files
                         f"{root}/checkpoint")
 
 
+DAILY = ("daily_partials", "day date, product_id string, units long, quantity_rows long, revenue decimal(20,2)",
+         ["day", "product_id"], ["units", "quantity_rows", "revenue"])
+
+
+def compact_daily_sales(spark: SparkSession, state_dir: str) -> None:
+    """Fold the per-batch daily totals written so far into a new base version."""
+    compact_totals(spark, state_dir.rstrip("/"), *DAILY)
+
+
 def daily_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Units and revenue per (day of sale, product) over every batch processed so far."""
-    partials = read_or_empty(spark, f"{state_dir.rstrip('/')}/daily_partials",
-                             "day date, product_id string, units long, quantity_rows long, revenue decimal(20,2)")
-    summed = (partials.groupBy("day", "product_id")
-              .agg(F.sum("units").alias("units"), F.sum("quantity_rows").alias("quantity_rows"),
-                   F.sum("revenue").alias("revenue")))
+    summed = current_totals(spark, state_dir.rstrip("/"), *DAILY)
     return summed.select("day", "product_id", F.when(F.col("quantity_rows") > 0, F.col("units")).alias("units"),
                          F.col("revenue").cast("decimal(20,2)").alias("revenue"))
 

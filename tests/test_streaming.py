@@ -1,5 +1,7 @@
 """Streaming jobs over files landing in two waves equal the batch jobs over the whole table."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from restock.operators import clean, clicks, facts
@@ -7,6 +9,8 @@ from restock.sources import read_feed
 from restock.streaming import (
     click_counts_table,
     close_sessions,
+    compact_click_counts,
+    compact_daily_sales,
     daily_sales_table,
     delivered_clicks,
     emitted_sessions,
@@ -19,11 +23,13 @@ from restock.streaming import (
 from tests.conftest import rows_of
 
 
-def land_in_two_waves(raw, landing, order, run):
+def land_in_two_waves(raw, landing, order, run, between=None):
     first = raw.where(order)
     second = raw.where(~order)
     first.write.parquet(f"{landing}/1")
     run()
+    if between:
+        between()
     second.write.parquet(f"{landing}/2")
     run()
 
@@ -38,7 +44,7 @@ def test_click_streams(spark, data_dir, scratch):
         run_click_dedup(spark, landing, f"{scratch}/dedup")
         run_sessions(spark, landing, f"{scratch}/sessions")
 
-    land_in_two_waves(raw, landing, early, run_all)
+    land_in_two_waves(raw, landing, early, run_all, lambda: compact_click_counts(spark, f"{scratch}/counts"))
     close_sessions(spark, f"{scratch}/sessions")
     assert rows_of(click_counts_table(spark, f"{scratch}/counts").collect()) == \
         rows_of(facts.daily_clicks(clean.clean_clicks(raw)).collect())
@@ -52,7 +58,9 @@ def test_sales_stream(spark, data_dir, scratch):
     raw = read_feed(spark, f"{data_dir}/odd", "sales_history")
     landing = f"{scratch}/landing"
     early = F.col("order_id") < F.lit("CMD_000000008000")
-    land_in_two_waves(raw, landing, early, lambda: run_daily_sales(spark, landing, f"{scratch}/sales"))
+    land_in_two_waves(raw, landing, early, lambda: run_daily_sales(spark, landing, f"{scratch}/sales"),
+                      lambda: compact_daily_sales(spark, f"{scratch}/sales"))
+    assert os.path.isdir(f"{scratch}/sales/daily_partials_base")
     assert rows_of(daily_sales_table(spark, f"{scratch}/sales").collect()) == \
         rows_of(facts.daily_sales(clean.clean_sales(raw)).collect())
     assert rows_of(rejected_sales_table(spark, f"{scratch}/sales").collect()) == \
