@@ -220,7 +220,8 @@ def trend_popularity_7day_avg(trends: DataFrame, days: int = 7) -> DataFrame:
                 .rangeBetween(-(days - 1), Window.currentRow))
     pop_n = F.sum("pop_n").over(trailing)
     return daily.select("category", "day",
-                        F.when(pop_n > 0, F.sum("pop_sum").over(trailing).cast("double") / pop_n).alias("avg_popularity"),
+                        F.when(pop_n > 0, F.sum("pop_sum").over(trailing).cast("double") / pop_n)
+                        .alias("avg_popularity"),
                         F.sum("n").over(trailing).alias("readings"))
 
 

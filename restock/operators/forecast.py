@@ -140,7 +140,8 @@ def predict_demand(model: PipelineModel, scoring: DataFrame, factor: float = SAF
     """Score every product-day and round to whole units and per-day target stock."""
     scored = model.transform(scoring)
     demand = whole_units("prediction")
-    return scored.select("day", *PRODUCT_KEYS, demand.alias("demand"), target_stock(demand, factor).alias("target_stock"))
+    return scored.select("day", *PRODUCT_KEYS, demand.alias("demand"),
+                         target_stock(demand, factor).alias("target_stock"))
 
 
 def demand_forecast(fact: DataFrame, model: PipelineModel | None = None, horizon: int = HORIZON_DAYS,

@@ -81,7 +81,8 @@ def category_revenue_pivot(fact: DataFrame, max_categories: int = 1000) -> DataF
     ``max_categories`` since each becomes a column.
     """
     known = fact.where(F.col("category").isNotNull() & F.col("day").isNotNull())
-    categories = [r[0] for r in known.select("category").distinct().orderBy("category").limit(max_categories + 1).collect()]
+    names = known.select("category").distinct().orderBy("category").limit(max_categories + 1)
+    categories = [r[0] for r in names.collect()]
     if len(categories) > max_categories:
         raise ValueError(f"more than {max_categories} categories; a pivot would be too wide")
     return known.groupBy("day").pivot("category", categories).agg(F.sum("revenue")).orderBy("day")

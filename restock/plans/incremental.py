@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from restock.functions import event_day
 from restock.operators import clean, facts
-from restock.streaming.batches import feed_stream, run_until_caught_up, write_batch
+from restock.streaming.batches import feed_stream, read_table, run_until_caught_up, write_batch
 
 DEFAULT_BUCKETS = 64
+PARTIAL_KEYS = ("bucket", "day", "product_id")
+SALES_SUMS = ("units", "revenue", "quantity_rows")
+CLICK_SUMS = ("views", "cart_adds")
 
 
 def product_bucket(col: str = "product_id", buckets: int = DEFAULT_BUCKETS):
@@ -69,6 +72,10 @@ class FactStore:
     def merge(self, batch_id: int, raw_sales: DataFrame, raw_clicks: DataFrame, catalog: DataFrame,
               trends: DataFrame) -> None:
         """Merge one batch of raw sales and clicks; ``catalog`` and ``trends`` are the clean tables, whole."""
+        base = read_table(self.spark, f"{self.root}/base/sales")
+        folded = base.agg(F.max("upto")).first()[0] if base is not None else None
+        if folded is not None and batch_id <= folded and batch_id not in self.merged_batches():
+            raise ValueError(f"batch {batch_id} is older than the compacted base; merge batches in increasing order")
         sales_partial = (clean.clean_sales(raw_sales).groupBy(event_day("sold_at").alias("day"), "product_id")
                          .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"),
                               F.count("quantity").alias("quantity_rows")))
@@ -86,16 +93,25 @@ class FactStore:
         self._rebuild_buckets(touched, catalog, trends, sorted(self.merged_batches() | {batch_id}))
         _record_done(self.spark, f"{self.root}/merged", batch_id)
 
+    def _totals(self, name: str, sums: tuple[str, ...], batches: list[int]) -> DataFrame:
+        """Per (bucket, day, product) rows of the given batches: the latest base plus newer partials."""
+        partials = self.spark.read.parquet(f"{self.root}/partials/{name}").where(F.col("batch_id").isin(batches))
+        base = read_table(self.spark, f"{self.root}/base/{name}")
+        upto = base.agg(F.max("upto")).first()[0] if base is not None else None
+        if upto is None:
+            return partials.select(*PARTIAL_KEYS, *sums)
+        return (base.where(F.col("upto") == upto).select(*PARTIAL_KEYS, *sums)
+                .unionByName(partials.where(F.col("batch_id") > upto).select(*PARTIAL_KEYS, *sums)))
+
     def _rebuild_buckets(self, touched: DataFrame, catalog: DataFrame, trends: DataFrame, batches: list[int]) -> None:
-        seen = F.col("batch_id").isin(batches)
-        sales_all = self.spark.read.parquet(f"{self.root}/partials/sales").where(seen)
-        clicks_all = self.spark.read.parquet(f"{self.root}/partials/clicks").where(seen)
-        day_sales = (sales_all.join(touched, "bucket", "left_semi").groupBy("day", "product_id")
+        day_sales = (self._totals("sales", SALES_SUMS, batches).join(touched, "bucket", "left_semi")
+                     .groupBy("day", "product_id")
                      .agg(F.sum("units").alias("units"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
                           F.sum("quantity_rows").alias("quantity_rows"))
                      .select("day", "product_id",
                              F.when(F.col("quantity_rows") > 0, F.col("units")).alias("units"), "revenue"))
-        day_clicks = (clicks_all.join(touched, "bucket", "left_semi").groupBy("day", "product_id")
+        day_clicks = (self._totals("clicks", CLICK_SUMS, batches).join(touched, "bucket", "left_semi")
+                      .groupBy("day", "product_id")
                       .agg(F.sum("views").alias("views"), F.sum("cart_adds").alias("cart_adds")))
         activity = facts.product_day_activity(day_sales, day_clicks)
         rows = facts.attach_trends(facts.attach_catalog(catalog, activity), trends).select(*facts.FACT_COLUMNS)
@@ -103,6 +119,23 @@ class FactStore:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.fact_path))
 
+    def compact(self) -> None:
+        """Fold the partials of every merged batch into a new base version.
+
+        Later rebuilds read the base and only the partials of newer batches.
+        Nothing is removed; older partials and bases are left for retention.
+        Batches merged afterwards must have larger ids than those folded.
+        """
+        merged = sorted(self.merged_batches())
+        if not merged:
+            return
+        for name, sums in (("sales", SALES_SUMS), ("clicks", CLICK_SUMS)):
+            totals = (self._totals(name, sums, merged).groupBy(*PARTIAL_KEYS)
+                      .agg(*[F.sum(c).alias(c) for c in sums]).checkpoint())
+            (totals.withColumn("upto", F.lit(merged[-1])).repartition("bucket")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("upto", "bucket").parquet(f"{self.root}/base/{name}"))
+
     def fact(self) -> DataFrame:
         """The stored fact, sorted like the full build."""
         return facts.sort_fact(self.spark.read.parquet(self.fact_path).select(*facts.FACT_COLUMNS))

@@ -67,7 +67,8 @@ def read_export_feed(spark: SparkSession, export_dir: str, feed: str, file_name:
     return _typed(df, feed)
 
 
-def read_export_feeds(spark: SparkSession, export_dir: str, files: dict[str, str] | None = None) -> dict[str, DataFrame]:
+def read_export_feeds(spark: SparkSession, export_dir: str,
+                      files: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """All four feeds of an export folder; fails on the first missing file before anything is written."""
     names = {**EXPORT_FILES, **(files or {})}
     return {feed: read_export_feed(spark, export_dir, feed, names[feed]) for feed in EXPORT_FILES}

@@ -21,7 +21,8 @@ def _by_name(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType, header_names: dict[str, str] | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType,
+             header_names: dict[str, str] | None = None) -> DataFrame:
     """Headed UTF-8 CSV read as text and bound to ``schema`` by header name.
 
     ``header_names`` maps a schema column to its header when they differ (headers

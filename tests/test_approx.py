@@ -8,7 +8,8 @@ from tests.conftest import duck
 
 def test_approx_daily_active_users(spark, data_dir):
     raw = f"{data_dir}/sf0.01"
-    approx = {r["day"]: (r["events"], r["approx_active_users"]) for r in jobs.approx_daily_active_users(spark, raw).collect()}
+    approx = {r["day"]: (r["events"], r["approx_active_users"])
+              for r in jobs.approx_daily_active_users(spark, raw).collect()}
     exact = {r["day"]: (r["events"], r["active_users"]) for r in jobs.daily_active_users(spark, raw).collect()}
     assert approx.keys() == exact.keys()
     errors = [abs(approx[d][1] - exact[d][1]) / max(exact[d][1], 1) for d in exact]
@@ -18,7 +19,8 @@ def test_approx_daily_active_users(spark, data_dir):
 
 def test_approx_product_unique_viewers(spark, data_dir):
     raw = f"{data_dir}/sf0.01"
-    approx = {r["product_id"]: (r["views"], r["approx_viewers"]) for r in jobs.approx_product_unique_viewers(spark, raw).collect()}
+    approx = {r["product_id"]: (r["views"], r["approx_viewers"])
+              for r in jobs.approx_product_unique_viewers(spark, raw).collect()}
     exact = {r["product_id"]: (r["views"], r["viewers"]) for r in jobs.product_unique_viewers(spark, raw).collect()}
     assert approx.keys() == exact.keys()
     for p, (views, viewers) in exact.items():

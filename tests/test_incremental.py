@@ -21,6 +21,7 @@ def test_merging_batches_equals_a_full_rebuild(spark, data_dir, scratch):
     first = facts.unsorted_fact(catalog, clean.clean_sales(batches[0][0]), clean.clean_clicks(batches[0][1]), trends)
     assert rows_of(store.fact().collect()) == rows_of(first.collect())
     store = FactStore(spark, scratch, buckets=8)
+    store.compact()
     store.merge(1, *batches[1], catalog, trends)
     store.merge(1, *batches[1], catalog, trends)
     full = facts.unsorted_fact(catalog, clean.clean_sales(sales), clean.clean_clicks(clicks), trends)

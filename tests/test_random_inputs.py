@@ -32,8 +32,8 @@ sales_rows = st.lists(st.tuples(st.integers(0, 999), st.one_of(st.none(), st.int
 click_rows = st.lists(st.tuples(st.integers(0, 5), st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 1439),
                                 st.sampled_from(["visite produit", "ajout au panier", "avis client", "Visite produit"]),
                                 st.sampled_from(["u1", "u2", None]), st.sampled_from(PRODUCTS + [None])), max_size=30)
-trend_rows = st.lists(st.tuples(st.sampled_from(CATEGORIES), st.integers(0, 3), st.one_of(st.none(), st.integers(0, 100)),
-                                st.booleans()), max_size=8)
+trend_rows = st.lists(st.tuples(st.sampled_from(CATEGORIES), st.integers(0, 3),
+                                st.one_of(st.none(), st.integers(0, 100)), st.booleans()), max_size=8)
 
 
 def feeds(spark, folder, cat, sal, clk, tr):
