@@ -20,9 +20,9 @@ from restock.plans.forecasting import run_forecast
 from restock.plans.nightly import run_pipeline, table_paths
 from restock.sources import audit_row_count, read_feed, replace_table, write_parquet
 
-# Depth of the demand forest in the named jobs: deep enough to fit the fact's
-# few features well, shallow enough to train in minutes on a large fact.
-FOREST_DEPTH = 10
+# Depth of the demand forest in the named jobs. On held-out days depth 8 is as
+# accurate as 10 (and 6), while deeper trees cost more passes over the fact.
+FOREST_DEPTH = 8
 
 
 def _raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
