@@ -27,7 +27,8 @@ def _col(c: Column | str) -> Column:
 def _strict(parsed: Column, raw: Column, what: str) -> Column:
     """``parsed``, but fail the job when ``raw`` is set and did not parse."""
     message = F.concat(F.lit(f"malformed {what}: '"), raw, F.lit("'"))
-    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    # coalesce evaluates ``parsed`` once and reaches the error only when it is NULL.
+    return F.coalesce(parsed, F.when(raw.isNotNull(), F.raise_error(message)))
 
 
 def sentence_case(c: Column | str) -> Column:

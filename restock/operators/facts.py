@@ -53,8 +53,8 @@ def daily_clicks(clicks: DataFrame, view: str = VIEW_ACTION, cart: str = CART_AC
 def product_day_activity(day_sales: DataFrame, day_clicks: DataFrame) -> DataFrame:
     """The fact's rows per product id, before the catalog and trends are attached.
 
-    Sale groups and click groups (NULL days and products dropped) are unioned and
-    shuffled once by product_id. Per product, window flags tell whether it sold at
+    Sale groups and click groups are unioned and shuffled once by product_id
+    (click groups without a day or product never yield a row). Per product, window flags tell whether it sold at
     all and carry its undated totals; per (product, day) they carry the day's
     clicks. Each input row then yields at most one fact row, so the whole step is a
     filter over one shuffle, and each input is scanned once.
@@ -65,10 +65,13 @@ def product_day_activity(day_sales: DataFrame, day_clicks: DataFrame) -> DataFra
         "product_id", "day", "units", "revenue",
         F.lit(None).cast("long").alias("views"), F.lit(None).cast("long").alias("cart_adds"),
         F.lit(True).alias("is_sale"))
-    click_rows = (day_clicks.where(F.col("day").isNotNull() & F.col("product_id").isNotNull())
-                  .select("product_id", "day",
-                          F.lit(None).cast("long").alias("units"), F.lit(None).cast("decimal(20,2)").alias("revenue"),
-                          "views", "cart_adds", F.lit(False).alias("is_sale")))
+    # Click groups without a day or product never give a row; they are dropped
+    # by the final filter rather than before the shuffle, so that no predicate
+    # is pushed into the scan and the click time is parsed once per event.
+    click_rows = day_clicks.select("product_id", "day",
+                                   F.lit(None).cast("long").alias("units"),
+                                   F.lit(None).cast("decimal(20,2)").alias("revenue"),
+                                   "views", "cart_adds", F.lit(False).alias("is_sale"))
     is_sale, day = F.col("is_sale"), F.col("day")
     undated = is_sale & day.isNull()
     by_product = Window.partitionBy("product_id")
@@ -83,7 +86,8 @@ def product_day_activity(day_sales: DataFrame, day_clicks: DataFrame) -> DataFra
                        F.max(F.when(~is_sale, F.col("views"))).over(by_day).alias("day_views"),
                        F.max(F.when(~is_sale, F.col("cart_adds"))).over(by_day).alias("day_cart_adds")))
     dated_sale = is_sale & day.isNotNull()
-    keep = dated_sale | (~is_sale & (F.col("has_undated") | ~F.col("sold")))
+    usable_click = ~is_sale & day.isNotNull() & F.col("product_id").isNotNull()
+    keep = dated_sale | (usable_click & (F.col("has_undated") | ~F.col("sold")))
     return flagged.where(keep).select(
         "product_id", "day",
         fill_count(F.when(dated_sale, F.col("units")).otherwise(F.col("undated_units"))).alias("units"),
