@@ -232,7 +232,7 @@ SELECT session_id, count(*) AS events,
        count(*) FILTER (WHERE action = 'visite produit') AS views,
        count(*) FILTER (WHERE action = 'ajout au panier') AS cart_adds,
        count(DISTINCT product_id) AS products, min(ts) AS first_at, max(ts) AS last_at,
-       epoch_us(max(ts)) / 1e6 - epoch_us(min(ts)) / 1e6 AS duration_seconds
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_seconds
 FROM (SELECT DISTINCT *, CAST(clicked_at AS TIMESTAMP) AS ts FROM click_log) GROUP BY session_id
 """
 
