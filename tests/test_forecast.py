@@ -12,6 +12,15 @@ def fact(spark, data_dir):
     return jobs.fact(spark, f"{data_dir}/sf0.001", sorted_=False).cache()
 
 
+@pytest.fixture(scope="module")
+def odd_fact(spark, data_dir):
+    return jobs.fact(spark, f"{data_dir}/odd", sorted_=False).cache()
+
+
+def test_forecast_laws_on_odd_rows(spark, odd_fact):
+    test_forecast_laws(spark, odd_fact)
+
+
 def test_forecast_laws(spark, fact):
     fc = forecast.demand_forecast(fact, trees=10, max_depth=5).cache()
     products = fact.select(*forecast.PRODUCT_KEYS).distinct().count()
