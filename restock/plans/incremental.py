@@ -12,7 +12,9 @@ buckets a batch touches are recomputed from all stored partials of those
 buckets and swapped in with a dynamic partition overwrite; buckets it does not
 touch are not read or written. This inserts new rows, replaces changed ones
 and deletes rows that no longer exist (a product's first valid sale removes its
-click-only days).
+click-only days). ``FactStore.compact`` folds the partials of merged batches
+into a per-bucket base, after which rebuilds read the base and only newer
+partials; batches must then be merged in increasing id order.
 """
 
 from __future__ import annotations
