@@ -190,10 +190,12 @@ def co_viewed_products(raw: DataFrame, min_sessions: int = 5) -> DataFrame:
     frequent = (seen.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_sessions).select("product_id"))
     kept = seen.join(frequent, "product_id", "left_semi")
-    a = kept.select("session_id", F.col("product_id").alias("product_a"))
-    b = kept.select("session_id", F.col("product_id").alias("product_b"))
-    return (a.join(b, "session_id").where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
+    # Both sides are the same frame, so adaptive execution can reuse its shuffle stage.
+    a, b = kept.alias("a"), kept.alias("b")
+    pairs = (a.join(b, F.col("a.session_id") == F.col("b.session_id"))
+             .where(F.col("a.product_id") < F.col("b.product_id"))
+             .select(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b")))
+    return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
             .where(F.col("sessions") >= min_sessions))
 
 
