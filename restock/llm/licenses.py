@@ -96,10 +96,11 @@ def find_licenses(docs: DataFrame, known: DataFrame, *, id_col: str = "doc_id",
     and empty texts give no row; repeated rows are counted together, and other
     columns are ignored.
     """
-    lines = docs.select(F.col(id_col).alias("id"), canonical(F.col(text_col)).alias("text")).where("text IS NOT NULL")
+    lines = docs.select(F.col(id_col).alias("id"), canonical(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), entire(F.col("text")).alias("digest"))),
                      F.transform(F.split("text", "\n"), lambda line: F.struct(
                          F.lit(False).alias("whole"), F.sha2(F.trim(line), 256).alias("digest"))))
-    return (lines.select("id", F.explode(units).alias("unit")).select("id", "unit.*").join(known, "digest")
+    # explode_outer: plain explode adds a filter on the array's size, which would compute the digests twice
+    return (lines.select("id", F.explode_outer(units).alias("unit")).select("id", "unit.*").join(known, "digest")
             .groupBy(F.col("id").alias(id_col), "license")
             .agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines")))
