@@ -2,10 +2,11 @@
 
 A document that contains a share t of an item's m shingles lacks at most
 (1 - t) * m of them, so it must hold one of any floor((1 - t) * m) + 1. The
-search keeps that many of each item's smallest hashes; how many depends on the
-item's size, and items are partitioned by size so that small documents skip the
-partitions they cannot contain. It therefore misses nothing, and a document of
-any length is compared with short items only where such a minimum occurs.
+search keeps that many of each item's smallest hashes. Items are partitioned by
+size m: it sets how many minima are kept and how many shingles a document needs,
+so that small documents skip the items they cannot contain. The search therefore
+misses nothing, and a document of any length is compared with short items only
+where such a minimum occurs.
 """
 
 from __future__ import annotations
@@ -22,12 +23,11 @@ THRESHOLD = 0.8
 
 def item_sketches(items: DataFrame, *, item_col: str = "item_id", text_col: str = "text", words: int = WORDS,
                   threshold: float = THRESHOLD) -> DataFrame:
-    """``hash``, ``item``, ``size_class`` and ``needed`` (fewest shingles of a containing document) of each minimum."""
+    """``hash``, ``item`` and ``needed`` (fewest shingles of a containing document) of each minimum."""
     sized = (items.select(F.col(item_col).alias("item"),
                           F.array_sort(F.array_distinct(shingle_hashes(plain_words(F.col(text_col)), words))).alias("hashes"))
              .withColumn("m", F.size("hashes")).where("m > 0"))
-    return sized.select("item", F.expr("int(floor(log2(m)))").alias("size_class"),
-                        F.expr(f"int(ceil({threshold} * m - 1e-9))").alias("needed"),
+    return sized.select("item", F.expr(f"int(ceil({threshold} * m - 1e-9))").alias("needed"),
                         F.explode(F.expr(f"slice(hashes, 1, int(floor((1 - {threshold}) * m + 1e-9)) + 1)")).alias("hash"))
 
 
@@ -36,14 +36,12 @@ def find_candidates(docs: DataFrame, sketches: DataFrame, *, id_col: str = "doc_
     """Distinct ``id`` and ``item`` pairs in which the document holds one of the item's minima.
 
     ``sketches`` is read from storage, so that the planner knows its size and
-    broadcasts it only while it is small.
+    broadcasts it only while it is small. Hashes beyond the largest minimum are dropped before the join.
     """
-    classes = sketches.groupBy("size_class").agg(F.max("hash").alias("last"), F.min("needed").alias("least")).collect()
-    last, least = max((c["last"] for c in classes), default=0), min((c["least"] for c in classes), default=0)
+    last = sketches.agg(F.max("hash")).first()[0]
     hashes = (docs.select(F.col(id_col).alias("id"),
                           F.array_distinct(shingle_hashes(plain_words(F.col(text_col)), words)).alias("hashes"))
-              .withColumn("m", F.size("hashes")).where(F.col("m") >= least)
-              .select("id", "m", F.explode(F.filter("hashes", lambda h: h <= last)).alias("hash")))
+              .select("id", F.size("hashes").alias("m"), F.explode_outer(F.filter("hashes", lambda h: h <= F.lit(last))).alias("hash")))
     return hashes.join(sketches, "hash").where("m >= needed").select("id", "item").distinct()
 
 
@@ -66,8 +64,9 @@ def find_contained_items(docs: DataFrame, items: DataFrame, *, id_col: str = "do
         return rows.select(F.col(key).alias(name), F.array_distinct(text).alias("shingles"))
 
     wanted = shingles(items, item_col, "item").dropDuplicates(["item", "shingles"])
+    # explode_outer: plain explode adds a filter on the array's size, which would compute the shingles of all documents
     suspects = shingles(docs.join(candidates.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi"), id_col, "id")
-    shared = (suspects.select("id", F.explode("shingles").alias("shingle"))
+    shared = (suspects.select("id", F.explode_outer("shingles").alias("shingle"))
               .join(wanted.select("item", F.size("shingles").alias("m"), F.explode("shingles").alias("shingle")), "shingle")
               .join(candidates, ["id", "item"], "left_semi")
               .groupBy("id", "item", "m").agg(F.count_distinct("shingle").alias("n")))
