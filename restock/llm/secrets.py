@@ -87,20 +87,20 @@ def log_ratios(samples: DataFrame, sample_rows: int) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each of the 128 * 128 transitions.
 
     At most ``sample_rows`` distinct values of each label are read, those with the
-    smallest hashes. Transitions are smoothed by one observation spread over the
-    64 characters that such strings are made of.
+    smallest hashes. Each character's successors are smoothed by one observation
+    spread over all characters as often as they occur.
     """
-    counts = {}
+    logs = {}
     for secret in (True, False):
         sample = samples.where(F.col("secret") == secret).select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(sample_rows)
         rows = sample.select(F.explode(transitions(F.col("value"))).alias("code")).groupBy("code").count().collect()
-        counts[secret] = {r["code"]: r["count"] for r in rows}
-    totals = {secret: [sum(n.get(a * 128 + b, 0) for b in range(128)) for a in range(128)] for secret, n in counts.items()}
-
-    def log_rate(secret: bool, code: int) -> float:
-        return math.log((counts[secret].get(code, 0) + 1 / 64) / (totals[secret][code // 128] + 1))
-
-    return [round(log_rate(True, code) - log_rate(False, code), 4) for code in range(128 * 128)]
+        counts = [0] * 128 * 128
+        for row in rows:
+            counts[row["code"]] = row["count"]
+        before = [sum(counts[a * 128:(a + 1) * 128]) for a in range(128)]
+        share = [(sum(counts[b::128]) + 1 / 64) / (sum(before) + 2) for b in range(128)]
+        logs[secret] = [math.log((n + share[code % 128]) / (before[code // 128] + 1)) for code, n in enumerate(counts)]
+    return [round(a - b, 4) for a, b in zip(logs[True], logs[False])]
 
 
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None, *, id_col: str = "doc_id", text_col: str = "text",
