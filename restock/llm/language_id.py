@@ -19,6 +19,8 @@ PROFILE_SIZE = 300
 UNDETERMINED = "und"
 #: Distinct (language, n-gram) counts that a task holds before it passes them on.
 HELD_COUNTS = 1_000_000
+#: Texts whose n-grams are held at once before their counts are added up.
+COUNTED_TEXTS = 256
 
 
 @cache
@@ -56,9 +58,10 @@ def learn_profiles(labelled: DataFrame, *, text_col: str = "text", lang_col: str
         held: dict[str, pd.Series] = {}
         for frame in frames:
             for lang, texts in frame.groupby("lang")["text"]:
-                grams = [ngrams(t) for t in texts]
-                new = pd.Series(np.concatenate([n for _, n in grams]), np.concatenate([g for g, _ in grams]))
-                held[lang] = pd.concat([held.get(lang, new[:0]), new]).groupby(level=0).sum()
+                for i in range(0, len(texts), COUNTED_TEXTS):
+                    grams = [ngrams(t) for t in texts.iloc[i:i + COUNTED_TEXTS]]
+                    new = pd.Series(np.concatenate([n for _, n in grams]), np.concatenate([g for g, _ in grams]))
+                    held[lang] = pd.concat([held.get(lang, new[:0]), new]).groupby(level=0).sum()
             if sum(map(len, held.values())) > HELD_COUNTS:
                 yield from _counts(held)
                 held = {}
