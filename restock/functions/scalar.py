@@ -65,16 +65,18 @@ def strict_timestamp(c: Column | str, what: str = "timestamp", separators: str =
     """Zoneless timestamp from ``YYYY-MM-DD<sep>HH:MM:SS[.f up to 6 digits]`` text; other text fails.
 
     ``separators`` lists the characters allowed between date and time. The
-    layout is checked by length and fixed-position punctuation, which pins every
-    field to its width, and the cast then rejects anything that is not digits;
-    this is as strict as a pattern match at a fraction of its cost per row.
+    layout is checked by length, by punctuation in its fixed places and by what is
+    left without the digits; this is as strict as a pattern match at a fraction of
+    its cost per row.
     """
     raw = _col(c)
     n = F.length(raw)
     def at(pos: int) -> Column:
         return F.substring(raw, pos, 1)
 
-    layout = (((n == 19) | ((n >= 21) & (n <= 26) & (at(20) == "."))) & at(11).isin(*separators)
+    marks = F.translate(raw, "0123456789", "")
+    whole, parts = [f"--{s}::" for s in separators], [f"--{s}::." for s in separators]
+    layout = (((n == 19) & marks.isin(*whole) | (n >= 21) & (n <= 26) & (at(20) == ".") & marks.isin(*parts))
               & (at(5) == "-") & (at(8) == "-") & (at(14) == ":") & (at(17) == ":"))
     return _strict(F.when(layout, raw.try_cast("timestamp_ntz")), raw, what)
 

@@ -61,9 +61,10 @@ def fact_sales_reconciliation(catalog: DataFrame, sales: DataFrame, fact: DataFr
 
     A non-zero gap exposes duplicated catalog ids or trend readings and undated sales.
     """
-    known = sales.join(catalog.select("product_id"), "product_id", "left_semi")
+    per_product = sales.groupBy("product_id").agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"))
+    known = per_product.join(catalog.select("product_id"), "product_id", "left_semi")
     # One aggregate per side, each read once as a struct-valued scalar subquery.
-    sold = known.agg(F.struct(F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(20,2)")).alias("revenue"),
+    sold = known.agg(F.struct(F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(30,2)")).alias("revenue"),
                               F.coalesce(F.sum("quantity"), F.lit(0).cast("long")).alias("units"))).scalar()
     built = fact.agg(F.struct(F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(30,2)")).alias("revenue"),
                               F.coalesce(F.sum("units"), F.lit(0).cast("long")).alias("units"))).scalar()
@@ -86,10 +87,11 @@ def trend_coverage(fact_with_trend_flag: DataFrame) -> DataFrame:
 
 def unknown_product_sales(catalog: DataFrame, sales: DataFrame) -> DataFrame:
     """Valid sales of ids missing from the catalog, totalled per id."""
-    return (sales.join(catalog.select("product_id"), "product_id", "left_anti").groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("sale_rows"),
-                 F.coalesce(F.sum("quantity"), F.lit(0).cast("long")).alias("units"),
-                 F.sum("amount").alias("revenue")))
+    per_product = (sales.groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("sale_rows"),
+                        F.coalesce(F.sum("quantity"), F.lit(0).cast("long")).alias("units"),
+                        F.sum("amount").alias("revenue")))
+    return per_product.join(catalog.select("product_id"), "product_id", "left_anti")
 
 
 def catalog_duplicate_ids(raw_catalog: DataFrame) -> DataFrame:

@@ -140,12 +140,17 @@ def daily_active_users(raw: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("events")))
 
 
-def approx_daily_active_users(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact events and a HyperLogLog++ estimate of distinct users per day (relative std. error ``rsd``)."""
+def _approx_users(lg_k: int) -> Column:
+    """HyperLogLog estimate of distinct users, from a sketch of 2**``lg_k`` registers."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
+
+
+def approx_daily_active_users(raw: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Exact events and an estimate of distinct users per day."""
     timed = _timed(raw).where(F.col("ts").isNotNull())
     return (timed.groupBy(event_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct("user_id", rsd).alias("approx_active_users")))
+                 _approx_users(lg_k).alias("approx_active_users")))
 
 
 def _product_views(raw: DataFrame) -> DataFrame:
@@ -158,43 +163,45 @@ def product_unique_viewers(raw: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("viewers"), F.count(F.lit(1)).alias("views")))
 
 
-def approx_product_unique_viewers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_product_unique_viewers(raw: DataFrame, lg_k: int = 12) -> DataFrame:
     """Exact views and an estimate of distinct viewers per product, with bounded memory per group."""
     return (_product_views(raw).groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("views"), F.approx_count_distinct("user_id", rsd).alias("approx_viewers")))
+            .agg(F.count(F.lit(1)).alias("views"), _approx_users(lg_k).alias("approx_viewers")))
 
 
 def heavy_hitter_products(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Products drawing at least ``share`` of all product views, with their view counts.
 
-    Counts use spill-capable hash aggregation with map-side combining; the total
-    is a scalar subquery over those counts, which reuses their shuffle.
+    One pass with bounded memory: a sketch tracks ``100 / share`` products, which
+    keeps the error of a count below a hundredth of the threshold.
     """
-    counts = _product_views(raw).groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_views"))
-    total = counts.agg(F.sum("approx_views")).scalar()
-    return counts.where(F.col("approx_views") >= F.lit(share) * total)
+    found = _product_views(raw).agg(
+        F.expr(f"approx_top_k(product_id, {int(1 / share) + 10}, {int(100 / share)})").alias("top"), F.count("*").alias("total"))
+    return (found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(share) * F.col("total"))
+            .select(F.col("t.item").alias("product_id"), F.col("t.count").alias("approx_views")))
 
 
-def co_viewed_products(raw: DataFrame, min_sessions: int = 5) -> DataFrame:
+def co_viewed_products(raw: DataFrame, min_sessions: int = 5, block_products: int = 1000) -> DataFrame:
     """Unordered product pairs viewed in the same session, in at least ``min_sessions`` sessions.
 
     The pairs are the result itself, so each session's pairs of products are
     formed, but only among products that can still qualify: a pair can reach
     ``min_sessions`` only if both products do, so products seen in fewer
     sessions are pruned first (exactly, no cap). Repeated views collapse to one
-    (session, product) row before the self-join, and a session with far more
-    products than the others is split across tasks by adaptive skew-join
-    handling rather than paired in one task.
+    (session, product) row before the self-join. A session with more than
+    ``block_products`` products is dealt into blocks, and each pair of blocks is a
+    join key of its own, so that no task forms all pairs of a wide session.
     """
     seen = _product_views(raw).select("session_id", "product_id").distinct()
     frequent = (seen.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_sessions).select("product_id"))
     kept = seen.join(frequent, "product_id", "left_semi")
-    # Both sides are the same frame, so adaptive execution can reuse its shuffle stage.
-    a, b = kept.alias("a"), kept.alias("b")
-    pairs = (a.join(b, F.col("a.session_id") == F.col("b.session_id"))
-             .where(F.col("a.product_id") < F.col("b.product_id"))
-             .select(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b")))
+    sizes = kept.groupBy("session_id").agg(F.expr(f"int(ceil(count(*) / {block_products}))").alias("blocks"))
+    dealt = kept.join(sizes, "session_id").withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"))
+    every = F.explode(F.expr("sequence(0, blocks - 1)"))
+    a = dealt.select("session_id", F.col("own").alias("i"), every.alias("j"), F.col("product_id").alias("product_a"))
+    b = dealt.select("session_id", every.alias("i"), F.col("own").alias("j"), F.col("product_id").alias("product_b"))
+    pairs = a.join(b, ["session_id", "i", "j"]).where("product_a < product_b")
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
             .where(F.col("sessions") >= min_sessions))
 

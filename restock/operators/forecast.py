@@ -44,6 +44,10 @@ def training_frame(fact: DataFrame, features: tuple[str, ...] = FEATURES, label:
                        F.col(label).cast("double").alias("label"))
 
 
+# Partitions that the forest is trained on, whatever the number of cores.
+TRAINING_PARTITIONS = 32
+
+
 def demand_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED, max_depth: int = DEFAULT_MAX_DEPTH,
                     max_bins: int = DEFAULT_MAX_BINS, features: tuple[str, ...] = FEATURES) -> Pipeline:
     """Assembler and random-forest regressor; every feature is a split candidate at every node.
@@ -64,15 +68,12 @@ def fit_demand_model(fact: DataFrame, trees: int = FOREST_TREES, seed: int = FOR
                      max_depth: int = DEFAULT_MAX_DEPTH, max_bins: int = DEFAULT_MAX_BINS) -> PipelineModel:
     """Fit the demand forest on every fact row.
 
-    A fact stored in fewer files than the cluster has cores is spread over all
-    of them first, since every level of every tree passes over the data.
-    Round-robin repartitioning sorts locally first, so it is deterministic.
+    Bagging draws rows by partition and position, so the rows are always dealt
+    into ``TRAINING_PARTITIONS`` by their key and sorted within them: the same fact
+    gives the same forest on any cluster and from any file layout.
     """
-    train = training_frame(fact)
-    parallelism = fact.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism)
-    return demand_pipeline(trees, seed, max_depth, max_bins).fit(train)
+    dealt = fact.repartition(TRAINING_PARTITIONS, "product_id", "day").sortWithinPartitions("product_id", "day", *FEATURES, LABEL)
+    return demand_pipeline(trees, seed, max_depth, max_bins).fit(training_frame(dealt))
 
 
 def r2_score(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -74,18 +74,31 @@ def daily_revenue_running_total(fact: DataFrame) -> DataFrame:
     return daily.select("day", "revenue", F.sum("revenue").over(upto).alias("cumulative_revenue")).orderBy("day")
 
 
-def category_revenue_pivot(fact: DataFrame, max_categories: int = 1000) -> DataFrame:
+def column_names(values: list[str], taken: tuple[str, ...] = ()) -> list[str]:
+    """A distinct column name for each value; those equal but for case to an earlier one are numbered from 2."""
+    used, names = {t.lower() for t in taken}, []
+    for value in values:
+        name, n = value, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{value} ({n})"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def category_revenue_pivot(fact: DataFrame) -> DataFrame:
     """Daily revenue with one column per category (exact spelling), for spreadsheet export.
 
-    Days without revenue in a category hold NULL. The category list is bounded by
-    ``max_categories`` since each becomes a column.
+    Days without revenue in a category hold NULL. Spellings that differ only in
+    case keep columns of their own, numbered so that the table can be stored.
+    Reads the fact twice, so pass a stored one.
     """
     known = fact.where(F.col("category").isNotNull() & F.col("day").isNotNull())
-    names = known.select("category").distinct().orderBy("category").limit(max_categories + 1)
-    categories = [r[0] for r in names.collect()]
-    if len(categories) > max_categories:
-        raise ValueError(f"more than {max_categories} categories; a pivot would be too wide")
-    return known.groupBy("day").pivot("category", categories).agg(F.sum("revenue")).orderBy("day")
+    categories = [r[0] for r in known.select("category").distinct().orderBy("category").collect()]
+    revenue = [F.sum(F.when(F.col("category") == c, F.col("revenue"))).alias(name)
+               for c, name in zip(categories, column_names(categories, ("day",)))]
+    return (known.groupBy("day").agg(*revenue) if revenue else known.select("day").distinct()).orderBy("day")
 
 
 def top_products_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:

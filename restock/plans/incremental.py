@@ -19,15 +19,22 @@ partials; batches must then be merged in increasing id order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions import event_day
 from restock.operators import clean, facts
+from restock.sources.schemas import RAW_SCHEMAS
 from restock.streaming.batches import feed_stream, read_table, run_until_caught_up, write_batch
 
 DEFAULT_BUCKETS = 64
 PARTIAL_KEYS = ("bucket", "day", "product_id")
+# Declared, since a batch may hold only sales or only clicks and store no file for the other.
+PARTIAL_SCHEMAS = {
+    "sales": "day date, product_id string, units long, revenue decimal(20,2), quantity_rows long, batch_id int, bucket int",
+    "clicks": "day date, product_id string, views long, cart_adds long, batch_id int, bucket int",
+}
 SALES_SUMS = ("units", "revenue", "quantity_rows")
 CLICK_SUMS = ("views", "cart_adds")
 
@@ -40,7 +47,7 @@ def product_bucket(col: str = "product_id", buckets: int = DEFAULT_BUCKETS):
 def _done_batches(spark: SparkSession, path: str) -> set[int]:
     try:
         return {r[0] for r in spark.read.parquet(path).select("batch_id").distinct().collect()}
-    except Exception as exc:  # no batch recorded yet
+    except AnalysisException as exc:  # no batch recorded yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return set()
         raise
@@ -83,21 +90,21 @@ class FactStore:
                               F.count("quantity").alias("quantity_rows")))
         clicks_partial = facts.daily_clicks(clean.clean_clicks(raw_clicks))
         for name, partial in (("sales", sales_partial), ("clicks", clicks_partial)):
-            (partial.withColumn("bucket", product_bucket(buckets=self.buckets)).repartition("bucket")
+            (partial.withColumn("bucket", product_bucket(buckets=self.buckets)).hint("rebalance", "bucket")
              .withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id", "bucket").parquet(f"{self.root}/partials/{name}"))
-        touched = (self.spark.read.parquet(f"{self.root}/partials/sales").where(F.col("batch_id") == batch_id)
-                   .select("bucket")
-                   .union(self.spark.read.parquet(f"{self.root}/partials/clicks")
-                          .where(F.col("batch_id") == batch_id).select("bucket"))
-                   .distinct())
+        touched = (self._partials("sales").where(F.col("batch_id") == batch_id).select("bucket")
+                   .union(self._partials("clicks").where(F.col("batch_id") == batch_id).select("bucket")).distinct())
         self._rebuild_buckets(touched, catalog, trends, sorted(self.merged_batches() | {batch_id}))
         _record_done(self.spark, f"{self.root}/merged", batch_id)
 
+    def _partials(self, name: str) -> DataFrame:
+        return self.spark.read.schema(PARTIAL_SCHEMAS[name]).parquet(f"{self.root}/partials/{name}")
+
     def _totals(self, name: str, sums: tuple[str, ...], batches: list[int]) -> DataFrame:
         """Per (bucket, day, product) rows of the given batches: the latest base plus newer partials."""
-        partials = self.spark.read.parquet(f"{self.root}/partials/{name}").where(F.col("batch_id").isin(batches))
+        partials = self._partials(name).where(F.col("batch_id").isin(batches))
         base = read_table(self.spark, f"{self.root}/base/{name}")
         upto = base.agg(F.max("upto")).first()[0] if base is not None else None
         if upto is None:
@@ -117,7 +124,7 @@ class FactStore:
                       .agg(F.sum("views").alias("views"), F.sum("cart_adds").alias("cart_adds")))
         activity = facts.product_day_activity(day_sales, day_clicks)
         rows = facts.attach_trends(facts.attach_catalog(catalog, activity), trends).select(*facts.FACT_COLUMNS)
-        (rows.withColumn("bucket", product_bucket(buckets=self.buckets)).repartition("bucket")
+        (rows.withColumn("bucket", product_bucket(buckets=self.buckets)).hint("rebalance", "bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.fact_path))
 
@@ -134,7 +141,7 @@ class FactStore:
         for name, sums in (("sales", SALES_SUMS), ("clicks", CLICK_SUMS)):
             totals = (self._totals(name, sums, merged).groupBy(*PARTIAL_KEYS)
                       .agg(*[F.sum(c).alias(c) for c in sums]).checkpoint())
-            (totals.withColumn("upto", F.lit(merged[-1])).repartition("bucket")
+            (totals.withColumn("upto", F.lit(merged[-1])).hint("rebalance", "bucket")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("upto", "bucket").parquet(f"{self.root}/base/{name}"))
 
@@ -143,6 +150,16 @@ class FactStore:
         return facts.sort_fact(self.spark.read.parquet(self.fact_path).select(*facts.FACT_COLUMNS))
 
 
+def _batches(spark: SparkSession, path: str, none: DataFrame) -> DataFrame:
+    """All batches stored at ``path``; ``none`` if no row was ever stored."""
+    table = read_table(spark, path)
+    return none if table is None else table.drop("batch_id")
+
+
+def _no_sales(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], RAW_SCHEMAS["sales_history"])
+
+
 def ingest_sales_files(spark: SparkSession, landing_dir: str, clean_path: str, rejected_path: str,
                        checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Clean every raw sales file in ``landing_dir`` not yet ingested; return the clean sales table.
@@ -158,10 +175,10 @@ def ingest_sales_files(spark: SparkSession, landing_dir: str, clean_path: str, r
         write_batch(clean.bad_amount_quarantine(batch), rejected_path, batch_id)
 
     run_until_caught_up(feed_stream(spark, landing_dir, "sales_history", files_per_batch), handle, checkpoint_dir)
-    return spark.read.parquet(clean_path).drop("batch_id")
+    return _batches(spark, clean_path, clean.clean_sales(_no_sales(spark)))
 
 
 def rejected_sales(spark: SparkSession, rejected_path: str) -> DataFrame:
     """The raw sales rows the ingest rejected, with the reason."""
-    return spark.read.parquet(rejected_path).drop("batch_id")
+    return _batches(spark, rejected_path, clean.bad_amount_quarantine(_no_sales(spark)))
 

@@ -249,7 +249,7 @@ def daily_revenue_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def category_revenue_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily revenue with one column per category."""
-    return reports.category_revenue_pivot(fact(spark, raw_dir, sorted_=False))
+    return reports.category_revenue_pivot(stored_fact(spark, raw_dir, "category_revenue_pivot"))
 
 
 def top_products_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -77,3 +77,10 @@ def test_forecast_run_replaces_the_stored_forecast(spark, fact, scratch):
     first = run_forecast(spark, f"{scratch}/fact", f"{scratch}/forecast", trees=5, max_depth=4).count()
     again = run_forecast(spark, f"{scratch}/fact", f"{scratch}/forecast", trees=5, max_depth=4).count()
     assert first == again == 7 * fact.select(*forecast.PRODUCT_KEYS).distinct().count()
+
+
+def test_forest_does_not_depend_on_the_files_it_reads(spark, data_dir):
+    fact = jobs.fact(spark, f"{data_dir}/sf0.001", sorted_=False).checkpoint()
+    layouts = [fact.coalesce(1), fact.repartition(7), fact.orderBy("revenue")]
+    trees = [forecast.fit_demand_model(f, trees=5).stages[-1].toDebugString.split("\n", 1)[1] for f in layouts]
+    assert trees[0] == trees[1] == trees[2]

@@ -101,3 +101,9 @@ def test_click_durations_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row[0] == 6300.5
     assert row[1] == int((dt.datetime(2025, 3, 9, 1, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+
+
+@pytest.mark.parametrize("text", ["2025-03-03T10:00:00.123Z", "2025-03-03T10:00:0 ", "2025-03-03T10:00:00.12 ", "2025-03-03T10:00:00."])
+def test_other_time_texts_stop_the_job(spark, text):
+    with pytest.raises(Exception, match="(?i)timestamp|time"):
+        spark.createDataFrame([(text,)], "t string").select(strict_timestamp("t")).collect()

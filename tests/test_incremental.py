@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from restock.operators import clean, facts
-from restock.plans.incremental import FactStore, ingest_sales_files
+from restock.plans.incremental import FactStore, ingest_sales_files, rejected_sales
 from restock.sources import read_feed
 from restock.sources.schemas import RAW_SCHEMAS
 from tests.conftest import rows_of
@@ -58,3 +58,28 @@ def test_merged_fact_keeps_the_fact_schema(spark, data_dir, scratch):
         return [(f.name, f.dataType) for f in df.schema.fields]
 
     assert shape(store.fact()) == shape(full)
+
+
+def test_first_batch_with_sales_or_clicks_only(spark, data_dir, scratch):
+    raw = f"{data_dir}/sf0.001"
+    sales, clicks = read_feed(spark, raw, "sales_history"), read_feed(spark, raw, "click_log")
+    catalog = clean.clean_catalog(read_feed(spark, raw, "product_catalog"))
+    trends = clean.clean_trends(read_feed(spark, raw, "trend_feed"))
+    full = rows_of(facts.unsorted_fact(catalog, clean.clean_sales(sales), clean.clean_clicks(clicks), trends).collect())
+    for name, batches in (("sales", [(sales, clicks.limit(0)), (sales.limit(0), clicks)]),
+                          ("clicks", [(sales.limit(0), clicks), (sales, clicks.limit(0))])):
+        store = FactStore(spark, f"{scratch}/{name}", buckets=4)
+        for i, batch in enumerate(batches):
+            store.merge(i, *batch, catalog, trends)
+        assert rows_of(store.fact().collect()) == full
+
+
+def test_ingest_of_files_with_all_or_no_rows_rejected(spark, scratch):
+    schema = RAW_SCHEMAS["sales_history"]
+    line = {"order_id": "CMD_000000000001", "sold_at": "2025-03-03T10:00:00", "product_id": "PROD_000000001", "quantity": 1}
+    for name, amount, kept in (("bad", "N/A", 0), ("good", "3.00", 1)):
+        spark.createDataFrame([tuple({**line, "amount": amount}[f] for f in schema.fieldNames())], schema).write.parquet(
+            f"{scratch}/{name}/landing/a")
+        got = ingest_sales_files(spark, f"{scratch}/{name}/landing", f"{scratch}/{name}/clean", f"{scratch}/{name}/rejected",
+                                 f"{scratch}/{name}/ckpt")
+        assert got.count() == kept and rejected_sales(spark, f"{scratch}/{name}/rejected").count() == 1 - kept

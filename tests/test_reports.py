@@ -3,6 +3,8 @@
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from restock.operators import facts, forecast, reports
 from restock.plans import jobs
 from restock.plans.dashboard import dashboard_reports
@@ -22,8 +24,10 @@ def test_pivot_equals_revenue_per_category_and_day(spark, data_dir):
     want = {(d, c): v for d, c, v in duck(raw).execute(
         f"SELECT day, category, sum(revenue) FROM ({facts.DAILY_DEMAND_FACT_SQL}) "
         "WHERE category IS NOT NULL GROUP BY 1, 2").fetchall()}
-    assert got == want
-    assert pivot.columns[1:] == sorted(pivot.columns[1:])
+    categories = sorted({c for _, c in want})
+    names = dict(zip(categories, reports.column_names(categories, ("day",))))
+    assert got == {(d, names[c]): v for (d, c), v in want.items()}
+    assert pivot.columns[1:] == list(names.values())
 
 
 def test_dashboard_reports_round_trip(spark, data_dir, scratch):
@@ -57,3 +61,17 @@ def test_dashboard_refresh_job_lists_every_report(spark, data_dir):
                      "forecast_by_day", "supplier_orders"}
     kpi = json.loads(next(r["row"] for r in rows if r["report"] == "dashboard_kpis"))
     assert set(kpi) == {"revenue", "units", "views", "cart_rate"}
+
+
+def test_pivot_keeps_spellings_apart_and_can_be_stored(spark, data_dir, scratch):
+    jobs.category_revenue_pivot(spark, f"{data_dir}/sf0.01").write.parquet(f"{scratch}/pivot")
+    stored = spark.read.parquet(f"{scratch}/pivot")
+    fact = jobs.fact(spark, f"{data_dir}/sf0.01", sorted_=False).where("category IS NOT NULL AND day IS NOT NULL")
+    names = [c for c in stored.columns if c != "day"]
+    assert len(names) == fact.select("category").distinct().count()
+    total = stored.agg(*[F.sum(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(names)]).first()
+    assert sum(v or 0 for v in total) == fact.agg(F.sum("revenue")).first()[0]
+
+
+def test_column_names_differ_in_more_than_case():
+    assert reports.column_names(["A", "a", "a (2)", "Day"], ("day",)) == ["A", "a (2)", "a (2) (2)", "Day (2)"]

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from restock.operators.clicks import inactivity_sessions, session_summary
+from restock.operators.clicks import co_viewed_products, inactivity_sessions, session_summary
 
 T = dt.datetime(2024, 1, 1, 23, 0)
 RECEIVED = dt.datetime(2024, 1, 3)
@@ -47,3 +47,10 @@ def test_session_summary_counts_distinct_rows(spark):
            for r in session_summary(df).collect()}
     assert got["t"] == (1, 1, 1, 0.0)
     assert got["s"][0] == 8 and got["s"][3] == 90 * 60.0 + 1
+
+
+def test_wide_sessions_pair_alike_for_every_block_size(spark):
+    rows = [(f"s{s}", "visite produit", f"p{p:03}") for s in range(6) for p in range(0, 40 if s else 90, 1 + s % 2)]
+    raw = spark.createDataFrame(rows, "session_id string, action string, product_id string")
+    pairs = [sorted(map(tuple, co_viewed_products(raw, 3, size).collect())) for size in (1000, 7, 1)]
+    assert pairs[0] == pairs[1] == pairs[2] and len(pairs[0]) == 780

@@ -72,3 +72,36 @@ def test_tables_before_any_batch_are_empty(spark, scratch):
     for table in (click_counts_table(spark, state), daily_sales_table(spark, state), delivered_clicks(spark, state),
                   emitted_sessions(spark, state), rejected_sales_table(spark, state)):
         assert table.count() == 0
+
+
+def test_sessions_survive_a_clock_set_ahead_and_odd_times(spark, scratch):
+    from datetime import datetime
+
+    from restock.streaming import clicks as stream
+    schema = "session_id string, clicked_at string, action string, user_id string, product_id string, received_at timestamp_ntz"
+
+    def event(user, clicked, minute):
+        return ("S", clicked, "avis client", user, "P", datetime(2025, 3, 3, 10, minute))
+
+    first = [event("u", "2025-03-03T10:00:00", 0), event("ahead", "2031-01-01T00:00:00", 1), event("none", None, 1)]
+    second = [event("u", "2025-03-03T10:10:00", 10), event("u", "2025-03-03T10:00:00", 0), event("none", None, 2)]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/landing/{i}")
+        stream.run_sessions(spark, f"{scratch}/landing", f"{scratch}/state")
+    stream.close_sessions(spark, f"{scratch}/state")
+    got = sorted((r.user_id, r.events) for r in stream.emitted_sessions(spark, f"{scratch}/state").collect())
+    assert got == [("ahead", 1), ("u", 2)]
+
+
+def test_dedup_delivers_events_without_a_readable_time(spark, scratch):
+    from datetime import datetime
+
+    from restock.streaming import clicks as stream
+    schema = "session_id string, clicked_at string, action string, user_id string, product_id string, received_at timestamp_ntz"
+    at = datetime(2025, 3, 3, 10)
+    waves = [[("a", "2025-03-03T10:00:00", "x", "u", "p", at)], [("b", "", "x", "u", "p", at), ("b", "", "x", "u", "p", at)],
+             [("b", "", "x", "u", "p", at), ("a", "2025-03-03T10:00:00", "x", "u", "p", at), ("c", None, "x", "u", "p", at)]]
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/landing/{i}")
+        stream.run_click_dedup(spark, f"{scratch}/landing", f"{scratch}/state")
+    assert sorted(r.session_id for r in stream.delivered_clicks(spark, f"{scratch}/state").collect()) == ["a", "b", "c"]
