@@ -17,15 +17,24 @@ from restock.llm.pii import redact_personal_data
 from restock.llm.simhash import near_duplicates
 from restock.llm.tables import stored, without_ids
 
+#: Rows are whole texts, so fewer go to a Python worker at a time than Spark's default of 10,000.
+TEXTS_PER_BATCH = 1_000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: null, without a letter, or sharing no frequent n-gram with any profile."""
+    _bound_batches(spark)
     found = identify_languages(docs, learn_profiles(docs))
     return without_ids(docs, found.where("score = 0"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
+    _bound_batches(spark)
     return without_ids(docs, near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id != component_id"))
 
 
@@ -36,6 +45,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind; every document stays, ``n_chars`` follows the new text."""
+    _bound_batches(spark)
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
