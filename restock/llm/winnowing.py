@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.llm.expressions import indices, let
+from restock.llm.tables import stored
 
 GRAM = 3
 WINDOW = 4
 PLACE_BITS = 31
 LAST_PLACE = (1 << PLACE_BITS) - 1
-NEIGHBOUR_ROWS = 20_000
-PARTS = 128
+NEIGHBOUR_ROWS = 4_000
+PARTS = 512
 
 
 def winnow(text: Column) -> Column:
@@ -71,7 +72,7 @@ def with_next_text(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     order = Window.orderBy("range")
     firsts = ranged.groupBy("range").agg(F.min("id").alias("id"))
     last = F.max("range").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    firsts = firsts.select("id", F.coalesce(F.lag("range").over(order), last).alias("range"))
+    firsts = stored(firsts.select("id", F.coalesce(F.lag("range").over(order), last).alias("range")), "range_starts")
     borrowed = (docs.join(firsts, "id").groupBy("range", "id").agg(F.min("text").alias("text"))
                 .select("range", F.lit(True).alias("borrowed"), "id", "text"))
     rows = ranged.select("range", F.lit(False).alias("borrowed"), "id", "text").unionByName(borrowed)
