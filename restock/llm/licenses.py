@@ -12,6 +12,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.llm.tables import stored
+
 # Spellings that mean the same in a licence, each with the one it is read as.
 SPELLINGS = (("licenc", "licens"), ("organis", "organiz"), ("recognis", "recogniz"), ("non-commercial", "noncommercial"),
              ("favour", "favor"), ("https:", "http:"), ("&", " and "))
@@ -101,6 +103,6 @@ def find_licenses(docs: DataFrame, known: DataFrame, *, id_col: str = "doc_id",
                      F.transform(F.split("text", "\n"), lambda line: F.struct(
                          F.lit(False).alias("whole"), F.sha2(F.trim(line), 256).alias("digest"))))
     # explode_outer: plain explode adds a filter on the array's size, which would compute the digests twice
-    return (lines.select("id", F.explode_outer(units).alias("unit")).select("id", "unit.*").join(known, "digest")
+    return (lines.select("id", F.explode_outer(units).alias("unit")).select("id", "unit.*").join(stored(known, "known_licenses"), "digest")
             .groupBy(F.col("id").alias(id_col), "license")
             .agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines")))
