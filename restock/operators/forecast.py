@@ -69,10 +69,10 @@ def fit_demand_model(fact: DataFrame, trees: int = FOREST_TREES, seed: int = FOR
     """Fit the demand forest on every fact row.
 
     Bagging draws rows by partition and position, so the rows are always dealt
-    into ``TRAINING_PARTITIONS`` by their key and sorted within them: the same fact
+    into ``TRAINING_PARTITIONS`` by their values and sorted within them: the same fact
     gives the same forest on any cluster and from any file layout.
     """
-    dealt = fact.repartition(TRAINING_PARTITIONS, "product_id", "day").sortWithinPartitions("product_id", "day", *FEATURES, LABEL)
+    dealt = fact.repartition(TRAINING_PARTITIONS, *fact.columns).sortWithinPartitions(*fact.columns)
     return demand_pipeline(trees, seed, max_depth, max_bins).fit(training_frame(dealt))
 
 
