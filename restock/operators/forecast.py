@@ -14,6 +14,8 @@ scans its input several times.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -29,11 +31,12 @@ from restock.config import (
     LABEL,
     SAFETY_FACTOR,
 )
-from restock.functions import horizon_day, jitter_factor, target_stock, whole_units
+from restock.functions import fill_count, horizon_day, jitter_factor, target_stock, whole_units
 
 PRODUCT_KEYS = ("product_id", "product_name", "category", "unit_price")
 FORECAST_COLUMNS = ("day", *PRODUCT_KEYS, "demand", "target_stock")
 MEAN_COLUMNS = tuple(f"{f}_mean" for f in FEATURES)
+CALENDAR_FEATURES = (*FEATURES, "weekday", "recent_units")
 DEFAULT_MAX_DEPTH = 10
 DEFAULT_MAX_BINS = 128
 
@@ -65,7 +68,8 @@ def demand_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED, max_dept
 
 
 def fit_demand_model(fact: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
-                     max_depth: int = DEFAULT_MAX_DEPTH, max_bins: int = DEFAULT_MAX_BINS) -> PipelineModel:
+                     max_depth: int = DEFAULT_MAX_DEPTH, max_bins: int = DEFAULT_MAX_BINS,
+                     features: tuple[str, ...] = FEATURES) -> PipelineModel:
     """Fit the demand forest on every fact row.
 
     Bagging draws rows by partition and position, so the rows are always dealt
@@ -73,7 +77,7 @@ def fit_demand_model(fact: DataFrame, trees: int = FOREST_TREES, seed: int = FOR
     gives the same forest on any cluster and from any file layout.
     """
     dealt = fact.repartition(TRAINING_PARTITIONS, *fact.columns).sortWithinPartitions(*fact.columns)
-    return demand_pipeline(trees, seed, max_depth, max_bins).fit(training_frame(dealt))
+    return demand_pipeline(trees, seed, max_depth, max_bins, features).fit(training_frame(dealt, features))
 
 
 def r2_score(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -153,6 +157,33 @@ def demand_forecast(fact: DataFrame, model: PipelineModel | None = None, horizon
     return predict_demand(model, scoring)
 
 
+def recent_units(day_sales: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """Units sold over the ``days`` calendar days before each day, per product; days without any are absent."""
+    later = F.sequence(F.date_add("day", 1), F.date_add("day", days))
+    return (day_sales.where(F.col("day").isNotNull())
+            .select("product_id", F.explode(later).alias("day"), "units")
+            .groupBy("product_id", "day").agg(F.sum("units").alias("recent_units")))
+
+
+def with_calendar_features(rows: DataFrame, recent: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with their ISO weekday and the product's recent units, 0 when it sold nothing."""
+    return (rows.join(recent, keys, "left").withColumn("weekday", F.weekday("day") + 1)
+            .withColumn("recent_units", fill_count("recent_units")))
+
+
+def weekday_forecast(fact: DataFrame, recent: DataFrame, horizon: int = HORIZON_DAYS, seed: int = FOREST_SEED,
+                     **forest) -> DataFrame:
+    """Forest forecast that also knows the weekday and what the product sold in the last days.
+
+    ``fact`` carries the columns of ``with_calendar_features``; ``recent`` comes from ``recent_units``. Sales after
+    the last fact day are unknown, so every forecast day uses the units known on the day after it.
+    """
+    model = fit_demand_model(fact, seed=seed, features=CALENDAR_FEATURES, **forest)
+    latest = recent.where(F.col("day") == F.date_add(last_day(fact), 1)).drop("day")
+    scoring = jitter_features(forecast_grid(fact, horizon), product_profiles(fact), seed)
+    return predict_demand(model, with_calendar_features(scoring, latest, ["product_id"]))
+
+
 def baseline_mean_forecast(fact: DataFrame, horizon: int = HORIZON_DAYS, factor: float = SAFETY_FACTOR) -> DataFrame:
     """Deterministic stand-in: demand is the product's mean daily units rounded up (exactly), never below 0."""
     totals = fact.groupBy("product_id").agg(F.sum("units").alias("total"), F.count(F.lit(1)).alias("n"))
@@ -164,6 +195,11 @@ def baseline_mean_forecast(fact: DataFrame, horizon: int = HORIZON_DAYS, factor:
     return grid.select("day", *PRODUCT_KEYS, demand.alias("demand"), target_stock(demand, factor).alias("target_stock"))
 
 
+def training_days(fact: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The fact rows that a backtest trains on: all but the last ``horizon`` days."""
+    return fact.where(F.col("day") <= F.date_sub(last_day(fact), horizon))
+
+
 def backtest(fact: DataFrame, forecaster, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Hold out the last ``horizon`` fact days, forecast them from the earlier rows, compare per product.
 
@@ -172,8 +208,7 @@ def backtest(fact: DataFrame, forecaster, horizon: int = HORIZON_DAYS) -> DataFr
     its forecast rows; actual_units sums its fact units in the held-out days.
     """
     cutoff = F.date_sub(last_day(fact), horizon)
-    train = fact.where(F.col("day") <= cutoff)
-    predicted = forecaster(train).groupBy("product_id").agg(F.sum("demand").alias("predicted_units"))
+    predicted = forecaster(training_days(fact, horizon)).groupBy("product_id").agg(F.sum("demand").alias("predicted_units"))
     held_out = fact.where((F.col("day") > cutoff) & (F.col("day") <= F.date_add(cutoff, horizon)))
     actual = held_out.groupBy("product_id").agg(F.sum("units").alias("actual_units"))
     joined = predicted.join(actual, "product_id", "left")
@@ -192,6 +227,26 @@ def baseline_backtest(fact: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame
     return backtest(fact, lambda train: baseline_mean_forecast(train, horizon), horizon)
 
 
+def accuracy_by_category(fact: DataFrame, tested: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Backtest error per category, absolute and relative to what sold.
+
+    ``tested`` is a backtest of ``fact``. A product counts once under every category that its training rows carry.
+    Errors are taken per product first, so forecasts that are too high and too low do not cancel out.
+    """
+    products = training_days(fact, horizon).select("category", "product_id").distinct()
+    return (products.join(tested, "product_id").groupBy("category")
+            .agg(F.count(F.lit(1)).alias("products"),
+                 *[F.sum(c).alias(c) for c in ("predicted_units", "actual_units", "abs_error")])
+            .withColumn("relative_error", F.col("abs_error") / F.nullif("actual_units", F.lit(0))))
+
+
+def total_error(tested: dict[str, DataFrame]) -> DataFrame:
+    """One row per named backtest: total units predicted and sold, and the sum of the products' errors."""
+    totals = [t.agg(*[F.sum(c).alias(c) for c in ("predicted_units", "actual_units", "abs_error")])
+              .select(F.lit(name).alias("forecast"), "*") for name, t in tested.items()]
+    return reduce(DataFrame.unionByName, totals)
+
+
 def forecast_sql(fact_sql: str) -> dict[str, str]:
     """DuckDB statements for the deterministic forecast steps over a fact given as SQL."""
     f = f"({fact_sql})"

@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from restock.config import run_dir
-from restock.operators import audits, clean, clicks, facts, forecast, quality, reports, sales
+from restock.operators import audits, clean, clicks, facts, forecast, inventory, quality, reports, sales
 from restock.plans.dashboard import as_long_table, dashboard_reports
 from restock.plans.forecasting import run_forecast
 from restock.plans.nightly import run_pipeline, table_paths
-from restock.sources import audit_row_count, read_feed, replace_table, write_parquet
+from restock.sources import audit_row_count, read_feed, replace_table, scan_parquet, write_parquet
 
 # Depth of the demand forest in the named jobs. On held-out days depth 8 is as
 # accurate as 10 (and 6), while deeper trees cost more passes over the fact.
@@ -313,6 +313,30 @@ def demand_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return forecast.demand_backtest(stored_fact(spark, raw_dir, "demand_backtest"), max_depth=FOREST_DEPTH)
 
 
+def forecast_accuracy_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where the demand forest is weakest: its backtest error per category."""
+    f = stored_fact(spark, raw_dir, "forecast_accuracy_by_category")
+    return forecast.accuracy_by_category(f, forecast.demand_backtest(f, max_depth=FOREST_DEPTH))
+
+
+def demand_forecast_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Forecast by a forest that knows weekdays and recent sales, stored as the new forecast table.
+
+    Its error on the last seven fact days is stored beside it (``accuracy``), next to that of the mean-demand baseline.
+    """
+    out = run_dir(spark, "demand_forecast_weekday")
+    recent = replace_table(forecast.recent_units(daily_sales(spark, raw_dir)), f"{out}/recent_units")
+    rows = forecast.with_calendar_features(fact(spark, raw_dir, sorted_=False), recent, ["product_id", "day"])
+    f = replace_table(rows, f"{out}/fact")
+
+    def forecaster(train: DataFrame) -> DataFrame:
+        return forecast.weekday_forecast(train, recent, max_depth=FOREST_DEPTH)
+
+    tested = {"weekday forest": forecast.backtest(f, forecaster), "mean demand": forecast.baseline_backtest(f)}
+    write_parquet(forecast.total_error(tested), f"{out}/accuracy")
+    return replace_table(forecaster(f), f"{out}/forecast")
+
+
 def baseline_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The baseline forecast of the last seven fact days against what sold."""
     return forecast.baseline_backtest(stored_fact(spark, raw_dir, "baseline_backtest"))
@@ -347,6 +371,27 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str, category: str | None =
     return as_long_table(dashboard_reports(spark, table_paths(out)["fact"], forecast_path, category))
 
 
+# Stock policy. These jobs also read ``stock_on_hand`` and ``supplier_lead_time`` from the raw folder.
+
+def abc_xyz_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products classed by revenue share and by the steadiness of their weekly sales."""
+    totals = _stored(spark, inventory.product_week_totals(_sales(spark, raw_dir)), "abc_xyz_classes", "totals")
+    return inventory.abc_xyz_classes(totals)
+
+
+def replenishment_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What to order from which supplier now, on the baseline forecast."""
+    return inventory.replenishment_orders(baseline_mean_forecast(spark, raw_dir),
+                                          scan_parquet(spark, f"{raw_dir}/stock_on_hand.parquet"),
+                                          scan_parquet(spark, f"{raw_dir}/supplier_lead_time.parquet"))
+
+
+def stockout_lost_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales missed per product on the days that it was out of stock."""
+    return inventory.stockout_lost_sales(scan_parquet(spark, f"{raw_dir}/stock_on_hand.parquet"),
+                                         daily_sales(spark, raw_dir))
+
+
 # Sales and clickstream analytics.
 
 def sales_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:

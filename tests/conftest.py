@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ("product_catalog", "sales_history", "trend_feed", "click_log")
+FEEDS = ("product_catalog", "sales_history", "trend_feed", "click_log", "stock_on_hand", "supplier_lead_time")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from restock.operators import audits, clean, clicks, facts, forecast, quality, reports, sales
+from restock.operators import audits, clean, clicks, facts, forecast, inventory, quality, reports, sales
 from restock.plans import jobs
 from tests.conftest import duck, rows_of
 
@@ -54,6 +54,9 @@ CASES = {
     "supplier_orders": ON_BASELINE["supplier_orders"],
     "forecast_categories": ON_BASELINE["forecast_categories"],
     "supplier_orders_rollup": ON_BASELINE["supplier_orders_rollup"],
+    "abc_xyz_classes": inventory.ABC_XYZ_CLASSES_SQL,
+    "replenishment_orders": inventory.REPLENISHMENT_ORDERS_SQL,
+    "stockout_lost_sales": inventory.STOCKOUT_LOST_SALES_SQL,
     "sales_dedup": sales.SALES_DEDUP_SQL,
     "click_dedup": clicks.CLICK_DEDUP_SQL,
     "session_summary": clicks.SESSION_SUMMARY_SQL,
