@@ -1,7 +1,7 @@
 """Readers for raw feeds and stored tables.
 
-Every reader takes a declared schema and selects columns by name, so a file
-whose columns come in another order is still read correctly. Readers resolve
+Readers select columns by name, so a file whose columns come in another order
+is still read correctly. Readers resolve
 their paths when the DataFrame is created, so a missing input fails before any
 job writes anything.
 """
@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from restock.sources.schemas import RAW_SCHEMAS
 
@@ -21,29 +22,41 @@ def _by_name(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType,
-             header_names: dict[str, str] | None = None) -> DataFrame:
-    """Headed UTF-8 CSV read as text and bound to ``schema`` by header name.
+def _bind(raw: DataFrame, schema: StructType | None, header_names: dict[str, str] | None) -> DataFrame:
+    """Columns of ``raw`` under our names: those of ``schema``, or all that the files hold when it is None."""
+    names = header_names or {}
+    if schema is None:
+        ours = {header: name for name, header in names.items()}
+        return raw.toDF(*[ours.get(c, c) for c in raw.columns])
+    return raw.select(*[raw[f"`{names.get(f.name, f.name)}`"].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             header_names: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+    """Headed UTF-8 CSV, a file or a folder of files with equal headers, bound to ``schema`` by header name.
 
-    ``header_names`` maps a schema column to its header when they differ (headers
-    may hold spaces and accents). An empty field is NULL.
+    ``header_names`` maps a column to its header when they differ (headers may hold spaces and accents). An empty
+    field is NULL. Without a schema every column is text. With ``multi_line`` quoted values may hold line breaks and
+    each file is read by one task; turn it off to split large files without such values.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', encoding="UTF-8", multiLine=False)
-    names = header_names or {}
-    return raw.select(*[raw[names.get(f.name, f.name)].cast(f.dataType).alias(f.name) for f in schema.fields])
+    raw = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, escape='"', encoding="UTF-8",
+                         multiLine=multi_line)
+    filled = raw.select(*[F.nullif(raw[f"`{c}`"], F.lit("")).alias(c) for c in raw.columns])
+    return _bind(filled, schema, header_names)
 
 
-def scan_json(spark: SparkSession, path: str, schema: StructType, header_names: dict[str, str] | None = None,
-              multi_line: bool = True) -> DataFrame:
-    """JSON records (a top-level array when ``multi_line``) bound to ``schema`` by field name.
+def scan_json(spark: SparkSession, path: str, schema: StructType | None = None,
+              header_names: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+    """JSON records (a top-level array per file when ``multi_line``) bound to ``schema`` by field name.
 
-    Fields holding either numbers or strings are read as text, so a mixed-type
-    field never becomes a corrupt record. Malformed files fail the read.
+    Fields holding either numbers or strings are read as text, so a mixed-type field never becomes a corrupt
+    record. Without a schema the fields are those found in the files, all text. Malformed files fail the read.
     """
-    names = header_names or {}
-    read_schema = StructType([type(f)(names.get(f.name, f.name), f.dataType, True) for f in schema.fields])
-    raw = spark.read.json(path, schema=read_schema, multiLine=multi_line, mode="FAILFAST")
-    return raw.select(*[raw[names.get(f.name, f.name)].alias(f.name) for f in schema.fields])
+    reader = spark.read.options(multiLine=multi_line, mode="FAILFAST", primitivesAsString=True)
+    if schema is not None:
+        names = header_names or {}
+        reader = reader.schema(StructType([StructField(names.get(f.name, f.name), f.dataType) for f in schema.fields]))
+    return _bind(reader.json(path), schema, header_names)
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None,

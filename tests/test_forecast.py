@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pytest
@@ -84,3 +85,19 @@ def test_forest_does_not_depend_on_the_files_it_reads(spark, data_dir):
     layouts = [fact.coalesce(1), fact.repartition(7), fact.orderBy("revenue")]
     trees = [forecast.fit_demand_model(f, trees=5).stages[-1].toDebugString.split("\n", 1)[1] for f in layouts]
     assert trees[0] == trees[1] == trees[2]
+
+
+def test_backtest_holds_out_the_last_week(spark):
+    # Made-up fact of one product over ten days; the last seven are held out.
+    days = [(dt.date(2025, 3, d), "p", "n", "c", 1, 10 * d) for d in range(1, 11)]
+    fact = spark.createDataFrame(days, "day date, product_id string, product_name string, category string, "
+                                       "unit_price int, units long")
+    seen = []
+
+    def forecaster(train):
+        seen.extend(r[0].day for r in train.select("day").collect())
+        return forecast.baseline_mean_forecast(train)
+
+    tested = forecast.backtest(fact, forecaster).collect()
+    assert sorted(seen) == [1, 2, 3]
+    assert list(map(tuple, tested)) == [("p", 7 * 20, 490, 350)]

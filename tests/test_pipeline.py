@@ -1,7 +1,8 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from restock.operators import facts
+from restock.operators import clean, facts
+from restock.operators.quality import QualityGateError
 from restock.plans.nightly import run_pipeline, table_paths
 from tests.conftest import duck, rows_of
 
@@ -27,3 +28,14 @@ def test_missing_input_leaves_previous_fact(spark, data_dir, scratch, tmp_path):
     with pytest.raises(AnalysisException):
         run_pipeline(spark, str(partial), scratch)
     assert rows_of(spark.read.parquet(table_paths(scratch)["fact"]).collect()) == before
+
+
+def test_failed_gate_leaves_previous_fact(spark, data_dir, scratch, monkeypatch):
+    raw = f"{data_dir}/sf0.001"
+    run_pipeline(spark, raw, scratch)
+    before = rows_of(spark.read.parquet(table_paths(scratch)["fact"]).collect())
+    # Cleaning that lets bad amounts through, so that the gate has something to find.
+    monkeypatch.setattr(clean, "clean_sales", clean.typed_sales)
+    with pytest.raises(QualityGateError):
+        run_pipeline(spark, raw, scratch)
+    assert rows_of(spark.read.parquet(table_paths(scratch)["fact"]).collect()) == before

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from restock.plans.nightly import run_pipeline
 from restock.sources import audit_row_count, read_feed, replace_table, scan_parquet
+from restock.sources.readers import scan_csv, scan_json
 from restock.sources.exports import EXPORT_FILES, EXPORT_HEADERS, read_export_feeds
 from restock.sources.schemas import FACT_SCHEMA
 from tests.conftest import rows_of
@@ -56,3 +57,15 @@ def test_replace_table_and_audit(spark, scratch):
     assert first.count() == 5
     replace_table(spark.range(3).withColumn("x", F.lit("b")), f"{scratch}/t")
     assert audit_row_count(spark, f"{scratch}/t").first()["rows"] == 3
+
+
+def test_files_without_a_declared_schema(spark, tmp_path):
+    # Made-up exports: a quoted line break, doubled quotes, outer spaces, an empty field and a field of mixed types.
+    (tmp_path / "a.csv").write_text('Produit ID,Nom du produit\n" p1 ","two\nlines, ""quoted"""\np2,\n', encoding="utf-8")
+    (tmp_path / "a.json").write_text('[{"cat_associee": "é", "n": 5}, {"n": "x", "cat_associee": null}]', encoding="utf-8")
+    names = {"product_id": "Produit ID", "product_name": "Nom du produit"}
+    csv_rows = scan_csv(spark, str(tmp_path / "a.csv"), header_names=names)
+    assert csv_rows.columns == ["product_id", "product_name"]
+    assert list(map(tuple, csv_rows.collect())) == [(" p1 ", 'two\nlines, "quoted"'), ("p2", None)]
+    json_rows = scan_json(spark, str(tmp_path / "a.json"), header_names={"category": "cat_associee"})
+    assert list(map(tuple, json_rows.select("category", "n").collect())) == [("é", "5"), (None, "x")]
