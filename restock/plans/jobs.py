@@ -2,9 +2,10 @@
 
 Each job takes a ``SparkSession`` and the folder holding the four raw feeds
 (``product_catalog``, ``sales_history``, ``trend_feed`` and ``click_log`` as
-Parquet) and returns its result as a ``DataFrame``. Jobs that must store a
-table write it into a fresh run folder under the session's shared checkpoint
-folder (``spark.checkpoint.dir``) and return the stored copy. Jobs that train
+Parquet) and returns its result as a ``DataFrame``. Jobs whose purpose is a
+stored table replace it in ``out_dir``, or write it into a fresh run folder under
+the session's shared checkpoint folder (``spark.checkpoint.dir``) when none is
+given, and return the stored copy. Jobs that train
 the demand model first store the fact there, since fitting scans it several
 times and a stored table survives the loss of any executor.
 """
@@ -65,36 +66,36 @@ def stored_fact(spark: SparkSession, raw_dir: str, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _stored(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
-    return replace_table(df, f"{run_dir(spark, job)}/{table}")
+def _stored(spark: SparkSession, df: DataFrame, job: str, table: str, out_dir: str | None = None) -> DataFrame:
+    return replace_table(df, f"{out_dir or run_dir(spark, job)}/{table}")
 
 
 # Cleaning, gate and fact.
 
-def clean_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+def clean_catalog(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean catalog (sentence-cased names, decimal prices), stored as the new catalog table."""
-    return _stored(spark, _catalog(spark, raw_dir), "clean_catalog", "catalog")
+    return _stored(spark, _catalog(spark, raw_dir), "clean_catalog", "catalog", out_dir)
 
 
-def clean_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+def clean_sales(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid sale lines (typed, amount above 0 after rounding), stored as the new sales table."""
-    return _stored(spark, _sales(spark, raw_dir), "clean_sales", "sales")
+    return _stored(spark, _sales(spark, raw_dir), "clean_sales", "sales", out_dir)
 
 
-def clean_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
+def clean_trends(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trend readings with the collection field resolved to a day, stored as the new trends table."""
-    return _stored(spark, _trends(spark, raw_dir), "clean_trends", "trends")
+    return _stored(spark, _trends(spark, raw_dir), "clean_trends", "trends", out_dir)
 
 
-def clean_clicks(spark: SparkSession, raw_dir: str) -> DataFrame:
+def clean_clicks(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed click events, every row kept, stored as the new clicks table."""
-    return _stored(spark, _clicks(spark, raw_dir), "clean_clicks", "clicks")
+    return _stored(spark, _clicks(spark, raw_dir), "clean_clicks", "clicks", out_dir)
 
 
-def bad_amount_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+def bad_amount_quarantine(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw sale lines that cleaning rejects, with the reason, stored as their own table."""
     rejected = clean.bad_amount_quarantine(_raw(spark, raw_dir, "sales_history"))
-    return _stored(spark, rejected, "bad_amount_quarantine", "rejected_sales")
+    return _stored(spark, rejected, "bad_amount_quarantine", "rejected_sales", out_dir)
 
 
 def trend_collection_day(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -127,9 +128,9 @@ def daily_demand_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fact(spark, raw_dir)
 
 
-def nightly_demand_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+def nightly_demand_build(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """The nightly full refresh; returns the fact as written."""
-    return run_pipeline(spark, raw_dir, run_dir(spark, "nightly_demand_build"))
+    return run_pipeline(spark, raw_dir, out_dir or run_dir(spark, "nightly_demand_build"))
 
 
 def fact_row_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -296,9 +297,9 @@ def baseline_mean_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     return forecast.baseline_mean_forecast(stored_fact(spark, raw_dir, "baseline_mean_forecast"))
 
 
-def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Random-forest forecast of demand and target stock, stored as the new forecast table."""
-    out = run_dir(spark, "demand_forecast")
+    out = out_dir or run_dir(spark, "demand_forecast")
     write_parquet(fact(spark, raw_dir, sorted_=False), f"{out}/fact")
     return run_forecast(spark, f"{out}/fact", f"{out}/forecast", max_depth=FOREST_DEPTH)
 
@@ -319,12 +320,12 @@ def forecast_accuracy_by_category(spark: SparkSession, raw_dir: str) -> DataFram
     return forecast.accuracy_by_category(f, forecast.demand_backtest(f, max_depth=FOREST_DEPTH))
 
 
-def demand_forecast_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
+def demand_forecast_weekday(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast by a forest that knows weekdays and recent sales, stored as the new forecast table.
 
     Its error on the last seven fact days is stored beside it (``accuracy``), next to that of the mean-demand baseline.
     """
-    out = run_dir(spark, "demand_forecast_weekday")
+    out = out_dir or run_dir(spark, "demand_forecast_weekday")
     recent = replace_table(forecast.recent_units(daily_sales(spark, raw_dir)), f"{out}/recent_units")
     rows = forecast.with_calendar_features(fact(spark, raw_dir, sorted_=False), recent, ["product_id", "day"])
     f = replace_table(rows, f"{out}/fact")

@@ -3,6 +3,7 @@ from pyspark.errors import AnalysisException
 
 from restock.operators import clean, facts
 from restock.operators.quality import QualityGateError
+from restock.plans import jobs
 from restock.plans.nightly import run_pipeline, table_paths
 from tests.conftest import duck, rows_of
 
@@ -39,3 +40,10 @@ def test_failed_gate_leaves_previous_fact(spark, data_dir, scratch, monkeypatch)
     with pytest.raises(QualityGateError):
         run_pipeline(spark, raw, scratch)
     assert rows_of(spark.read.parquet(table_paths(scratch)["fact"]).collect()) == before
+
+
+def test_runs_into_one_folder_leave_one_copy(spark, data_dir, scratch):
+    raw = f"{data_dir}/sf0.001"
+    rows = jobs.clean_sales(spark, raw, out_dir=scratch).count()
+    assert jobs.clean_sales(spark, raw, out_dir=scratch).count() == rows
+    assert spark.read.parquet(f"{scratch}/sales").count() == rows > 0
