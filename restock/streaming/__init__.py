@@ -13,6 +13,7 @@ from restock.streaming.clicks import (
     compact_click_counts,
     delivered_clicks,
     emitted_sessions,
+    late_session_events,
     run_click_counts,
     run_click_dedup,
     run_sessions,
@@ -27,6 +28,7 @@ __all__ = [
     "daily_sales_table",
     "delivered_clicks",
     "emitted_sessions",
+    "late_session_events",
     "rejected_sales_table",
     "run_click_counts",
     "run_click_dedup",

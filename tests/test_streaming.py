@@ -1,5 +1,6 @@
 """Streaming jobs over files landing in two waves equal the batch jobs over the whole table."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -105,3 +106,18 @@ def test_dedup_delivers_events_without_a_readable_time(spark, scratch):
         spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/landing/{i}")
         stream.run_click_dedup(spark, f"{scratch}/landing", f"{scratch}/state")
     assert sorted(r.session_id for r in stream.delivered_clicks(spark, f"{scratch}/state").collect()) == ["a", "b", "c"]
+
+
+def test_events_beyond_the_lateness_are_listed_and_counted(spark, scratch):
+    from restock.sources.schemas import RAW_SCHEMAS
+    from restock.streaming import close_sessions, emitted_sessions, late_session_events, run_sessions
+
+    # Made-up events of one user; the second arrives nine days after it happened.
+    received = [dt.datetime(2025, 3, 1, 11), dt.datetime(2025, 3, 10)]
+    for n, (clicked, arrived) in enumerate(zip(["2025-03-01T10:00:00", "2025-03-01T10:10:00"], received)):
+        row = ("s", clicked, "visite produit", "u", "p", arrived)
+        spark.createDataFrame([row], RAW_SCHEMAS["click_log"]).write.parquet(f"{scratch}/landing/arrival={n}")
+    run_sessions(spark, f"{scratch}/landing", f"{scratch}/state")
+    close_sessions(spark, f"{scratch}/state")
+    assert [r["clicked_at"] for r in late_session_events(spark, f"{scratch}/state").collect()] == ["2025-03-01T10:10:00"]
+    assert sum(r["events"] for r in emitted_sessions(spark, f"{scratch}/state").collect()) == 2
