@@ -166,7 +166,6 @@ class Transducer:
 WIDE_SPACE = regex.compile(r" (?:[\s\x1c-\x1f]|\Z)")
 SURE_START = regex.compile("[0-9A-Za-z] ")
 LAST_SURE_START = regex.compile("(?r)[0-9A-Za-z] ")
-SURE_START = regex.compile("(?r)[0-9A-Za-z] ")
 _compiled: dict[str, Transducer] = {}
 
 

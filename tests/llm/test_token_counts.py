@@ -38,6 +38,12 @@ def test_counts_equal_the_library(spec, library, text, size):
     assert counter.total([counter.state_map(c) for c in chunks]) == library(text)
 
 
+def test_state_maps_keep_only_the_ends_of_a_chunk(spec, library):
+    head, n, tail = compiled(spec).state_map("ing " + "many words " * 1000 + "to rea")
+    assert (head, tail) == ("ing", " rea")
+    assert n == library(" " + "many words " * 1000 + "to")
+
+
 def test_table_of_odd_rows(spark, spec, library):
     rows = [(i, t, "x") for i, t in enumerate(ODD)] + [(0, "", "x"), (50, None, None), (12, ODD[12], "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
