@@ -4,6 +4,8 @@ The jobs rely on adaptive query execution: it coalesces small shuffle
 partitions, splits skewed ones in sort-merge joins, and turns a join into a
 broadcast only when a side's measured size is below the threshold. Shuffle
 partitions start high and are coalesced at run time to the advisory size.
+Streams keep their state on the executors' disks rather than in memory, backed
+up to the stream's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ def cluster_conf(total_cores: int, partition_bytes: int = PARTITION_BYTES,
         "spark.sql.shuffle.partitions": str(max(200, 4 * total_cores)),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
     }

@@ -3,55 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from restock.functions import event_day
-from restock.operators import clean
-from restock.streaming.batches import (
-    compact_totals,
-    current_totals,
-    feed_stream,
-    read_or_empty,
-    run_until_caught_up,
-    write_batch,
-)
+from restock.operators import clean, facts
+from restock.streaming.batches import add_to_totals, feed_stream, read_or_empty, run_until_caught_up, write_batch
 
 
 def run_daily_sales(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> None:
-    """Clean new raw sales files, divert rejected lines and add each batch's daily totals.
+    """Clean new raw sales files, divert rejected lines and keep units and revenue per (day, product) current.
 
-    Each batch stores its partial daily totals (units, count of known quantities,
-    revenue) per (day, product); the daily table sums them. Back-filled rows with
-    old times simply add to their own day.
+    The table at ``state_dir``/totals is up to date after every batch. Back-filled
+    rows with old times add to their own day.
     """
     root = state_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = clean.clean_sales(batch)
-        partial = (kept.groupBy(event_day("sold_at").alias("day"), "product_id")
-                   .agg(F.sum("quantity").alias("units"), F.count("quantity").alias("quantity_rows"),
-                        F.sum("amount").alias("revenue")))
-        write_batch(partial, f"{root}/daily_partials", batch_id)
+        add_to_totals(facts.daily_sales(clean.clean_sales(batch)), batch_id, root, ["day", "product_id"])
         write_batch(clean.bad_amount_quarantine(batch), f"{root}/rejected", batch_id)
 
     run_until_caught_up(feed_stream(spark, landing_dir, "sales_history", files_per_batch), handle,
                         f"{root}/checkpoint")
 
 
-DAILY = ("daily_partials", "day date, product_id string, units long, quantity_rows long, revenue decimal(20,2)",
-         ["day", "product_id"], ["units", "quantity_rows", "revenue"])
-
-
-def compact_daily_sales(spark: SparkSession, state_dir: str) -> None:
-    """Fold the per-batch daily totals written so far into a new base version."""
-    compact_totals(spark, state_dir.rstrip("/"), *DAILY)
-
-
 def daily_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Units and revenue per (day of sale, product) over every batch processed so far."""
-    summed = current_totals(spark, state_dir.rstrip("/"), *DAILY)
-    return summed.select("day", "product_id", F.when(F.col("quantity_rows") > 0, F.col("units")).alias("units"),
-                         F.col("revenue").cast("decimal(20,2)").alias("revenue"))
+    schema = "day date, product_id string, units long, revenue decimal(20,2)"
+    table = read_or_empty(spark, f"{state_dir.rstrip('/')}/totals", schema)
+    return table.select("day", "product_id", "units", table["revenue"].cast("decimal(20,2)").alias("revenue"))
 
 
 def rejected_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:

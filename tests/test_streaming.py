@@ -1,7 +1,6 @@
 """Streaming jobs over files landing in two waves equal the batch jobs over the whole table."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
@@ -10,8 +9,6 @@ from restock.sources import read_feed
 from restock.streaming import (
     click_counts_table,
     close_sessions,
-    compact_click_counts,
-    compact_daily_sales,
     daily_sales_table,
     delivered_clicks,
     emitted_sessions,
@@ -21,6 +18,7 @@ from restock.streaming import (
     run_daily_sales,
     run_sessions,
 )
+from restock.streaming.batches import add_to_totals
 from tests.conftest import rows_of
 
 
@@ -45,7 +43,11 @@ def test_click_streams(spark, data_dir, scratch):
         run_click_dedup(spark, landing, f"{scratch}/dedup")
         run_sessions(spark, landing, f"{scratch}/sessions")
 
-    land_in_two_waves(raw, landing, early, run_all, lambda: compact_click_counts(spark, f"{scratch}/counts"))
+    def check_counts_so_far():
+        table = spark.read.parquet(f"{scratch}/counts/totals").drop("month")
+        assert rows_of(table.collect()) == rows_of(facts.daily_clicks(clean.clean_clicks(raw.where(early))).collect())
+
+    land_in_two_waves(raw, landing, early, run_all, check_counts_so_far)
     close_sessions(spark, f"{scratch}/sessions")
     assert rows_of(click_counts_table(spark, f"{scratch}/counts").collect()) == \
         rows_of(facts.daily_clicks(clean.clean_clicks(raw)).collect())
@@ -59,15 +61,30 @@ def test_sales_stream(spark, data_dir, scratch):
     raw = read_feed(spark, f"{data_dir}/odd", "sales_history")
     landing = f"{scratch}/landing"
     early = F.col("order_id") < F.lit("CMD_000000008000")
-    land_in_two_waves(raw, landing, early, lambda: run_daily_sales(spark, landing, f"{scratch}/sales"),
-                      lambda: compact_daily_sales(spark, f"{scratch}/sales"))
-    assert os.path.isdir(f"{scratch}/sales/daily_partials_base")
+
+    def check_totals_so_far():
+        table = spark.read.parquet(f"{scratch}/sales/totals").drop("month")
+        assert rows_of(table.collect()) == rows_of(facts.daily_sales(clean.clean_sales(raw.where(early))).collect())
+
+    land_in_two_waves(raw, landing, early, lambda: run_daily_sales(spark, landing, f"{scratch}/sales"), check_totals_so_far)
     assert rows_of(daily_sales_table(spark, f"{scratch}/sales").collect()) == \
         rows_of(facts.daily_sales(clean.clean_sales(raw)).collect())
     assert rows_of(rejected_sales_table(spark, f"{scratch}/sales").collect()) == \
         rows_of(clean.bad_amount_quarantine(raw).collect())
 
 
+def test_a_replayed_batch_leaves_the_totals_as_they_are(spark, scratch):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "day date, product_id string, views long")
+
+    march, april = dt.date(2025, 3, 3), dt.date(2025, 4, 1)
+    batches = [batch((march, "p", 1), (None, "p", 5)), batch((march, "p", 2), (april, None, 4)), batch((april, None, 1))]
+    for i in (0, 1, 1, 2, 2):
+        add_to_totals(batches[i], i, scratch, ["day", "product_id"])
+    got = spark.read.parquet(f"{scratch}/totals").select("day", "product_id", "views").collect()
+    assert rows_of(got) == rows_of([(march, "p", 3), (None, "p", 5), (april, None, 5)])
+
+
 def test_tables_before_any_batch_are_empty(spark, scratch):
     state = f"{scratch}/never-ran"
     for table in (click_counts_table(spark, state), daily_sales_table(spark, state), delivered_clicks(spark, state),
