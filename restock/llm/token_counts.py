@@ -27,8 +27,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # Bytes that byte-level vocabularies write as themselves; the others follow from code point 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
-MAX_STATES = 400_000
-MAX_PIECES = 1_000_000
+# Bounds of a Python worker's tables; with both full it takes about 500 MB.
+MAX_STATES = 200_000
+MAX_PIECES = 500_000
 
 
 class Transducer:
