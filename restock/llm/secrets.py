@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import math
+import string
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,16 @@ PATTERNS = {
     RANDOM: r"(?<![A-Za-z0-9+/_=-])((?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,})",
 }
 SHORTEST_VALUE = 12
-ORDINARY = r"[A-Za-z_][A-Za-z0-9_]{9,}"
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_][A-Za-z0-9+/_=-]{9,}"
+#: The characters of generated keys and tokens. Each alphabet has as many samples as any other.
+ALPHABETS = {
+    "hex": "0123456789abcdef",
+    "lower case with digits": string.ascii_lowercase + string.digits,
+    "base62": string.ascii_letters + string.digits,
+    "base64": string.ascii_letters + string.digits + "+/",
+}
+SAMPLES = 2_000
+SAMPLE_LENGTH = 40
 SPAN = "struct<start: int, rank: int, end: int, value: string>"
 BLOCK = 256
 
@@ -70,11 +81,22 @@ def strict_and_loose(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         "strict", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))))
 
 
+def random_strings() -> list[str]:
+    """``SAMPLES`` random strings of each alphabet, the same ones on every call."""
+    rng = Random(0)
+    return ["".join(rng.choices(letters, k=SAMPLE_LENGTH)) for letters in ALPHABETS.values() for _ in range(SAMPLES)]
+
+
 def labelled_samples(found: DataFrame) -> DataFrame:
-    """``value`` and ``secret``: values of strict spans against ordinary identifiers without a digit run."""
-    return (found.select(F.explode("strict.value").alias("value"), F.lit(True).alias("secret"))
+    """``value`` and ``secret``: random strings of all alphabets against ordinary identifiers without a digit run.
+
+    The values of strict spans are no samples: nearly all are hexadecimal, and a
+    model of them takes strings of other alphabets for ordinary. Identifiers that
+    are candidates themselves, long and with a digit, are none either.
+    """
+    return (found.sparkSession.createDataFrame([(value, True) for value in random_strings()], "value string, secret boolean")
             .unionByName(found.select(F.col("ordinary").alias("value"), F.lit(False).alias("secret"))
-                         .where(r"value != '' AND NOT value RLIKE '[0-9]{3}'")))
+                         .where(r"value != '' AND NOT value RLIKE '[0-9]{3}' AND (length(value) < 20 OR NOT value RLIKE '[0-9]')")))
 
 
 def transitions(value: Column) -> Column:
@@ -108,8 +130,8 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, *, id_col: s
     """``id_col`` and ``spans``, an array of (start, rank, end, value), for every whole text.
 
     ``rank`` is the kind's place in ``KINDS``. ``samples`` has columns ``value`` and
-    ``secret``; by default the values of strict spans and identifiers from the texts
-    themselves serve, at most ``sample_rows`` of each. A candidate needs a mean
+    ``secret``; by default random strings and identifiers from the texts themselves
+    serve, at most ``sample_rows`` of each. A candidate needs a mean
     log-likelihood ratio above ``threshold``. Without samples of either label only
     strict spans are found. Null and empty texts have none, repeated rows stay, and
     other columns are ignored.

@@ -6,6 +6,7 @@ All texts, credentials and personal data here are made up for these tests.
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -78,6 +79,19 @@ def test_markov_models_tell_random_strings_from_identifiers(spark):
     assert np.mean(right) > 0.97
 
 
+def test_default_samples_cover_the_alphabets_of_secrets(spark):
+    rng = random.Random(6)
+    words = "get user name order item count total price index value cache table session client buffer".split()
+    alphabets = ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits,
+                 string.ascii_letters + string.digits + "+/"]
+    rows = [(kind, "see " + "".join(rng.choices(letters, k=length - 1)) + "7") for length in (24, 40)
+            for kind, letters in enumerate(alphabets) for _ in range(100)]
+    rows += [(9, "{0} then {0}_2".format("_".join(rng.choices(words, k=5)))) for _ in range(400)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    share = found["spans"].map(len).gt(0).groupby(found["doc_id"]).mean()
+    assert share.loc[:3].min() > 0.95 and share[9] < 0.02
+
+
 def test_strict_personal_data(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(PERSONAL_TEXTS)], "doc_id long, text string, spans int")
     got = {r.doc_id: sorted((s.start, s.rank, s.end) for s in r.spans if s.strict) for r in pii.find_personal_data(docs).collect()}
