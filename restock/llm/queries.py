@@ -17,14 +17,11 @@ from restock.llm.lm_scoring import count_trigrams, score_documents
 from restock.llm.packing import pack_batches
 from restock.llm.simhash import near_duplicates
 from restock.llm.spans import count_kind, span_list
-from restock.llm.tables import stored
 from restock.llm.token_counts import count_tokens
 from restock.llm.winnowing import fingerprint_edits
 
 #: Documents with more tokens than this do not fit a short context.
 TOKEN_LIMIT = 512
-#: Good documents that the target model is counted from, so that their ids stay small enough to send to every task.
-TARGET_DOCS = 16_000
 HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
 
 
@@ -89,16 +86,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
-def target_likeness(spark: SparkSession, folder: str, target_docs: int = TARGET_DOCS) -> DataFrame:
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like the documents labelled good than like the corpus.
 
-    The target is a sample of ``target_docs`` good documents, those whose ids have
-    the smallest hashes; the background is every document.
+    The target is every good document, the background every document. Only the
+    target needs a join; the hint keeps it from sorting the texts.
     """
     docs = _table(spark, folder, "documents")
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    sample = stored(good.orderBy(F.xxhash64("doc_id")).limit(target_docs), "target_ids").withColumn("good", F.lit(True))
-    counts = count_trigrams(docs.select("doc_id", "text").join(sample, "doc_id", "left"), "good")
+    target = count_trigrams(docs.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left_semi"), "true")
+    counts = (count_trigrams(docs, "false").unionByName(target.withColumn("background", F.lit(0).cast("long")))
+              .groupBy("code").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
     return score_documents(docs, counts)
 
 

@@ -13,6 +13,7 @@ from restock.llm.language_id import identify_languages, learn_profiles
 from restock.llm.licenses import TEXTS, find_licenses, known_licenses
 from restock.llm.lm_scoring import count_trigrams, score_documents
 from restock.llm.packing import bucket_edges, pack_batches
+from restock.llm.queries import target_likeness
 from restock.llm.winnowing import fingerprint_edits
 
 DOCS = "doc_id long, text string"
@@ -126,6 +127,14 @@ def test_target_like_text_scores_lower(spark):
     assert score_documents(docs, counts.limit(0)).where("score = 0").count() == 161
 
 
+def test_every_good_document_counts_for_the_target(spark, scratch):
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    ids.selectExpr("doc_id", "sha2(string(doc_id), 256) AS text").write.parquet(f"{scratch}/documents.parquet")
+    ids.selectExpr("doc_id", "1 AS quality").union(ids.selectExpr("doc_id", "1")).write.parquet(f"{scratch}/labels.parquet")
+    got = target_likeness(spark, scratch)
+    assert got.count() == 20_000 and got.where("score != 0").count() == 0
+
+
 def test_byte_model_is_a_distribution():
     from restock.llm.lm_scoring import _losses
     codes = np.array([97 << 16 | 98 << 8 | 99, 97 << 16 | 98 << 8 | 100, 98 << 16 | 99 << 8 | 97])
