@@ -19,6 +19,9 @@ from restock.llm.tables import stored, without_ids
 
 #: Rows are whole texts, so fewer go to a Python worker at a time than Spark's default of 10,000.
 TEXTS_PER_BATCH = 1_000
+#: Documents less like every profile than this are in no known language. Of 317,692 labelled documents the lowest scores
+#: 0.308; passages in Polish, Italian, Finnish and Turkish score up to 0.273 and random letters up to 0.258.
+LEAST_LANGUAGE_SCORE = 0.28
 
 
 def _bound_batches(spark: SparkSession) -> None:
@@ -26,10 +29,10 @@ def _bound_batches(spark: SparkSession) -> None:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: null, without a letter, or sharing no frequent n-gram with any profile."""
+    """Drop documents in no known language: null, without a letter, or scored below ``LEAST_LANGUAGE_SCORE``."""
     _bound_batches(spark)
     found = identify_languages(docs, learn_profiles(docs))
-    return without_ids(docs, found.where("score = 0"))
+    return without_ids(docs, found.where(F.col("score") < LEAST_LANGUAGE_SCORE))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

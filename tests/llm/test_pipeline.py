@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, and odd rows pass through. Personal data is made up."""
 
+import random
+
 import corpus_pipeline
 
 
@@ -23,6 +25,17 @@ def test_stages_on_a_small_corpus(spark, scratch):
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {1, 4}
 
 
+def test_unlearned_languages_and_letter_junk_are_dropped(spark, data_dir, scratch):
+    polish = ("Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i "
+              "sumieniem i powinni postępować wobec innych w duchu braterstwa.")
+    # Random letters, made up for this test.
+    junk = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz   ", k=1000))
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    odd = spark.createDataFrame([(-1, polish), (-2, junk)], "doc_id long, text string")
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(odd, allowMissingColumns=True), scratch)
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == docs.count()
+
+
 def test_empty_corpus(spark, scratch):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
