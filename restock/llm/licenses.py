@@ -7,6 +7,8 @@ so entire texts are joined with the digests of known ones.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +43,8 @@ NAMES = {
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "CC-BY-NC-4.0"),
 }
 
-# Full texts of short licences.
+# Full texts of short licences; those of long ones are the files in LONG_TEXTS, named by SPDX identifier.
+LONG_TEXTS = "license_texts"
 TEXTS = {
     "MIT": """MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -62,7 +65,40 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.""",
+    "BSD-2-Clause": """BSD 2-Clause License
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "BSD-3-Clause": """BSD 3-Clause License
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
 }
+# The copyright line to fill in, and the line after which instructions for use may follow.
+TEMPLATE_LINE = re.compile(r"(?im)^.*copyright.*[\[<{](?:yyyy|year)[\]>}].*$")
+LAST_TERM = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: Column) -> Column:
@@ -81,10 +117,28 @@ def entire(text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(text, r"[ \n]+", " ")), 256)
 
 
+def full_texts() -> dict[str, str]:
+    """The full text of every licence that is known by it."""
+    folder = files("restock.llm").joinpath(LONG_TEXTS)
+    return TEXTS | {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+
+
+def copies(text: str) -> set[str]:
+    """A licence as it is commonly copied: with its copyright line filled in, and without instructions for use,
+    title or item numbers, or with all rights reserved before the terms."""
+    terms, last, _ = text.partition(LAST_TERM)
+    found = {text, TEMPLATE_LINE.sub("", text), terms + last, terms}
+    if len(text) < 2_000:
+        title, _, body = text.partition("\n")
+        bodies = {body, re.sub(r"(?m)^[0-9]\. ", "", body)}
+        found |= {f"{start}{reserved}{b}" for start in ("", title + "\n") for reserved in ("", "All rights reserved.\n") for b in bodies}
+    return found
+
+
 def known_licenses(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:
     """``digest`` and ``license`` of all built-in notices and texts and of any further ``texts`` by name."""
     rows = [(name, f"{start} {called}") for name, names in NAMES.items() for start, called in product(NOTICE_STARTS, names)]
-    rows += [*TEXTS.items(), *((name, text.partition("\n")[2]) for name, text in TEXTS.items()), *(texts or {}).items()]
+    rows += [*((name, copy) for name, text in full_texts().items() for copy in copies(text)), *(texts or {}).items()]
     known = spark.createDataFrame(rows, "license string, text string")
     return known.select(entire(canonical(F.col("text"))).alias("digest"), "license").groupBy("digest").agg(
         F.min("license").alias("license"))

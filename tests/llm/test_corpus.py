@@ -10,7 +10,7 @@ import pytest
 
 from restock.llm.decontamination import find_contained_items
 from restock.llm.language_id import identify_languages, learn_profiles
-from restock.llm.licenses import TEXTS, find_licenses, known_licenses
+from restock.llm.licenses import TEXTS, find_licenses, full_texts, known_licenses
 from restock.llm.lm_scoring import count_trigrams, score_documents
 from restock.llm.packing import bucket_edges, pack_batches
 from restock.llm.queries import target_likeness
@@ -151,3 +151,15 @@ def test_licences_in_any_spelling(spark):
     found = find_licenses(spark.createDataFrame([(*r, "x") for r in rows], DOCS + ", license string"), known_licenses(spark))
     assert sorted(map(tuple, found.collect())) == [(1, "Apache-2.0", False, 1), (2, "MIT", True, 0), (7, "CC-BY-NC-4.0", False, 2)]
     assert find_licenses(spark.createDataFrame([], DOCS), known_licenses(spark)).count() == 0
+
+
+def test_whole_licence_texts(spark):
+    texts = full_texts()
+    assert {"Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "CC0-1.0",
+            "CC-BY-SA-4.0"} <= set(texts)
+    rows = [(name, "\n\n" + " \r\n".join(text.upper().split("\n"))) for name, text in texts.items()]
+    bsd = "Copyright (c) 2021, Someone\nAll rights reserved.\n\n" + TEXTS["BSD-3-Clause"].partition("\n")[2]
+    apache = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 Someone")
+    docs = spark.createDataFrame([*rows, ("bsd", bsd), ("apache", apache)], "doc_id string, text string")
+    found = find_licenses(docs, known_licenses(spark)).where("whole_text")
+    assert {r.doc_id: r.license for r in found.collect()} == {n: n for n in texts} | {"bsd": "BSD-3-Clause", "apache": "Apache-2.0"}
