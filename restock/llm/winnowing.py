@@ -1,6 +1,8 @@
 """Document fingerprints by winnowing.
 
-A text is read as pieces, its runs of visible characters cut at 16 of them.
+A text is read as pieces: each run of up to 16 visible characters is one, and a
+longer run has one for every 16 characters in a row, starting at each of its
+characters, so that text without spaces is read alike wherever a passage begins.
 Hashes of three pieces in a row roll over it, and of every four neighbouring
 hashes the smallest is kept with its position, the rightmost one if several are
 equal. Any passage of six pieces that two texts share therefore leaves at least
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from restock.llm.expressions import indices, let
 from restock.llm.tables import stored
 
+PIECE = r"(?=(\S{16}|(?<!\S)\S{1,15}))(?:\S(?=\S{15})|\S+)"
 GRAM = 3
 WINDOW = 4
 PLACE_BITS = 31
@@ -28,7 +31,7 @@ def winnow(text: Column) -> Column:
 
     The order of such numbers puts the rightmost of equal hashes first.
     """
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(r"\S{1,16}"), F.lit(0)), lambda p: F.xxhash64(p))
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(1)), lambda p: F.xxhash64(p))
     grams = let(pieces, lambda h: F.transform(indices(F.size(h), GRAM), lambda i: F.shiftleft(
         F.shiftrightunsigned(F.xxhash64(*(F.get(h, i + j) for j in range(GRAM))), 32), PLACE_BITS) + (F.lit(LAST_PLACE) - i)))
     return let(grams, lambda g: F.array_distinct(F.transform(

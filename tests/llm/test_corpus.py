@@ -102,6 +102,14 @@ def test_fingerprints_follow_edits(spark):
     assert fingerprint_edits(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_passages_without_spaces_match_at_any_offset(spark):
+    rng = random.Random(9)
+    passage = "".join(rng.choices("天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往秋收冬藏", k=200))
+    rows = [(i, "".join(rng.choices("abcdefgh", k=i)) + passage) for i in range(18)]
+    got = fingerprint_edits(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").collect()
+    assert min(r.near_next for r in got) > 0.7
+
+
 def test_languages_on_held_out_text(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = docs.where("doc_id % 3 = 0")
