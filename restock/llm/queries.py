@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm import licenses, pii, secrets
+from restock.llm.clustering import cluster_vectors
 from restock.llm.decontamination import find_contained_items
 from restock.llm.language_id import identify_languages, learn_profiles
 from restock.llm.lm_scoring import count_trigrams, score_documents
 from restock.llm.packing import pack_batches
+from restock.llm.sharding import shard_by_curve
 from restock.llm.simhash import near_duplicates
 from restock.llm.spans import count_kind, span_list
+from restock.llm.tables import stored
+from restock.llm.token_alignment import align_tokens, rate_links
 from restock.llm.token_counts import count_tokens
 from restock.llm.winnowing import fingerprint_edits
 
@@ -103,3 +107,35 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document by kind; ``base_sha256`` covers what strict patterns find."""
     return _described(pii.find_personal_data(_table(spark, folder, "documents")), pii.KINDS, pii.KINDS, "s.strict")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its pairs are.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default the one that
+    TOKENIZER_DIR names. The groups themselves are kept as a digest.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as a, \
+            open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as b:
+        aligned = align_tokens(_table(spark, folder, "documents"), a.read(), b.read())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return rate_links(stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned_tokens"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, to the last bit the same on any cluster; centroids are given by their digest."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"), 8, rounds=10, dims=64, scale=1024, salt="3:")
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(listed, 256)).drop("centroid")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of about equal bytes whose files can be skipped by language, source and length."""
+    text = F.coalesce("text", F.lit(""))
+    rows = stored(_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source"),
+        "document_sizes")
+    return shard_by_curve(rows, ["lang", "source", "size"], 16, size_col="size").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

@@ -32,6 +32,12 @@ MAX_STATES = 200_000
 MAX_PIECES = 500_000
 
 
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    rest = [b for b in range(256) if b not in PRINTABLE]
+    return {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
 class Transducer:
     """Counts the tokens of texts for one byte-level BPE tokenizer given as JSON text."""
 
@@ -40,8 +46,7 @@ class Transducer:
         model, split = spec["model"], spec.get("pre_tokenizer") or {}
         if model.get("type") != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
             raise ValueError("only byte-level BPE tokenizers without a prefix space are supported")
-        rest = [b for b in range(256) if b not in PRINTABLE]
-        byte_of = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(rest)}
+        byte_of = byte_values()
         added = {t["content"] for t in spec.get("added_tokens", [])}
         self.token = {bytes(map(byte_of.__getitem__, t)): i for t, i in model["vocab"].items() if t not in added}
         self.text = {i: t for t, i in self.token.items()}
