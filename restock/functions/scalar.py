@@ -16,8 +16,11 @@ from restock.config import DEFAULT_POPULARITY, JITTER_HIGH, JITTER_LOW, SAFETY_F
 MONEY = "decimal(10,2)"
 REVENUE = "decimal(20,2)"
 _SECONDS_PER_DAY = 86400
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z, unlike $, does not match before a final line break.
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# What a decimal number leaves when its digits are taken away.
+_DECIMAL_MARKS = ("", ".", "-", "-.", "+", "+.")
 
 
 def _col(c: Column | str) -> Column:
@@ -55,10 +58,13 @@ def strict_decimal(c: Column | str, type_: str = MONEY, what: str = "decimal") -
 def lenient_amount(c: Column | str) -> Column:
     """Sale amount as decimal(10,2), NULL when empty, malformed or too large.
 
-    A decimal comma (``'33,44'``) or ``'N/A'`` is malformed. Rounds half away from
-    zero, so ``'0.005'`` gives 0.01 and ``'0.004'`` gives 0.00.
+    An amount is an optional sign and digits 0-9 with at most one dot; only U+0020
+    spaces may stand around it. A decimal comma (``'33,44'``), an exponent
+    (``'1e3'``), a tab or line break, other digits or ``'N/A'`` are malformed. Rounds
+    half away from zero, so ``'0.005'`` gives 0.01 and ``'0.004'`` gives 0.00.
     """
-    return F.trim(_col(c)).try_cast(MONEY)
+    text = F.trim(_col(c))
+    return F.when(F.translate(text, "0123456789", "").isin(*_DECIMAL_MARKS), text.try_cast(MONEY))
 
 
 def strict_timestamp(c: Column | str, what: str = "timestamp", separators: str = "T ") -> Column:

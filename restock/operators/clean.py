@@ -98,18 +98,22 @@ SELECT product_id,
 FROM product_catalog
 """
 
-TYPED_SALES_SQL = """
-SELECT order_id, CAST(sold_at AS TIMESTAMP) AS sold_at, product_id, quantity,
-       TRY_CAST(trim(amount, ' ') AS DECIMAL(10,2)) AS amount
+_AMOUNT_SQL = r"""
+CASE WHEN regexp_full_match(trim(amount, ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+     THEN TRY_CAST(trim(amount, ' ') AS DECIMAL(10,2)) END
+"""
+
+TYPED_SALES_SQL = f"""
+SELECT order_id, CAST(sold_at AS TIMESTAMP) AS sold_at, product_id, quantity, {_AMOUNT_SQL} AS amount
 FROM sales_history
 """
 
 CLEAN_SALES_SQL = f"SELECT * FROM ({TYPED_SALES_SQL}) WHERE amount > 0"
 
-BAD_AMOUNT_QUARANTINE_SQL = """
+BAD_AMOUNT_QUARANTINE_SQL = f"""
 SELECT order_id, sold_at, product_id, quantity, amount,
        CASE WHEN parsed IS NULL THEN 'unreadable' ELSE 'not_positive' END AS reason
-FROM (SELECT *, TRY_CAST(trim(amount, ' ') AS DECIMAL(10,2)) AS parsed FROM sales_history)
+FROM (SELECT *, {_AMOUNT_SQL} AS parsed FROM sales_history)
 WHERE parsed IS NULL OR parsed <= 0
 """
 

@@ -141,8 +141,11 @@ def daily_active_users(raw: DataFrame) -> DataFrame:
 
 
 def _approx_users(lg_k: int) -> Column:
-    """HyperLogLog estimate of distinct users, from a sketch of 2**``lg_k`` registers."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
+    """HyperLogLog estimate of distinct users, from a sketch of 2**``lg_k`` registers.
+
+    Sketches skip empty text, which is a user id like any other; a prefix makes it count.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k))
 
 
 def approx_daily_active_users(raw: DataFrame, lg_k: int = 12) -> DataFrame:

@@ -47,8 +47,9 @@ def training_frame(fact: DataFrame, features: tuple[str, ...] = FEATURES, label:
                        F.col(label).cast("double").alias("label"))
 
 
-# Partitions that the forest is trained on, whatever the number of cores.
-TRAINING_PARTITIONS = 32
+# The forest is trained on as many partitions as the number of rows asks for, whatever the number of cores.
+LEAST_TRAINING_PARTITIONS = 32
+ROWS_PER_TRAINING_PARTITION = 100_000
 
 
 def demand_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED, max_depth: int = DEFAULT_MAX_DEPTH,
@@ -67,17 +68,25 @@ def demand_pipeline(trees: int = FOREST_TREES, seed: int = FOREST_SEED, max_dept
     return Pipeline(stages=[assembler, forest])
 
 
+def deal_rows(fact: DataFrame) -> DataFrame:
+    """The fact's rows dealt by their values and sorted within each partition.
+
+    The number of partitions follows from the number of rows alone, so the same
+    fact lies the same way on any cluster and from any file layout, and a larger
+    one is spread over more tasks.
+    """
+    parts = max(LEAST_TRAINING_PARTITIONS, -(-fact.count() // ROWS_PER_TRAINING_PARTITION))
+    return fact.repartition(parts, *fact.columns).sortWithinPartitions(*fact.columns)
+
+
 def fit_demand_model(fact: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
                      max_depth: int = DEFAULT_MAX_DEPTH, max_bins: int = DEFAULT_MAX_BINS,
                      features: tuple[str, ...] = FEATURES) -> PipelineModel:
     """Fit the demand forest on every fact row.
 
-    Bagging draws rows by partition and position, so the rows are always dealt
-    into ``TRAINING_PARTITIONS`` by their values and sorted within them: the same fact
-    gives the same forest on any cluster and from any file layout.
+    Bagging draws rows by partition and position; see ``deal_rows``.
     """
-    dealt = fact.repartition(TRAINING_PARTITIONS, *fact.columns).sortWithinPartitions(*fact.columns)
-    return demand_pipeline(trees, seed, max_depth, max_bins, features).fit(training_frame(dealt, features))
+    return demand_pipeline(trees, seed, max_depth, max_bins, features).fit(training_frame(deal_rows(fact), features))
 
 
 def r2_score(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

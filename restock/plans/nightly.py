@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from restock.operators import clean, facts, quality
 from restock.sources import audit_row_count, read_feeds, replace_table, write_parquet
 from restock.sources.exports import read_export_feeds
+from restock.sources.named import TableRefresh
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,22 @@ def table_paths(out_dir: str) -> dict[str, str]:
     return paths
 
 
+def _store_cleaned(feeds: dict[str, DataFrame], store: Callable[[str, DataFrame], DataFrame]) -> list[DataFrame]:
+    """Clean the four feeds and store them with ``store``; the stored tables come in the order of ``CLEAN_TABLES``.
+
+    The four writes are independent jobs; submitting them together lets the
+    scheduler fill the cluster instead of running one small job at a time.
+    """
+    cleaned = {
+        "catalog": clean.clean_catalog(feeds["product_catalog"]),
+        "sales": clean.clean_sales(feeds["sales_history"]),
+        "trends": clean.clean_trends(feeds["trend_feed"]),
+        "clicks": clean.clean_clicks(feeds["click_log"]),
+    }
+    with ThreadPoolExecutor(max_workers=len(cleaned)) as pool:
+        return list(pool.map(lambda name: store(name, cleaned[name]), CLEAN_TABLES))
+
+
 def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, layout: str = "parquet") -> DataFrame:
     """Rebuild everything from the raw feeds in ``raw_dir`` and return the fact as written.
 
@@ -41,19 +59,22 @@ def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, layout: str =
         raise ValueError("layout must be 'parquet' or 'export'")
     feeds = read_feeds(spark, raw_dir) if layout == "parquet" else read_export_feeds(spark, raw_dir)
     paths = table_paths(out_dir)
-    cleaned = {
-        "catalog": clean.clean_catalog(feeds["product_catalog"]),
-        "sales": clean.clean_sales(feeds["sales_history"]),
-        "trends": clean.clean_trends(feeds["trend_feed"]),
-        "clicks": clean.clean_clicks(feeds["click_log"]),
-    }
-    # The four writes are independent jobs; submitting them together lets the
-    # scheduler fill the cluster instead of running one small job at a time.
-    with ThreadPoolExecutor(max_workers=len(cleaned)) as pool:
-        stored = dict(zip(cleaned, pool.map(lambda name: replace_table(cleaned[name], paths[name]), cleaned)))
-    catalog, sales, trends, clicks = (stored[name] for name in CLEAN_TABLES)
+    catalog, sales, trends, clicks = _store_cleaned(feeds, lambda name, df: replace_table(df, paths[name]))
     quality.checked_quality_gate(sales)
     write_parquet(facts.daily_demand_fact(catalog, sales, clicks, trends), paths["fact"])
     rows = audit_row_count(spark, paths["fact"]).first()["rows"]
     log.info("fact written to %s with %d rows", paths["fact"], rows)
     return spark.read.parquet(paths["fact"])
+
+
+def refresh_named_tables(spark: SparkSession, feeds: dict[str, DataFrame], database: str, root: str) -> DataFrame:
+    """Rebuild ``clean_catalog``, ``clean_sales``, ``clean_trends``, ``clean_clicks`` and ``daily_demand_fact`` by name.
+
+    Readers of ``database`` see all five new versions or, after a run that failed
+    at any stage, all five previous ones. Files go to fresh folders under ``root``.
+    """
+    with TableRefresh(spark, database, root) as tables:
+        catalog, sales, trends, clicks = _store_cleaned(feeds, lambda name, df: tables.write(f"clean_{name}", df))
+        quality.checked_quality_gate(sales)
+        tables.write("daily_demand_fact", facts.daily_demand_fact(catalog, sales, clicks, trends))
+    return spark.table(f"`{database}`.daily_demand_fact")

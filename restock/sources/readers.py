@@ -32,16 +32,18 @@ def _bind(raw: DataFrame, schema: StructType | None, header_names: dict[str, str
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             header_names: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+             header_names: dict[str, str] | None = None, multi_line: bool = True, infer_types: bool = False) -> DataFrame:
     """Headed UTF-8 CSV, a file or a folder of files with equal headers, bound to ``schema`` by header name.
 
     ``header_names`` maps a column to its header when they differ (headers may hold spaces and accents). An empty
-    field is NULL. Without a schema every column is text. With ``multi_line`` quoted values may hold line breaks and
+    field is NULL. Without a schema every column is text, or with ``infer_types`` the narrowest type that all of its
+    values have, which costs another pass over the files and may change with them. With ``multi_line`` quoted values may hold line breaks and
     each file is read by one task; turn it off to split large files without such values.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, escape='"', encoding="UTF-8",
-                         multiLine=multi_line)
-    filled = raw.select(*[F.nullif(raw[f"`{c}`"], F.lit("")).alias(c) for c in raw.columns])
+    raw = spark.read.csv(path, header=True, inferSchema=infer_types and schema is None, enforceSchema=False, escape='"',
+                         encoding="UTF-8", multiLine=multi_line)
+    filled = raw.select(*[F.nullif(raw[f"`{c}`"], F.lit("")).alias(c) if kind == "string" else raw[f"`{c}`"]
+                          for c, kind in raw.dtypes])
     return _bind(filled, schema, header_names)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from restock.operators import clicks
 from restock.plans import jobs
 from tests.conftest import duck
 
@@ -53,3 +54,10 @@ def test_heavy_hitters_bounds(spark, data_dir):
     got = {r[0]: r[1] for r in jobs.heavy_hitter_products(spark, raw).collect()}
     assert {p for p, c in counts.items() if c >= 0.01 * total} <= got.keys()
     assert all(counts[p] >= 0.009 * total and abs(got[p] - counts[p]) <= 0.001 * total for p in got)
+
+
+def test_an_empty_user_id_counts_as_a_viewer(spark):
+    raw = spark.createDataFrame([("visite produit", "P1", ""), ("visite produit", "P1", ""), ("visite produit", "P2", None)],
+                                "action string, product_id string, user_id string")
+    got = {r["product_id"]: r["approx_viewers"] for r in clicks.approx_product_unique_viewers(raw).collect()}
+    assert got == {"P1": 1, "P2": 0}

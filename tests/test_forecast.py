@@ -101,3 +101,12 @@ def test_backtest_holds_out_the_last_week(spark):
     tested = forecast.backtest(fact, forecaster).collect()
     assert sorted(seen) == [1, 2, 3]
     assert list(map(tuple, tested)) == [("p", 7 * 20, 490, 350)]
+
+
+def test_larger_facts_are_trained_in_more_tasks(spark, fact, monkeypatch):
+    def tasks():
+        return forecast.deal_rows(fact).select(F.spark_partition_id()).distinct().count()
+
+    small = tasks()
+    monkeypatch.setattr(forecast, "ROWS_PER_TRAINING_PARTITION", fact.count() // 64)
+    assert small <= forecast.LEAST_TRAINING_PARTITIONS < tasks()

@@ -107,3 +107,18 @@ def test_click_durations_ignore_session_zone(spark):
 def test_other_time_texts_stop_the_job(spark, text):
     with pytest.raises(Exception, match="(?i)timestamp|time"):
         spark.createDataFrame([(text,)], "t string").select(strict_timestamp("t")).collect()
+
+
+def test_amounts_have_one_number_format(spark):
+    texts = {"12": "12.00", " +1.5 ": "1.50", "-.5": "-0.50", "7.": "7.00", "0.005": "0.01", "99999999.99": "99999999.99",
+             "1e3": None, "\t12": None, "12\n": None, "１２": None, "33,44": None, "1.2.3": None, "5-": None, ".": None,
+             "": None, "100000000": None, "NaN": None}
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.amount for r in frame.select("t", lenient_amount("t").alias("amount")).collect()}
+    assert {t: None if a is None else str(a) for t, a in got.items()} == texts
+
+
+@pytest.mark.parametrize("text", ["2025-03-03\n", "1741046400\n", "2025-03-03 ", "2025-3-3", ""])
+def test_malformed_collection_dates_stop_the_job(spark, text):
+    with pytest.raises(Exception, match="malformed collection date"):
+        spark.createDataFrame([(text,)], "t string").select(mixed_date("t")).collect()

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from restock.operators import clean, facts
@@ -83,3 +84,60 @@ def test_ingest_of_files_with_all_or_no_rows_rejected(spark, scratch):
         got = ingest_sales_files(spark, f"{scratch}/{name}/landing", f"{scratch}/{name}/clean", f"{scratch}/{name}/rejected",
                                  f"{scratch}/{name}/ckpt")
         assert got.count() == kept and rejected_sales(spark, f"{scratch}/{name}/rejected").count() == 1 - kept
+
+
+def reference_versions(spark, raw):
+    """Catalog and trend tables, clean, that each lack, repeat or change something of the whole ones (made up)."""
+    catalog = clean.clean_catalog(read_feed(spark, raw, "product_catalog"))
+    trends = clean.clean_trends(read_feed(spark, raw, "trend_feed"))
+    dearer = catalog.withColumn("unit_price", (F.col("unit_price") + 1).cast("decimal(10,2)"))
+    return [(dearer.where("category != 'Jouets'"), trends.where("popularity % 2 = 0")), (catalog, trends.where("popularity % 2 = 0")),
+            (catalog, trends), (catalog.unionByName(catalog.where("category = 'Cuisine'")), trends),
+            (catalog.where("product_id = 'PROD_000000007'"), trends), (catalog, trends)]
+
+
+def test_new_catalogs_and_trends_equal_a_full_rebuild(spark, data_dir, scratch):
+    raw = f"{data_dir}/sf0.001"
+    sales, clicks = read_feed(spark, raw, "sales_history"), read_feed(spark, raw, "click_log")
+    first, *newer = reference_versions(spark, raw)
+    FactStore(spark, scratch, buckets=8).merge(0, sales, clicks, *first)
+    for version, (catalog, trends) in enumerate(newer):
+        store = FactStore(spark, scratch, buckets=8)
+        store.merge_reference(version, catalog, trends)
+        full = facts.unsorted_fact(catalog, clean.clean_sales(sales), clean.clean_clicks(clicks), trends)
+        assert rows_of(store.fact().collect()) == rows_of(full.collect())
+    before = rows_of(store.fact().collect())
+    store.merge_reference(3, *newer[3])  # merged before, so it changes nothing
+    assert rows_of(store.fact().collect()) == before and store.merged_versions() == {0, 1, 2, 3, 4}
+
+
+def test_a_batch_brings_new_trends_to_all_products(spark, data_dir, scratch):
+    raw = f"{data_dir}/sf0.001"
+    sales, clicks = read_feed(spark, raw, "sales_history"), read_feed(spark, raw, "click_log")
+    old, new = reference_versions(spark, raw)[:3:2]
+    store = FactStore(spark, scratch, buckets=8)
+    store.merge(0, sales, clicks, *old)
+    store.merge(1, sales.limit(0), clicks.limit(0), *new)
+    full = facts.unsorted_fact(new[0], clean.clean_sales(sales), clean.clean_clicks(clicks), new[1])
+    assert rows_of(store.fact().collect()) == rows_of(full.collect())
+
+
+def test_a_stopped_refresh_leaves_nothing_behind(spark, data_dir, scratch, monkeypatch):
+    raw = f"{data_dir}/sf0.001"
+    sales, clicks = read_feed(spark, raw, "sales_history"), read_feed(spark, raw, "click_log")
+    first, other, last = reference_versions(spark, raw)[:3]
+    store = FactStore(spark, scratch, buckets=8)
+    store.merge(0, sales, clicks, *last)
+    write = FactStore._write_fact
+
+    def half(self, touched, *tables, **named):
+        write(self, touched[:4], *tables, **named)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(FactStore, "_write_fact", half)
+    with pytest.raises(RuntimeError):
+        store.merge_reference(1, *first)
+    monkeypatch.setattr(FactStore, "_write_fact", write)
+    store.merge_reference(2, *last)  # equal to the version before the stopped one
+    full = facts.unsorted_fact(last[0], clean.clean_sales(sales), clean.clean_clicks(clicks), last[1])
+    assert rows_of(store.fact().collect()) == rows_of(full.collect())

@@ -69,3 +69,12 @@ def test_files_without_a_declared_schema(spark, tmp_path):
     assert list(map(tuple, csv_rows.collect())) == [(" p1 ", 'two\nlines, "quoted"'), ("p2", None)]
     json_rows = scan_json(spark, str(tmp_path / "a.json"), header_names={"category": "cat_associee"})
     assert list(map(tuple, json_rows.select("category", "n").collect())) == [("é", "5"), (None, "x")]
+
+
+def test_csv_types_are_inferred_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,Vendu le,prix,note,jour\n1,2025-03-03T10:00:00,1.5,x,2025-03-03\n2,,2,,2025-03-04\n",
+                                    encoding="utf-8")
+    typed = scan_csv(spark, str(tmp_path), header_names={"sold_at": "Vendu le"}, infer_types=True)
+    assert dict(typed.dtypes) == {"id": "int", "sold_at": "timestamp", "prix": "double", "note": "string", "jour": "date"}
+    assert [(r.id, r.prix, r.note) for r in typed.orderBy("id").collect()] == [(1, 1.5, "x"), (2, 2.0, None)]
+    assert {kind for _, kind in scan_csv(spark, str(tmp_path)).dtypes} == {"string"}
