@@ -56,11 +56,15 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
         self.text_b = [bytes([int(p[3:5], 16)]) if is_byte else p.replace(SPACE_MARK, " ").encode() for p, is_byte in pieces]
-        self.size_a = np.array([len(self.text_a.get(i, b"")) for i in range(max(self.text_a) + 1)])
-        self.size_b = np.array([len(t) for t in self.text_b])
-        self.space_a = np.array([self.text_a.get(i, b"").startswith(b" ") for i in range(len(self.size_a))])
+        ids_a, ids_b = range(max(self.text_a) + 1), range(len(self.text_b))
+        self.bytes_a, self.bytes_b = [len(self.text_a.get(i, b"")) for i in ids_a], [len(t) for t in self.text_b]
+        self.size_a, self.size_b = np.array(self.bytes_a), np.array(self.bytes_b)
+        self.space_a = np.array([self.text_a.get(i, b"").startswith(b" ") for i in ids_a])
         self.space_b = np.array([t.startswith(b" ") for t in self.text_b])
-        self.known: dict[tuple, tuple[str, tuple[int, ...]]] = {}
+        # Each id as it is written at the start of its part of a group, and after others.
+        self.first_a, self.later_a = [f";{i}" for i in ids_a], [f",{i}" for i in ids_a]
+        self.first_b, self.later_b = [f"|{i}" for i in ids_b], [f",{i}" for i in ids_b]
+        self.known: dict[tuple | int, tuple[str, tuple[int, ...]]] = {}
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Ids of A and B for a whole text with a space before it; none if either does not give the text back."""
@@ -72,45 +76,54 @@ class Aligner:
         return (a, b) if b"".join(map(self.text_b.__getitem__, b)) == spaced.encode() else ([], [])
 
     def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, tuple[int, ...]]:
-        """Groups of a window as text, and a code for the two tokens that end each of them."""
-        groups, links, i0, j, j0, ahead = [], [], 0, 0, 0, 0
-        for i, token in enumerate(a, 1):
-            ahead += len(self.text_a[token])  # bytes by which a is ahead of b
+        """Groups of a window as text, each after a semicolon, and a code for the two tokens that end each of them."""
+        text, of_b, links, j, ahead, names_a = "", "", [], 0, 0, self.first_a
+        for token in a:
+            text += names_a[token]
+            names_a = self.later_a
+            ahead += self.bytes_a[token]  # how far the tokens of a reach beyond those of b
             while ahead > 0:
-                ahead -= len(self.text_b[b[j]])
+                last = b[j]
+                of_b += (self.later_b if of_b else self.first_b)[last]
+                ahead -= self.bytes_b[last]
                 j += 1
             if not ahead:
-                groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-                links.append(token << 32 | b[j - 1])
-                i0, j0 = i, j
-        found = ";".join(groups), tuple(links)
-        if len(a) + len(b) <= MAX_TOKENS:
-            if len(self.known) >= MAX_WINDOWS:
-                self.known.clear()
-            self.known[a, b] = found
-        return found
-
-    def _anchors(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-        """Places in ``a`` and ``b`` at which tokens marked with a space start at the same byte, and both ends."""
-        ids_a, ids_b = np.array(a), np.array(b)
+                text += of_b
+                links.append(token << 32 | last)
+                of_b, names_a = "", self.first_a
+        return text, tuple(links)
+
+    def _anchors(self, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in both lists at which tokens marked with a space start at the same byte, and both ends."""
         sizes_a, sizes_b = self.size_a[ids_a], self.size_b[ids_b]
         at_a, at_b = np.flatnonzero(self.space_a[ids_a]), np.flatnonzero(self.space_b[ids_b])
         start_a, start_b = (sizes_a.cumsum() - sizes_a)[at_a], (sizes_b.cumsum() - sizes_b)[at_b]
         place = np.searchsorted(start_b, start_a).clip(max=len(start_b) - 1)
         shared = start_b[place] == start_a
-        return [*at_a[shared].tolist(), len(a)], [*at_b[place[shared]].tolist(), len(b)]
+        return np.append(at_a[shared], len(ids_a)), np.append(at_b[place[shared]], len(ids_b))
 
     def align(self, text: str | None) -> tuple[int, int, str, list[int]]:
         """Number of A and B tokens, groups as text, and the code of every link."""
         a, b = self.encode(text) if text else ([], [])
         if not a:
             return 0, 0, "", []
-        cuts_a, cuts_b = self._anchors(a, b)
-        known, windows = self.known.get, []
-        for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            key = tuple(a[i:j]), tuple(b[k:m])
-            windows.append(known(key) or self._window(*key))
-        return len(a), len(b), ";".join([w[0] for w in windows]), list(chain.from_iterable([w[1] for w in windows]))
+        ids_a, ids_b = np.array(a), np.array(b)
+        cuts_a, cuts_b = self._anchors(ids_a, ids_b)
+        # A window's key is its ids: of one token each as one number, else as tuples.
+        keys = (ids_a[cuts_a[:-1]] << 32 | ids_b[cuts_b[:-1]]).tolist()
+        longer = np.flatnonzero(np.diff(cuts_a) + np.diff(cuts_b) > 2).tolist()
+        cuts_a, cuts_b = cuts_a.tolist(), cuts_b.tolist()
+        for w in longer:
+            keys[w] = tuple(a[cuts_a[w]:cuts_a[w + 1]]), tuple(b[cuts_b[w]:cuts_b[w + 1]])
+        windows = list(map(self.known.get, keys))
+        for w in [w for w, found in enumerate(windows) if found is None]:
+            i, j, k, m = cuts_a[w], cuts_a[w + 1], cuts_b[w], cuts_b[w + 1]
+            windows[w] = self._window(a[i:j], b[k:m])
+            if j - i + m - k <= MAX_TOKENS:
+                self.known[keys[w]] = windows[w]
+        if len(self.known) > MAX_WINDOWS:
+            self.known.clear()
+        return len(a), len(b), "".join([w[0] for w in windows])[1:], list(chain.from_iterable([w[1] for w in windows]))
 
 
 @lru_cache(maxsize=1)

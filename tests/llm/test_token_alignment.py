@@ -71,7 +71,8 @@ def test_more_windows_than_are_remembered(monkeypatch):
     text = " ".join(f"w{i}x{i * 7}" for i in range(300))
     whole = tool.align(text)
     monkeypatch.setattr("restock.llm.token_alignment.MAX_WINDOWS", 10)
-    assert tool.align(text + text[:0]) == whole and tool.align(text) == whole and len(tool.known) <= 10 + len(whole[3])
+    assert tool.align(text) == whole and not tool.known
+    assert tool.align(text) == whole
 
 
 def test_repeated_rows_and_empty_tables(spark):
