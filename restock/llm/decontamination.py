@@ -11,7 +11,9 @@ where such a minimum occurs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.llm.expressions import indices, let, plain_words, shingle_hashes
@@ -45,30 +47,40 @@ def find_candidates(docs: DataFrame, sketches: DataFrame, *, id_col: str = "doc_
     return hashes.join(sketches, "hash").where("m >= needed").select("id", "item").distinct()
 
 
+def _contained(docs: DataFrame, items: DataFrame, id_col: str, item_col: str, text_col: str, words: int,
+               threshold: float) -> DataFrame:
+    """``id``, ``item`` and ``containment``, by shingles of ``words`` words.
+
+    The shingles of an item travel to the documents that may contain it, so each
+    document is one row however common its phrases are.
+    """
+    sketches = stored(item_sketches(items, item_col=item_col, text_col=text_col, words=words, threshold=threshold), "item_sketches")
+    candidates = stored(find_candidates(docs, sketches, id_col=id_col, text_col=text_col, words=words), "contained_candidates")
+
+    def shingles(text: str) -> Column:
+        return F.array_distinct(let(plain_words(F.col(text)), lambda w: F.transform(
+            indices(F.size(w), words), lambda i: F.array_join(F.slice(w, i + 1, F.lit(words)), " "))))
+
+    wanted = items.select(F.col(item_col).alias("item"), shingles(text_col).alias("shingles")).distinct()
+    suspected = candidates.join(wanted, "item").groupBy("id").agg(F.collect_list(F.struct("item", "shingles")).alias("items"))
+    suspects = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(stored(suspected, "suspected"), "id")
+    shares = let(shingles("text"), lambda held: F.transform("items", lambda i: F.struct(
+        i["item"].alias("item"), (F.size(F.array_intersect(i["shingles"], held)) / F.size(i["shingles"])).alias("containment"))))
+    return suspects.select("id", F.inline(F.filter(shares, lambda s: s["containment"] >= threshold - 1e-9)))
+
+
 def find_contained_items(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", item_col: str = "item_id",
                          text_col: str = "text", words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """``id_col``, ``item_col`` and ``containment`` of every item that a document contains.
 
     ``containment`` is the share of the item's distinct shingles of ``words`` words
     that occur in the document, ``threshold`` at least. Case and punctuation do not
-    count. An item shorter than a shingle is found only in documents made up of
-    just its words. Null and empty texts on either side match nothing, repeated
-    rows give one result, and other columns are ignored.
+    count. An item of fewer words is one shingle of just those, and is found
+    wherever they follow each other. Null and empty texts on either side match
+    nothing, repeated rows give one result, and other columns are ignored.
     """
-    sketches = stored(item_sketches(items, item_col=item_col, text_col=text_col, words=words, threshold=threshold), "item_sketches")
-    candidates = stored(find_candidates(docs, sketches, id_col=id_col, text_col=text_col, words=words), "contained_candidates")
-
-    def shingles(rows: DataFrame, key: str, name: str) -> DataFrame:
-        text = let(plain_words(F.col(text_col)), lambda w: F.transform(
-            indices(F.size(w), words), lambda i: F.array_join(F.slice(w, i + 1, F.lit(words)), " ")))
-        return rows.select(F.col(key).alias(name), F.array_distinct(text).alias("shingles"))
-
-    wanted = shingles(items, item_col, "item").dropDuplicates(["item", "shingles"])
-    # explode_outer: plain explode adds a filter on the array's size, which would compute the shingles of all documents
-    suspects = shingles(docs.join(candidates.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi"), id_col, "id")
-    shared = (suspects.select("id", F.explode_outer("shingles").alias("shingle"))
-              .join(wanted.select("item", F.size("shingles").alias("m"), F.explode("shingles").alias("shingle")), "shingle")
-              .join(candidates, ["id", "item"], "left_semi")
-              .groupBy("id", "item", "m").agg(F.count_distinct("shingle").alias("n")))
-    return (shared.where(f"n >= {threshold} * m - 1e-9")
-            .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max(F.expr("n / m")).alias("containment")))
+    width = F.least(F.size(plain_words(F.col(text_col))), F.lit(words))
+    widths = [r[0] for r in items.select(width).distinct().collect() if r[0]] or [words]
+    found = reduce(DataFrame.unionByName, [
+        _contained(docs, items.where(width == w), id_col, item_col, text_col, w, threshold) for w in sorted(widths)])
+    return found.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("containment").alias("containment"))

@@ -82,12 +82,13 @@ def _counts(held: dict[str, pd.Series]) -> Iterator[pd.DataFrame]:
 
 def identify_languages(docs: DataFrame, profiles: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                        size: int = PROFILE_SIZE) -> DataFrame:
-    """``id_col``, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
+    """``id_col``, ``lang_pred``, ``score`` (0 to 1) and ``n_grams`` of every whole text.
 
     ``score`` is 1 for a document ranked just like the language's profile and 0
     for one that shares no frequent n-gram with any language. ``lang_pred`` is
     ``und`` with score 0 if the text is null or has no letter, or if there are no
-    profiles; ties go to the first language by name. Repeated rows stay and other
+    profiles; ties go to the first language by name. ``n_grams`` counts the distinct
+    n-grams that the score rests on; few say little. Repeated rows stay and other
     columns are ignored. The profiles are collected: ``size`` rows per language.
     """
     table = profiles.toPandas()
@@ -96,20 +97,20 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, *, id_col: str = "d
     ranks = np.full((len(known) + 1, len(langs)), -1, np.int32)  # the last row stands for unknown n-grams
     ranks[np.searchsorted(known, table["gram"].to_numpy("int64")), np.searchsorted(langs, table["lang"])] = table["place"]
 
-    def nearest(text: str | None) -> tuple[str, float]:
+    def nearest(text: str | None) -> tuple[str, float, int]:
         grams, n = ngrams(text)
         if not len(grams) or not len(langs):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, len(grams)
         top = grams[np.argsort(-n, kind="stable")[:size]]
         at = np.searchsorted(known, top)
         at[known[np.minimum(at, len(known) - 1)] != top] = len(known)
         places = ranks[at]
         away = np.where(places < 0, size, np.abs(places - np.arange(len(top))[:, None])).sum(0)
         best = int(away.argmin())
-        return langs[best], 1 - float(away[best]) / (size * len(top))
+        return langs[best], 1 - float(away[best]) / (size * len(top)), len(grams)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, n_grams int")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([nearest(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([nearest(t) for t in texts], columns=["lang_pred", "score", "n_grams"])
 
     return docs.select(F.col(id_col), identify(F.col(text_col)).alias("found")).select(id_col, "found.*")

@@ -101,12 +101,24 @@ TEMPLATE_LINE = re.compile(r"(?im)^.*copyright.*[\[<{](?:yyyy|year)[\]>}].*$")
 LAST_TERM = "END OF TERMS AND CONDITIONS"
 
 
+# Lines that copies of a licence write differently: patterns over lower-cased text, with what stays of them.
+LINES = (
+    (r"(?m)^[^\p{L}\p{N}©\n]*(?:©|copyright[ \t]*(?:\(c\)|©)|(?:copyright\b|\(c\))[^\n0-9]*[0-9]{4})[^\n]*$", ""),
+    (r"(?m)^[ \t]*[0-9]{1,2}[.)][ \t]+", ""),
+    (r"(?m)^[ \t#*=]*(?:the )?([^\n()]{1,60} licen[sc]e)[ \t]*(?:\([^()\n]*\))?[ \t#*=]*$", "$1"),
+)
+
+
 def canonical(text: Column) -> Column:
     """Lower-cased words with single blanks between them; lines stay apart, copyright lines go.
 
-    A copyright line starts with the word or sign and names a year.
+    A copyright line starts with the sign, or with the word or (c) and also has the
+    sign or a year; terms that begin with "copyright notice" stay. Numbers of list
+    items go too, and of a title such as "The MIT License (MIT)" the name stays.
     """
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright\b|\(c\)|©)[^\n0-9]*[0-9]{4}[^\n]*$", "")
+    text = F.lower(text)
+    for pattern, kept in LINES:
+        text = F.regexp_replace(text, pattern, kept)
     for spelling, read_as in SPELLINGS:
         text = F.replace(text, F.lit(spelling), F.lit(read_as))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
@@ -124,15 +136,13 @@ def full_texts() -> dict[str, str]:
 
 
 def copies(text: str) -> set[str]:
-    """A licence as it is commonly copied: with its copyright line filled in, and without instructions for use,
-    title or item numbers, or with all rights reserved before the terms."""
+    """A licence as it is commonly copied: with its copyright line filled in, and without instructions for use or
+    title, or with all rights reserved before the terms."""
     terms, last, _ = text.partition(LAST_TERM)
-    found = {text, TEMPLATE_LINE.sub("", text), terms + last, terms}
-    if len(text) < 2_000:
-        title, _, body = text.partition("\n")
-        bodies = {body, re.sub(r"(?m)^[0-9]\. ", "", body)}
-        found |= {f"{start}{reserved}{b}" for start in ("", title + "\n") for reserved in ("", "All rights reserved.\n") for b in bodies}
-    return found
+    wholes = {text, TEMPLATE_LINE.sub("", text), terms + last, terms}
+    parts = [whole.strip().partition("\n") for whole in wholes]
+    return wholes | {f"{start}{reserved}{body}" for title, _, body in parts for start in ("", title + "\n")
+                     for reserved in ("", "All rights reserved.\n")}
 
 
 def known_licenses(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:

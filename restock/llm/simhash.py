@@ -47,9 +47,10 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
     masks = ", ".join(f"shiftleft(1L, {i})" for i in range(64))
-    # a fixed number of partitions, since each small row becomes 65
+    # Each small row becomes 65, so the rows are spread over all tasks first. Dealing them by fp would change nothing
+    # where they already are, in few partitions.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ball = prints.repartition(parts, "fp").select("fp", F.expr(f"explode(array(0L, {masks}))").alias("flip"))
+    ball = prints.repartition(parts).select("fp", F.expr(f"explode(array(0L, {masks}))").alias("flip"))
     met = (ball.groupBy(F.expr("fp ^ flip").alias("word"))
            .agg(F.bit_or("flip").alias("flips"), F.max(F.expr("flip = 0")).alias("itself"))
            .where(F.expr("bit_count(flips) + int(itself) > 1"))

@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from restock.config import run_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def texts_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, jobs send at most ``rows`` rows at a time to a Python worker."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh folder and read back.

@@ -6,9 +6,9 @@ tokens, so the sum along a path is the token count of the word read, without
 any merging at run time. States and transitions are compiled when a text first
 needs them and kept in the Python worker, in tables of bounded size.
 
-A long text is cut into chunks that are read in parallel. Wherever a letter or
-digit is followed by a space a new word begins whatever came before, so all
-states meet there: a chunk's state map is the text before its first such place,
+A long text is cut into chunks that are read in parallel. Wherever a space follows
+a visible character, or punctuation a letter of a script without spaces, a new word
+begins whatever came before, so all states meet there: a chunk's state map is the text before its first such place,
 a count, and the text after its last one. Maps compose associatively, which
 lets a prefix scan join them pairwise into the count of the whole text.
 """
@@ -170,8 +170,11 @@ class Transducer:
 
 
 WIDE_SPACE = regex.compile(r" (?:[\s\x1c-\x1f]|\Z)")
-SURE_START = regex.compile("[0-9A-Za-z] ")
-LAST_SURE_START = regex.compile("(?r)[0-9A-Za-z] ")
+# Words hold spaces only at their start. In scripts that have none, punctuation ends a word. Only Thai letters, kana,
+# ideographs and Hangul that were always classed as letters count.
+_SURE = r"[^\s\x1c-\x1f] |[\u0e01-\u0e30\u3041-\u3096\u30a1-\u30fa\u3400-\u4db5\u4e00-\u9fa5\uac00-\ud7a3][,.!?:;、。，．！？：；「」『』（）]"
+SURE_START = regex.compile(_SURE)
+LAST_SURE_START = regex.compile(f"(?r){_SURE}")
 _compiled: dict[str, Transducer] = {}
 
 

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from restock.llm.decontamination import find_contained_items
 from restock.llm.language_id import identify_languages, learn_profiles
@@ -65,11 +67,12 @@ def test_contained_items_match_brute_force(spark):
         docs.append((i, text[:at] + part + text[at:]))
     docs += [(200, ["ba", "be"]), (201, ["the"] * 50), (202, [])]
 
-    def grams(w):
-        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    def share(text, item):
+        k = min(5, len(item))  # shorter items are one shingle of their own words
+        own, held = ({tuple(w[i:i + k]) for i in range(len(w) - k + 1)} for w in (item, text))
+        return len(own & held) / len(own)
 
-    expected = {(d, i): len(grams(t) & grams(x)) / len(grams(x)) for d, t in docs for i, x in items
-                if x and len(grams(t) & grams(x)) >= 0.8 * len(grams(x))}
+    expected = {(d, i): share(t, x) for d, t in docs for i, x in items if x and share(t, x) >= 0.8 - 1e-9}
     assert len(expected) > 40
     doc_rows = spark.createDataFrame([(d, ", ".join(t).title(), 0) for d, t in docs] + [(300, None, 0), (200, "Ba be", 0)], DOCS + ", item int")
     item_rows = spark.createDataFrame([(i, " ".join(x)) for i, x in items] + [(40, None)], "item_id long, text string")
@@ -171,3 +174,75 @@ def test_whole_licence_texts(spark):
     docs = spark.createDataFrame([*rows, ("bsd", bsd), ("apache", apache)], "doc_id string, text string")
     found = find_licenses(docs, known_licenses(spark)).where("whole_text")
     assert {r.doc_id: r.license for r in found.collect()} == {n: n for n in texts} | {"bsd": "BSD-3-Clause", "apache": "Apache-2.0"}
+
+
+def test_licences_as_people_copy_them(spark):
+    body = TEXTS["MIT"].partition("\n")[2]
+    copied = {
+        "no year": "MIT License\n\nCopyright (c) Meta Platforms, Inc. and affiliates.\n\n" + body,
+        "title with name": "The MIT License (MIT)\n\nCopyright (c) 2015 Someone\n\n" + body,
+        "sign only": "# MIT License\n© Someone\n" + body,
+        "other line breaks": "The MIT License\n" + body.replace("\n", " ").replace("The above", "\nThe above").replace(
+            "copyright notice and", "\ncopyright notice and"),
+        "one word less": body.replace("free of charge", "free"),
+    }
+    docs = spark.createDataFrame(list(copied.items()), "doc_id string, text string")
+    found = find_licenses(docs, known_licenses(spark)).where("whole_text").collect()
+    assert {r.doc_id: r.license for r in found} == {name: "MIT" for name in copied if name != "one word less"}
+
+
+def test_licences_match_brute_force(spark):
+    """Known texts and single lines of a corpus, compared pair by pair as plain words."""
+    rng = random.Random(6)
+    names = {"A": "alpha terms apply to all files", "B": "beta terms, version 2", "C": "gamma\nterms on two lines"}
+    lines = ["Alpha terms apply to ALL files!", "beta terms version 2", "gamma", "terms on two lines", "other prose here", ""]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 3)))) for i in range(80)]
+    rows += [(i, text) for i, text in enumerate(names.values(), 100)] + rows[:3]
+
+    def plain(text):
+        return " ".join(re.findall(r"[a-z0-9]+", text.lower()))
+
+    want = {}
+    for i, text in rows:
+        for name, known in names.items():
+            n = sum(plain(line) == plain(known) for line in text.split("\n"))
+            if n or plain(text) == plain(known):
+                whole, before = want.get((i, name), (False, 0))
+                want[i, name] = whole or plain(text) == plain(known), before + n
+    known = known_licenses(spark, names).where(F.col("license").isin(*names))
+    found = find_licenses(spark.createDataFrame(rows, DOCS), known).collect()
+    assert {(r.doc_id, r.license): (r.whole_text, r.n_lines) for r in found} == want
+
+
+def test_short_items_inside_long_documents(spark):
+    items = spark.createDataFrame([(1, "blue moon"), (2, "One."), (3, "four words in all"), (4, "five words are in this"), (5, "")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "a " * 500 + "Blue, moon " + "b " * 500), (2, "blue a moon"), (3, "one"), (4, "FOUR words in all!"),
+                                  (5, "words in all four"), (6, "so five words are in this text"), (7, None)], DOCS)
+    found = find_contained_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(1, 1, 1), (3, 2, 1), (4, 3, 1), (6, 4, 1)]
+
+
+def test_languages_match_brute_force(spark):
+    """Ranks and distances worked out by hand-made counting, ties included."""
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([("ab ab ba", "x"), ("ba ca ab", "x"), ("cd dc cd", "y"), ("dd cc", "y")])]
+    texts = ["ab cd", "dc", "zz", "ab", "ba ba cd", "ad", "AB-ab"]
+
+    def ranked(parts, size):
+        counts = Counter()
+        for part in parts:
+            padded = " " + " ".join(re.findall("[a-z]+", part.lower())) + " "
+            counts.update(padded[i:i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1) if padded[i:i + n] != " ")
+        def code(g):
+            return sum(ord(c) << 21 * k for k, c in enumerate(reversed(g)))
+        return sorted(counts, key=lambda g: (-counts[g], code(g)))[:size]
+
+    size = 6
+    profiles = {lang: ranked([t for _, t, own in rows if own == lang], size) for lang in "xy"}
+    docs = spark.createDataFrame(rows, DOCS + ", lang string")
+    found = identify_languages(spark.createDataFrame(list(enumerate(texts)), DOCS), learn_profiles(docs, size=size), size=size)
+    for r in found.collect():
+        own = ranked([texts[r.doc_id]], size)
+        away = {lang: sum(abs(p.index(g) - i) if g in p else size for i, g in enumerate(own)) for lang, p in profiles.items()}
+        best = min(away, key=lambda lang: (away[lang], lang))
+        assert r.lang_pred == best and r.score == pytest.approx(1 - away[best] / (size * len(own)))

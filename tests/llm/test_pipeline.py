@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -41,3 +43,14 @@ def test_empty_corpus(spark, scratch):
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_unlabelled_corpora_and_short_texts_stay(spark, data_dir, scratch):
+    short = spark.createDataFrame([(-1, "OK"), (-2, "My GPU"), (-3, "How do I fix my bike?")], "doc_id long, text string")
+    labelled = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    kept = corpus_pipeline.known_language(spark, labelled.unionByName(short, allowMissingColumns=True), scratch)
+    assert kept.where("doc_id < 0").count() == 3
+    assert corpus_pipeline.known_language(spark, labelled.withColumn("lang", F.lit(None).cast("string")), scratch).count() == labelled.count()
+    assert spark.conf.get(setting) == before

@@ -51,3 +51,12 @@ def test_table_of_odd_rows(spark, spec, library):
         got = count_tokens(docs, spec, chunk_chars=chunk_chars).collect()
         assert sorted(map(tuple, got)) == sorted((i, len((t or "").encode()), library(t or "")) for i, t, _ in rows)
     assert count_tokens(docs.limit(0), spec).count() == 0
+
+
+@pytest.mark.parametrize("words", ["много разных слов ", "πολλές λέξεις, ", "كلمات كثيرة ", "天地玄黃，宇宙洪荒。", "たくさんの言葉、", "cut! at? "])
+def test_chunks_of_any_script_keep_only_short_ends(spec, library, words):
+    text = words * 2000
+    head, n, tail = compiled(spec).state_map(text)
+    assert len(head) < 30 and len(tail) < 30 and n > 2000
+    chunks = [text[i:i + 997] for i in range(0, len(text), 997)]
+    assert compiled(spec).total([compiled(spec).state_map(c) for c in chunks]) == library(text)
