@@ -15,30 +15,35 @@ from restock.llm.language_id import identify_languages, learn_profiles
 from restock.llm.packing import pack_batches
 from restock.llm.pii import redact_personal_data
 from restock.llm.simhash import near_duplicates
-from restock.llm.tables import stored, without_ids
+from restock.llm.tables import stored, texts_per_batch, without_ids
 
 #: Rows are whole texts, so fewer go to a Python worker at a time than Spark's default of 10,000.
 TEXTS_PER_BATCH = 1_000
 #: Documents less like every profile than this are in no known language. Of 317,692 labelled documents the lowest scores
 #: 0.308; passages in Polish, Italian, Finnish and Turkish score up to 0.273 and random letters up to 0.258.
 LEAST_LANGUAGE_SCORE = 0.28
-
-
-def _bound_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+#: Texts with fewer distinct n-grams, about 50 letters, are too short to be judged by their score.
+LEAST_NGRAMS = 100
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language: null, without a letter, or scored below ``LEAST_LANGUAGE_SCORE``."""
-    _bound_batches(spark)
-    found = identify_languages(docs, learn_profiles(docs))
-    return without_ids(docs, found.where(F.col("score") < LEAST_LANGUAGE_SCORE))
+    """Drop documents in no known language: null, without a letter, or scored below ``LEAST_LANGUAGE_SCORE``.
+
+    Texts with fewer than ``LEAST_NGRAMS`` distinct n-grams stay whatever their
+    score. Without any labelled document no language is known and all stay.
+    """
+    with texts_per_batch(spark, TEXTS_PER_BATCH):
+        profiles = stored(learn_profiles(docs), "language_profiles")
+        if profiles.isEmpty():
+            return docs
+        low = (F.col("score") < LEAST_LANGUAGE_SCORE) & (F.col("n_grams") >= LEAST_NGRAMS)
+        return without_ids(docs, identify_languages(docs, profiles).where(low | (F.col("n_grams") == 0)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    _bound_batches(spark)
-    return without_ids(docs, near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id != component_id"))
+    with texts_per_batch(spark, TEXTS_PER_BATCH):
+        return without_ids(docs, near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id != component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +53,6 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind; every document stays, ``n_chars`` follows the new text."""
-    _bound_batches(spark)
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
