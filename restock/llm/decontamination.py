@@ -63,7 +63,9 @@ def _contained(docs: DataFrame, items: DataFrame, id_col: str, item_col: str, te
 
     wanted = items.select(F.col(item_col).alias("item"), shingles(text_col).alias("shingles")).distinct()
     suspected = candidates.join(wanted, "item").groupBy("id").agg(F.collect_list(F.struct("item", "shingles")).alias("items"))
-    suspects = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(stored(suspected, "suspected"), "id")
+    # Ids alone are small enough to pick the suspects by; only their texts are joined with items.
+    suspects = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                .join(stored(candidates.select("id").distinct(), "suspect_ids"), "id", "left_semi").join(stored(suspected, "suspected"), "id"))
     shares = let(shingles("text"), lambda held: F.transform("items", lambda i: F.struct(
         i["item"].alias("item"), (F.size(F.array_intersect(i["shingles"], held)) / F.size(i["shingles"])).alias("containment"))))
     return suspects.select("id", F.inline(F.filter(shares, lambda s: s["containment"] >= threshold - 1e-9)))
