@@ -77,16 +77,16 @@ class Aligner:
 
     def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, tuple[int, ...]]:
         """Groups of a window as text, each after a semicolon, and a code for the two tokens that end each of them."""
-        text, of_b, links, j, ahead, names_a = "", "", [], 0, 0, self.first_a
+        bytes_a, bytes_b, first_b, later_b = self.bytes_a, self.bytes_b, self.first_b, self.later_b
+        text, of_b, links, ahead, names_a, rest = "", "", [], 0, self.first_a, iter(b)
         for token in a:
             text += names_a[token]
             names_a = self.later_a
-            ahead += self.bytes_a[token]  # how far the tokens of a reach beyond those of b
+            ahead += bytes_a[token]  # how far the tokens of a reach beyond those of b
             while ahead > 0:
-                last = b[j]
-                of_b += (self.later_b if of_b else self.first_b)[last]
-                ahead -= self.bytes_b[last]
-                j += 1
+                last = next(rest)
+                of_b += (later_b if of_b else first_b)[last]
+                ahead -= bytes_b[last]
             if not ahead:
                 text += of_b
                 links.append(token << 32 | last)
@@ -107,14 +107,14 @@ class Aligner:
         a, b = self.encode(text) if text else ([], [])
         if not a:
             return 0, 0, "", []
-        ids_a, ids_b = np.array(a), np.array(b)
+        ids_a, ids_b, a, b = np.array(a), np.array(b), tuple(a), tuple(b)
         cuts_a, cuts_b = self._anchors(ids_a, ids_b)
         # A window's key is its ids: of one token each as one number, else as tuples.
         keys = (ids_a[cuts_a[:-1]] << 32 | ids_b[cuts_b[:-1]]).tolist()
         longer = np.flatnonzero(np.diff(cuts_a) + np.diff(cuts_b) > 2).tolist()
         cuts_a, cuts_b = cuts_a.tolist(), cuts_b.tolist()
         for w in longer:
-            keys[w] = tuple(a[cuts_a[w]:cuts_a[w + 1]]), tuple(b[cuts_b[w]:cuts_b[w + 1]])
+            keys[w] = a[cuts_a[w]:cuts_a[w + 1]], b[cuts_b[w]:cuts_b[w + 1]]
         windows = list(map(self.known.get, keys))
         for w in [w for w, found in enumerate(windows) if found is None]:
             i, j, k, m = cuts_a[w], cuts_a[w + 1], cuts_b[w], cuts_b[w + 1]
