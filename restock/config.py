@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 # Click-log action labels counted by the fact, compared exactly (no trimming or case folding).
 VIEW_ACTION = "visite produit"
 CART_ACTION = "ajout au panier"
+# Labels that take a product out of the cart and that empty it.
+REMOVE_ACTION = "retrait du panier"
+PAY_ACTION = "paiement"
 
 # Popularity given to fact rows whose category and day have no trend reading.
 DEFAULT_POPULARITY = 50

@@ -10,10 +10,12 @@ user's events into hourly fragments before merging fragments per user.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from restock.config import CART_ACTION, SESSION_GAP_SECONDS, VIEW_ACTION
+from restock.config import CART_ACTION, PAY_ACTION, REMOVE_ACTION, SESSION_GAP_SECONDS, VIEW_ACTION
 from restock.functions import event_day, strict_timestamp
 
 CLICK_COLUMNS = ("session_id", "clicked_at", "action", "user_id", "product_id", "received_at")
@@ -127,6 +129,34 @@ def merge_fragments(fragments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
             .drop("session"))
 
 
+def abandoned_carts(raw: DataFrame) -> DataFrame:
+    """Products that users added to their cart and have neither removed nor paid for since, with the time of the last add.
+
+    A cart belongs to a user, not to a session. A removal or payment at the time of the add counts as following it.
+    Events are reduced to their latest times per user and product before users are put together.
+    """
+    timed = _timed(raw).where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+
+    def latest(action: str) -> Column:
+        return F.max(F.when(F.col("action") == action, F.col("ts")))
+
+    latest_times = timed.groupBy("user_id", "product_id").agg(
+        latest(CART_ACTION).alias("added_at"), latest(REMOVE_ACTION).alias("removed_at"), latest(PAY_ACTION).alias("paid_at"))
+    paid = latest_times.groupBy("user_id").agg(F.max("paid_at").alias("paid_at")).where("paid_at IS NOT NULL")
+    return (latest_times.drop("paid_at").where("product_id IS NOT NULL AND added_at IS NOT NULL").join(paid, "user_id", "left")
+            .where("(removed_at IS NULL OR removed_at < added_at) AND (paid_at IS NULL OR paid_at < added_at)")
+            .select("user_id", "product_id", "added_at"))
+
+
+def pseudonym(value: Column, key: str) -> Column:
+    """HMAC-SHA-256 of a text's UTF-8 bytes under ``key``, in lower-case hexadecimal; NULL stays NULL."""
+    secret = key.encode()
+    secret = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in secret)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, value.cast("binary")), 256))
+    return F.when(value.isNotNull(), F.sha2(F.concat(outer, digest), 256))
+
+
 def hourly_click_profile(raw: DataFrame) -> DataFrame:
     """Events per hour of device time (0-23) and raw action label; repeats count."""
     timed = _timed(raw).where(F.col("ts").isNotNull())
@@ -300,3 +330,13 @@ SELECT CAST(ts AS DATE) AS day,
        max((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS max_delay_seconds
 FROM {_TIMED} WHERE ts IS NOT NULL GROUP BY 1
 """
+
+ABANDONED_CARTS_SQL = """
+WITH c AS (SELECT user_id, product_id, action, CAST(clicked_at AS TIMESTAMP) AS t FROM click_log
+           WHERE user_id IS NOT NULL AND clicked_at IS NOT NULL),
+a AS (SELECT user_id, product_id, max(t) AS added_at FROM c
+      WHERE action = 'ajout au panier' AND product_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM a WHERE NOT EXISTS (
+  SELECT 1 FROM c WHERE c.user_id = a.user_id AND c.t >= a.added_at
+    AND (c.action = 'paiement' OR c.action = 'retrait du panier' AND c.product_id = a.product_id))
+"""

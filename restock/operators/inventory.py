@@ -167,3 +167,42 @@ SELECT product_id, stockout_days, in_stock_days, CAST(sold_units AS BIGINT) AS s
        stockout_days * r::DOUBLE / nullif(in_stock_days, 0) AS expected_revenue
 FROM p WHERE stockout_days > 0
 """
+
+
+def stock_count_reconciliation(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per product with at least two counts, what it must have received and what went missing between them.
+
+    Between two counts, stock that rose beyond what sales explain was received, and stock that fell further was lost.
+    Sales are summed per product and second first, so a best seller's rows are bounded by time, not by its orders.
+    """
+    sold = (sales.where(F.col("sold_at").isNotNull()).dropDuplicates(["order_id"])
+            .groupBy("product_id", F.col("sold_at").alias("at")).agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("units")))
+    counts = stock.where(F.col("on_hand").isNotNull()).select("product_id", F.col("counted_at").alias("at"), "on_hand").distinct()
+    in_time = Window.partitionBy("product_id").orderBy("at")
+    so_far = F.coalesce(F.sum("units").over(in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
+    counted = (counts.unionByName(sold, allowMissingColumns=True).withColumn("sold", so_far).where(F.col("on_hand").isNotNull())
+               .withColumn("units", F.col("sold") - F.lag("sold").over(in_time))
+               .withColumn("change", F.col("on_hand") - F.lag("on_hand").over(in_time) + F.col("units")))
+    return (counted.groupBy("product_id")
+            .agg(F.min_by("on_hand", "at").alias("first_on_hand"), F.max_by("on_hand", "at").alias("last_on_hand"),
+                 F.sum("units").alias("sold_units"), F.sum(F.greatest("change", F.lit(0))).alias("received_units"),
+                 F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("lost_units"), F.count("*").alias("n"))
+            .where("n > 1").select("product_id", "first_on_hand", "last_on_hand", "sold_units",
+                                   "received_units", "lost_units"))
+
+
+STOCK_COUNT_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT DISTINCT order_id, product_id, sold_at, coalesce(quantity, 0) AS quantity FROM ({CLEAN_SALES_SQL})
+           WHERE sold_at IS NOT NULL),
+c AS (SELECT DISTINCT product_id, counted_at, on_hand FROM stock_on_hand WHERE on_hand IS NOT NULL),
+p AS (SELECT *, lead(counted_at) OVER w AS next_at, lead(on_hand) OVER w AS next_on_hand FROM c
+      WINDOW w AS (PARTITION BY product_id ORDER BY counted_at)),
+d AS (SELECT p.product_id, p.counted_at, p.on_hand, p.next_on_hand, coalesce(sum(s.quantity), 0) AS sold
+      FROM p LEFT JOIN s ON s.product_id = p.product_id AND s.sold_at > p.counted_at AND s.sold_at <= p.next_at
+      WHERE p.next_at IS NOT NULL GROUP BY ALL)
+SELECT product_id, min_by(on_hand, counted_at) AS first_on_hand, max_by(next_on_hand, counted_at) AS last_on_hand,
+       CAST(sum(sold) AS BIGINT) AS sold_units,
+       CAST(sum(greatest(next_on_hand - on_hand + sold, 0)) AS BIGINT) AS received_units,
+       CAST(sum(greatest(on_hand - next_on_hand - sold, 0)) AS BIGINT) AS lost_units
+FROM d GROUP BY product_id
+"""

@@ -13,13 +13,14 @@ times and a stored table survives the loss of any executor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from restock.config import run_dir
-from restock.operators import audits, clean, clicks, facts, forecast, inventory, quality, reports, sales
+from restock.operators import audits, clean, clicks, facts, forecast, inventory, profile, quality, reports, sales
 from restock.plans.dashboard import as_long_table, dashboard_reports
 from restock.plans.forecasting import run_forecast
 from restock.plans.nightly import run_pipeline, table_paths
-from restock.sources import audit_row_count, read_feed, replace_table, scan_parquet, write_parquet
+from restock.sources import audit_row_count, read_feed, read_feeds, replace_table, scan_parquet, write_parquet
 
 # Depth of the demand forest in the named jobs. On held-out days depth 8 is as
 # accurate as 10 (and 6), while deeper trees cost more passes over the fact.
@@ -393,8 +394,32 @@ def stockout_lost_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
                                          daily_sales(spark, raw_dir))
 
 
+def stock_count_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Goods received and goods lost per product, from warehouse counts and the sales between them."""
+    return inventory.stock_count_reconciliation(scan_parquet(spark, f"{raw_dir}/stock_on_hand.parquet"), _sales(spark, raw_dir))
+
+
 # Sales and clickstream analytics.
 
+def raw_feed_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The fitting type of every text column of the raw feeds, and its values by form."""
+    return profile.raw_feed_profile(read_feeds(spark, raw_dir))
+
+
+def abandoned_carts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products still lying in users' carts."""
+    return clicks.abandoned_carts(_raw(spark, raw_dir, "click_log"))
+
+
+def pseudonymous_clicks(spark: SparkSession, raw_dir: str, key: str = "demo-key", out_dir: str | None = None) -> DataFrame:
+    """Clean clicks for analysts with user ids replaced by keyed pseudonyms, stored as their own table.
+
+    The key is a secret: pass your own, and keep it to get the same pseudonyms in later runs.
+    """
+    hidden = _clicks(spark, raw_dir).withColumn("user_id", clicks.pseudonym(F.col("user_id"), key))
+    return _stored(spark, hidden, "pseudonymous_clicks", "pseudonymous_clicks", out_dir)
+
+
 def sales_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The raw sales extract without re-delivered repeats."""
     return sales.sales_dedup(_raw(spark, raw_dir, "sales_history"))
