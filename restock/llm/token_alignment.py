@@ -31,7 +31,7 @@ WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+
 WIDE_SPACE = regex.compile(r"\s{2000}")
 SPACE_MARK = "▁"
 
-MAX_WINDOWS = 200_000  # windows remembered by a Python worker, about 100 MB
+MAX_WINDOWS = 150_000  # a Python worker remembers up to twice as many windows, about 150 MB
 MAX_TOKENS = 64  # longer windows hardly come back
 DOCS_PER_BATCH = 256
 
@@ -65,6 +65,7 @@ class Aligner:
         self.first_a, self.later_a = [f";{i}" for i in ids_a], [f",{i}" for i in ids_a]
         self.first_b, self.later_b = [f"|{i}" for i in ids_b], [f",{i}" for i in ids_b]
         self.known: dict[tuple | int, tuple[str, tuple[int, ...]]] = {}
+        self.older: dict[tuple | int, tuple[str, tuple[int, ...]]] = {}
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Ids of A and B for a whole text with a space before it; none if either does not give the text back."""
@@ -118,11 +119,11 @@ class Aligner:
         windows = list(map(self.known.get, keys))
         for w in [w for w, found in enumerate(windows) if found is None]:
             i, j, k, m = cuts_a[w], cuts_a[w + 1], cuts_b[w], cuts_b[w + 1]
-            windows[w] = self._window(a[i:j], b[k:m])
+            windows[w] = self.older.get(keys[w]) or self._window(a[i:j], b[k:m])
             if j - i + m - k <= MAX_TOKENS:
                 self.known[keys[w]] = windows[w]
-        if len(self.known) > MAX_WINDOWS:
-            self.known.clear()
+        if len(self.known) > MAX_WINDOWS:  # windows seen since the last time stay, others go
+            self.older, self.known = self.known, {}
         return len(a), len(b), "".join([w[0] for w in windows])[1:], list(chain.from_iterable([w[1] for w in windows]))
 
 
