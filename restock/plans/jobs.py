@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.config import run_dir
-from restock.operators import audits, clean, clicks, facts, forecast, inventory, profile, quality, reports, sales
+from restock.operators import audits, clean, clicks, facts, forecast, inventory, planning, profile, quality, reports, sales
 from restock.plans.dashboard import as_long_table, dashboard_reports
 from restock.plans.forecasting import run_forecast
 from restock.plans.nightly import run_pipeline, table_paths
@@ -399,6 +399,27 @@ def stock_count_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return inventory.stock_count_reconciliation(scan_parquet(spark, f"{raw_dir}/stock_on_hand.parquet"), _sales(spark, raw_dir))
 
 
+def stock_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products that run out before an order placed now can arrive, on the baseline forecast."""
+    expected = _stored(spark, baseline_mean_forecast(spark, raw_dir), "stock_alerts", "forecast")
+    orders = inventory.replenishment_orders(expected, scan_parquet(spark, f"{raw_dir}/stock_on_hand.parquet"),
+                                            scan_parquet(spark, f"{raw_dir}/supplier_lead_time.parquet"))
+    return planning.stock_alerts(expected, orders)
+
+
+def safety_margin_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often each safety margin would have covered the sales of past weeks."""
+    return planning.safety_margin_backtest(stored_fact(spark, raw_dir, "safety_margin_backtest"), daily_sales(spark, raw_dir))
+
+
+def demand_training_table(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What was known of every product on every day and what it sold next, stored as the new training table."""
+    table = planning.demand_training_table(_raw(spark, raw_dir, "product_catalog"), _sales(spark, raw_dir),
+                                           _raw(spark, raw_dir, "click_log"),
+                                           scan_parquet(spark, f"{raw_dir}/stock_on_hand.parquet"))
+    return _stored(spark, table, "demand_training_table", "training", out_dir)
+
+
 # Sales and clickstream analytics.
 
 def raw_feed_profile(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from restock.streaming.clicks import (
     run_sessions,
 )
 from restock.streaming.sales import daily_sales_table, rejected_sales_table, run_daily_sales
+from restock.streaming.stock import run_sold_out_moments, sold_out_table
 
 __all__ = [
     "click_counts_table",
@@ -31,4 +32,6 @@ __all__ = [
     "run_click_dedup",
     "run_daily_sales",
     "run_sessions",
+    "run_sold_out_moments",
+    "sold_out_table",
 ]

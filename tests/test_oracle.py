@@ -2,7 +2,7 @@
 
 import pytest
 
-from restock.operators import audits, clean, clicks, facts, forecast, inventory, profile, quality, reports, sales
+from restock.operators import audits, clean, clicks, facts, forecast, inventory, planning, profile, quality, reports, sales
 from restock.plans import jobs
 from tests.conftest import duck, rows_of
 
@@ -69,6 +69,9 @@ CASES = {
     "session_cart_rate_by_day": clicks.SESSION_CART_RATE_BY_DAY_SQL,
     "late_click_report": clicks.LATE_CLICK_REPORT_SQL,
     "stock_count_reconciliation": inventory.STOCK_COUNT_RECONCILIATION_SQL,
+    "stock_alerts": planning.STOCK_ALERTS_SQL,
+    "safety_margin_backtest": planning.SAFETY_MARGIN_BACKTEST_SQL,
+    "demand_training_table": planning.DEMAND_TRAINING_TABLE_SQL,
     "raw_feed_profile": profile.RAW_FEED_PROFILE_SQL,
     "abandoned_carts": clicks.ABANDONED_CARTS_SQL,
 }
