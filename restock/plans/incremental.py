@@ -237,7 +237,7 @@ def _no_sales(spark: SparkSession) -> DataFrame:
 
 
 def ingest_sales_files(spark: SparkSession, landing_dir: str, clean_path: str, rejected_path: str,
-                       checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                       checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Clean every raw sales file in ``landing_dir`` not yet ingested; return the clean sales table.
 
     A file-source stream with an ``availableNow`` trigger lists new files and

@@ -8,7 +8,7 @@ from restock.operators import clean, facts
 from restock.streaming.batches import add_to_totals, feed_stream, read_or_empty, run_until_caught_up, write_batch
 
 
-def run_daily_sales(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1) -> None:
+def run_daily_sales(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int | None = None) -> None:
     """Clean new raw sales files, divert rejected lines and keep units and revenue per (day, product) current.
 
     The table at ``state_dir``/totals is up to date after every batch. Back-filled

@@ -138,3 +138,28 @@ def test_events_beyond_the_lateness_are_listed_and_counted(spark, scratch):
     close_sessions(spark, f"{scratch}/state")
     assert [r["clicked_at"] for r in late_session_events(spark, f"{scratch}/state").collect()] == ["2025-03-01T10:10:00"]
     assert sum(r["events"] for r in emitted_sessions(spark, f"{scratch}/state").collect()) == 2
+
+
+def land_small_files(spark, landing, files=5):
+    """Made-up clicks of one user, one file each; the last repeats the first."""
+    from restock.sources.schemas import RAW_SCHEMAS
+
+    for n in range(files):
+        at = dt.datetime(2025, 3, 1, 10, n % (files - 1))
+        row = ("s", at.isoformat(), "visite produit", "u", "p", at)
+        spark.createDataFrame([row], RAW_SCHEMAS["click_log"]).coalesce(1).write.parquet(f"{landing}/{n}")
+
+
+def test_small_files_are_deduplicated_in_one_batch(spark, scratch):
+    land_small_files(spark, f"{scratch}/landing")
+    run_click_dedup(spark, f"{scratch}/landing", f"{scratch}/state")
+    stored = spark.read.parquet(f"{scratch}/state/delivered")
+    assert stored.count() == 4
+    assert stored.select("batch_id").distinct().count() == 1
+
+
+def test_a_repeat_is_found_in_any_later_batch(spark, scratch):
+    land_small_files(spark, f"{scratch}/landing")
+    run_click_dedup(spark, f"{scratch}/landing", f"{scratch}/state", files_per_batch=1)
+    stored = spark.read.parquet(f"{scratch}/state/delivered")
+    assert stored.count() == stored.select("batch_id").distinct().count() == 4
