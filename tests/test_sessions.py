@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from restock.operators import clicks
 from restock.operators.clicks import co_viewed_products, inactivity_sessions, session_summary
 
 T = dt.datetime(2024, 1, 1, 23, 0)
@@ -54,3 +55,13 @@ def test_wide_sessions_pair_alike_for_every_block_size(spark):
     raw = spark.createDataFrame(rows, "session_id string, action string, product_id string")
     pairs = [sorted(map(tuple, co_viewed_products(raw, 3, size).collect())) for size in (1000, 7, 1)]
     assert pairs[0] == pairs[1] == pairs[2] and len(pairs[0]) == 780
+
+
+def test_repeats_are_removed_in_more_tasks_on_a_larger_log(spark, monkeypatch):
+    # Made-up clicks, each of which comes twice.
+    schema = "session_id string, clicked_at string, action string, user_id string, product_id string, received_at timestamp_ntz"
+    rows = [(f"s{n % 50}", None, "x", "u", None, RECEIVED) for n in range(100)]
+    monkeypatch.setattr(clicks, "EVENTS_PER_DEDUP_PARTITION", 2)
+    once = clicks.click_dedup(spark.createDataFrame(rows, schema))
+    assert once.count() == 50
+    assert once.rdd.getNumPartitions() == 50  # 100 events, two a task
