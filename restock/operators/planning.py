@@ -21,6 +21,10 @@ from restock.operators.inventory import REPLENISHMENT_ORDERS_SQL
 # Safety margins that the backtest compares, in percent of the expected demand.
 MARGINS = (100, 125, 150, 175, 200)
 
+# The training table is built in as many tasks as the catalog asks for; each holds all days of its products.
+LEAST_TABLE_PARTITIONS = 32
+PRODUCTS_PER_TABLE_PARTITION = 5_000
+
 
 def stock_alerts(forecast: DataFrame, orders: DataFrame) -> DataFrame:
     """Products that run out before goods ordered now can be sold, with the day they do.
@@ -102,6 +106,9 @@ def demand_training_table(catalog: DataFrame, sales: DataFrame, raw_clicks: Data
     grid = catalog.select("product_id").distinct().select("product_id", F.explode(days).alias("day"), F.lit(True).alias("wanted"))
     rows = (changes.unionByName(seen.select("product_id", F.inline(steps)))
             .unionByName(counts, allowMissingColumns=True).unionByName(grid, allowMissingColumns=True))
+    # Days and windows are both worked out where a product's rows lie; small inputs that grow by the day are spread first.
+    parts = max(LEAST_TABLE_PARTITIONS, -(-catalog.count() // PRODUCTS_PER_TABLE_PARTITION))
+    rows = rows.repartition(parts, "product_id")
     names = ("units_7d", "units_28d", "views_7d", "cart_adds_7d", "units_next_7d")
     daily = rows.groupBy("product_id", "day").agg(
         *(F.sum(F.when(F.col("name") == n, F.col("change")).otherwise(0)).alias(n) for n in names),
