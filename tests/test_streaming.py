@@ -163,3 +163,10 @@ def test_a_repeat_is_found_in_any_later_batch(spark, scratch):
     run_click_dedup(spark, f"{scratch}/landing", f"{scratch}/state", files_per_batch=1)
     stored = spark.read.parquet(f"{scratch}/state/delivered")
     assert stored.count() == stored.select("batch_id").distinct().count() == 4
+
+
+def test_small_files_are_counted_in_one_batch(spark, scratch):
+    land_small_files(spark, f"{scratch}/landing")
+    run_click_counts(spark, f"{scratch}/landing", f"{scratch}/state")
+    assert [r["views"] for r in click_counts_table(spark, f"{scratch}/state").collect()] == [5]
+    assert spark.read.parquet(f"{scratch}/state/versions").select("batch_id").distinct().count() == 1
