@@ -170,3 +170,22 @@ def test_small_files_are_counted_in_one_batch(spark, scratch):
     run_click_counts(spark, f"{scratch}/landing", f"{scratch}/state")
     assert [r["views"] for r in click_counts_table(spark, f"{scratch}/state").collect()] == [5]
     assert spark.read.parquet(f"{scratch}/state/versions").select("batch_id").distinct().count() == 1
+
+
+def test_small_files_are_cut_into_sessions_in_one_batch(spark, scratch):
+    land_small_files(spark, f"{scratch}/landing")
+    run_sessions(spark, f"{scratch}/landing", f"{scratch}/state")
+    close_sessions(spark, f"{scratch}/state")
+    assert [r["events"] for r in emitted_sessions(spark, f"{scratch}/state").collect()] == [4]
+    assert spark.read.parquet(f"{scratch}/state/events").select("batch_id").distinct().count() == 1
+
+
+def test_small_sales_files_are_totalled_in_one_batch(spark, scratch):
+    from restock.sources.schemas import RAW_SCHEMAS
+
+    for n in range(3):  # made-up sales, one file each
+        row = (f"o{n}", "2025-03-01 10:00:00", "p", 2, "5.00")
+        spark.createDataFrame([row], RAW_SCHEMAS["sales_history"]).coalesce(1).write.parquet(f"{scratch}/landing/{n}")
+    run_daily_sales(spark, f"{scratch}/landing", f"{scratch}/state")
+    assert [r["units"] for r in daily_sales_table(spark, f"{scratch}/state").collect()] == [6]
+    assert spark.read.parquet(f"{scratch}/state/versions").select("batch_id").distinct().count() == 1
