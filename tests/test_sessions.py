@@ -65,3 +65,13 @@ def test_repeats_are_removed_in_more_tasks_on_a_larger_log(spark, monkeypatch):
     once = clicks.click_dedup(spark.createDataFrame(rows, schema))
     assert once.count() == 50
     assert once.rdd.getNumPartitions() == 50  # 100 events, two a task
+
+
+def test_late_clicks_parse_each_time_once(spark, capsys):
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    late = clicks.late_clicks(rows, 24 * 3600 + 30 * 60)
+    assert {(r["user_id"], r["clicked_at"]) for r in late.collect()} == {
+        (r[3], r[1]) for r in ROWS if RECEIVED - dt.datetime.fromisoformat(r[1]) > dt.timedelta(hours=24, minutes=30)}
+    late.explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("malformed click time") == 1
