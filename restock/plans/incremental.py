@@ -134,7 +134,8 @@ class FactStore:
         merged = read_table(self.spark, f"{self.root}/merged")
         if merged is not None:
             batches = batches.unionByName(merged.select("batch_id"))
-        partials = self._partials(name).join(batches, "batch_id", "left_semi")
+        # Without the hint a batch's rows would all meet in the one task of their batch id.
+        partials = self._partials(name).join(F.broadcast(batches), "batch_id", "left_semi")
         base = read_table(self.spark, f"{self.root}/base/{name}")
         upto = base.agg(F.max("upto")).first()[0] if base is not None else None
         if upto is None:

@@ -141,3 +141,11 @@ def test_a_stopped_refresh_leaves_nothing_behind(spark, data_dir, scratch, monke
     store.merge_reference(2, *last)  # equal to the version before the stopped one
     full = facts.unsorted_fact(last[0], clean.clean_sales(sales), clean.clean_clicks(clicks), last[1])
     assert rows_of(store.fact().collect()) == rows_of(full.collect())
+
+
+def test_stored_partials_are_not_dealt_by_batch(spark, data_dir, scratch, capsys):
+    raw = f"{data_dir}/sf0.001"
+    store = FactStore(spark, scratch, buckets=4)
+    store.merge(0, read_feed(spark, raw, "sales_history"), read_feed(spark, raw, "click_log"), *reference_versions(spark, raw)[0])
+    store._totals("clicks", ("views", "cart_adds"), 1).explain()
+    assert "hashpartitioning(batch_id" not in capsys.readouterr().out
