@@ -76,15 +76,17 @@ def product_day_activity(day_sales: DataFrame, day_clicks: DataFrame) -> DataFra
     undated = is_sale & day.isNull()
     by_product = Window.partitionBy("product_id")
     by_day = Window.partitionBy("product_id", "day")
+    # Days come first: rows sorted by product and day are in order for the products too, so one sort serves both windows.
     flagged = (sale_rows.unionByName(click_rows)
                .repartition("product_id")
+               .select("*",
+                       F.max(F.when(~is_sale, F.col("views"))).over(by_day).alias("day_views"),
+                       F.max(F.when(~is_sale, F.col("cart_adds"))).over(by_day).alias("day_cart_adds"))
                .select("*",
                        F.max(is_sale).over(by_product).alias("sold"),
                        F.max(undated).over(by_product).alias("has_undated"),
                        F.max(F.when(undated, F.col("units"))).over(by_product).alias("undated_units"),
-                       F.max(F.when(undated, F.col("revenue"))).over(by_product).alias("undated_revenue"),
-                       F.max(F.when(~is_sale, F.col("views"))).over(by_day).alias("day_views"),
-                       F.max(F.when(~is_sale, F.col("cart_adds"))).over(by_day).alias("day_cart_adds")))
+                       F.max(F.when(undated, F.col("revenue"))).over(by_product).alias("undated_revenue")))
     dated_sale = is_sale & day.isNotNull()
     usable_click = ~is_sale & day.isNotNull() & F.col("product_id").isNotNull()
     keep = dated_sale | (usable_click & (F.col("has_undated") | ~F.col("sold")))

@@ -102,3 +102,10 @@ def test_round_per_day_then_sum(spark):
                                      "unit_price decimal(10,2), demand long, target_stock long")
     r = reports.supplier_orders(fc).first()
     assert (r["total_demand"], r["total_target_stock"]) == (21, 35)
+
+
+def test_activity_is_sorted_once(spark, capsys):
+    day_sales = spark.createDataFrame([], "day date, product_id string, units long, revenue decimal(20,2)")
+    day_clicks = spark.createDataFrame([], "day date, product_id string, views long, cart_adds long")
+    facts.product_day_activity(day_sales.repartition(2), day_clicks.repartition(2)).explain()
+    assert capsys.readouterr().out.count("Sort [product_id") == 1
