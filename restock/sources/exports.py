@@ -2,6 +2,7 @@
 
 Each feed is one file or a folder of files. A JSON array, or a CSV file whose
 values may hold line breaks, is read by one task, so large feeds need many files.
+Files may be compressed (``.gz``).
 
 Headers are in French and hold spaces and accents; they are bound to our
 column names by name, never by position. Every field is read as text (a JSON
