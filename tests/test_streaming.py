@@ -189,3 +189,24 @@ def test_small_sales_files_are_totalled_in_one_batch(spark, scratch):
     run_daily_sales(spark, f"{scratch}/landing", f"{scratch}/state")
     assert [r["units"] for r in daily_sales_table(spark, f"{scratch}/state").collect()] == [6]
     assert spark.read.parquet(f"{scratch}/state/versions").select("batch_id").distinct().count() == 1
+
+
+def test_a_batch_stores_only_its_own_sums(spark, scratch):
+    march = dt.date(2025, 3, 3)
+    for i, views in enumerate((1, 2, 4)):
+        add_to_totals(spark.createDataFrame([(march, "p", views)], "day date, product_id string, views long"), i, scratch,
+                      ["day", "product_id"])
+    stored = spark.read.parquet(f"{scratch}/versions").select("batch_id", "views").collect()
+    assert rows_of(stored) == [(0, 1), (1, 2), (2, 4)]
+    assert [r["views"] for r in spark.read.parquet(f"{scratch}/totals").collect()] == [7]
+
+
+def test_each_sales_batch_stores_only_its_own_sums(spark, scratch):
+    from restock.sources.schemas import RAW_SCHEMAS
+
+    for n in range(3):  # made-up sales of one product and day, one file each
+        row = (f"o{n}", "2025-03-01 10:00:00", "p", n + 1, "5.00")
+        spark.createDataFrame([row], RAW_SCHEMAS["sales_history"]).coalesce(1).write.parquet(f"{scratch}/landing/{n}")
+    run_daily_sales(spark, f"{scratch}/landing", f"{scratch}/state", files_per_batch=1)
+    assert sorted(r["units"] for r in spark.read.parquet(f"{scratch}/state/versions").collect()) == [1, 2, 3]
+    assert [(r["units"], str(r["revenue"])) for r in daily_sales_table(spark, f"{scratch}/state").collect()] == [(6, "15.00")]
