@@ -29,17 +29,19 @@ def table_paths(out_dir: str) -> dict[str, str]:
 def _store_cleaned(feeds: dict[str, DataFrame], store: Callable[[str, DataFrame], DataFrame]) -> list[DataFrame]:
     """Clean the four feeds and store them with ``store``; the stored tables come in the order of ``CLEAN_TABLES``.
 
-    The four writes are independent jobs; submitting them together lets the
-    scheduler fill the cluster instead of running one small job at a time.
+    Sales come first: when they cannot be cleaned, the run fails before the far larger click log is read and
+    written for nothing. The other writes are independent jobs; submitting them together lets the scheduler fill
+    the cluster instead of running one small job at a time.
     """
-    cleaned = {
+    stored = {"sales": store("sales", clean.clean_sales(feeds["sales_history"]))}
+    others = {
         "catalog": clean.clean_catalog(feeds["product_catalog"]),
-        "sales": clean.clean_sales(feeds["sales_history"]),
         "trends": clean.clean_trends(feeds["trend_feed"]),
         "clicks": clean.clean_clicks(feeds["click_log"]),
     }
-    with ThreadPoolExecutor(max_workers=len(cleaned)) as pool:
-        return list(pool.map(lambda name: store(name, cleaned[name]), CLEAN_TABLES))
+    with ThreadPoolExecutor(max_workers=len(others)) as pool:
+        stored |= zip(others, pool.map(store, others, others.values()))
+    return [stored[name] for name in CLEAN_TABLES]
 
 
 def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, layout: str = "parquet") -> DataFrame:

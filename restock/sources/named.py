@@ -37,8 +37,12 @@ class TableRefresh:
         return self
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the new version of the table ``name`` and return the stored table."""
-        df.write.format("parquet").option("path", f"{self.root}/{name}").saveAsTable(self._new_name(name))
+        """Store ``df`` as the new version of the table ``name`` and return the stored table.
+
+        Earlier versions are kept, so the files are packed tightly.
+        """
+        (df.write.format("parquet").options(path=f"{self.root}/{name}", compression="zstd")
+         .saveAsTable(self._new_name(name)))
         self.written.append(name)
         return self.table(name)
 

@@ -1,6 +1,7 @@
 """Named tables change together, and only when the whole run succeeds."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -38,6 +39,18 @@ def test_failed_refresh_changes_no_table(spark, data_dir, scratch, database):
     assert {t.name for t in spark.catalog.listTables(database) if not t.isTemporary} == set(TABLES)
 
 
+def test_unreadable_sales_stop_a_refresh_before_clicks_are_written(spark, data_dir, scratch, database):
+    feeds = read_feeds(spark, f"{data_dir}/sf0.001")
+    # A made-up sale whose time cannot be read.
+    bad = spark.createDataFrame([("CMD_1", "unknown", "PROD_000000001", 1, "1.00")], RAW_SCHEMAS["sales_history"])
+    with pytest.raises(PySparkException):
+        refresh_named_tables(spark, feeds | {"sales_history": bad}, database, scratch)
+    assert not list(Path(scratch).glob("*/clean_clicks"))
+    refresh_named_tables(spark, feeds, database, scratch)
+    files = list(Path(scratch).glob("*/clean_clicks/part-*"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
 def test_readers_see_the_previous_tables_until_the_end(spark, scratch, database):
     with TableRefresh(spark, database, scratch) as tables:
         tables.write("numbers", spark.range(3))
