@@ -64,8 +64,8 @@ class Aligner:
         # Each id as it is written at the start of its part of a group, and after others.
         self.first_a, self.later_a = [f";{i}" for i in ids_a], [f",{i}" for i in ids_a]
         self.first_b, self.later_b = [f"|{i}" for i in ids_b], [f",{i}" for i in ids_b]
-        self.known: dict[tuple | int, tuple[str, tuple[int, ...]]] = {}
-        self.older: dict[tuple | int, tuple[str, tuple[int, ...]]] = {}
+        self.known: dict[bytes, tuple[str, tuple[int, ...]]] = {}
+        self.older: dict[bytes, tuple[str, tuple[int, ...]]] = {}
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Ids of A and B for a whole text with a space before it; none if either does not give the text back."""
@@ -76,7 +76,7 @@ class Aligner:
         # A writes bytes and has no normaliser, so only B can lose any.
         return (a, b) if b"".join(map(self.text_b.__getitem__, b)) == spaced.encode() else ([], [])
 
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, tuple[int, ...]]:
+    def _window(self, a: list[int], b: list[int]) -> tuple[str, tuple[int, ...]]:
         """Groups of a window as text, each after a semicolon, and a code for the two tokens that end each of them."""
         bytes_a, bytes_b, first_b, later_b = self.bytes_a, self.bytes_b, self.first_b, self.later_b
         text, of_b, links, ahead, names_a, rest = "", "", [], 0, self.first_a, iter(b)
@@ -108,14 +108,15 @@ class Aligner:
         a, b = self.encode(text) if text else ([], [])
         if not a:
             return 0, 0, "", []
-        ids_a, ids_b, a, b = np.array(a), np.array(b), tuple(a), tuple(b)
+        ids_a, ids_b = np.array(a, np.int32), np.array(b, np.int32)
         cuts_a, cuts_b = self._anchors(ids_a, ids_b)
-        # A window's key is its ids: of one token each as one number, else as tuples.
-        keys = (ids_a[cuts_a[:-1]] << 32 | ids_b[cuts_b[:-1]]).tolist()
-        longer = np.flatnonzero(np.diff(cuts_a) + np.diff(cuts_b) > 2).tolist()
+        # A window's key is the bytes of its ids, those of B negated: all windows are laid out in a row and cut apart.
+        row = np.empty(len(a) + len(b), np.int32)
+        row[np.arange(len(a)) + cuts_b[:-1].repeat(np.diff(cuts_a))] = ids_a
+        row[np.arange(len(b)) + cuts_a[1:].repeat(np.diff(cuts_b))] = ~ids_b
+        packed, ends = row.tobytes(), (row.itemsize * (cuts_a + cuts_b)).tolist()
+        keys = list(map(packed.__getitem__, map(slice, ends, ends[1:])))
         cuts_a, cuts_b = cuts_a.tolist(), cuts_b.tolist()
-        for w in longer:
-            keys[w] = a[cuts_a[w]:cuts_a[w + 1]], b[cuts_b[w]:cuts_b[w + 1]]
         windows = list(map(self.known.get, keys))
         for w in [w for w, found in enumerate(windows) if found is None]:
             i, j, k, m = cuts_a[w], cuts_a[w + 1], cuts_b[w], cuts_b[w + 1]

@@ -75,6 +75,14 @@ def test_more_windows_than_are_remembered(monkeypatch):
     assert tool.align(text) == whole
 
 
+def test_windows_are_remembered_by_the_bytes_of_their_ids():
+    tool = aligner(*vocabularies())
+    tool.known, tool.older = {}, {}
+    a, b = tool.encode("cat antidisestablishmentarianism cat")
+    tool.align("cat antidisestablishmentarianism cat")
+    assert len(tool.known) == 2 and sum(map(len, tool.known)) == 4 * (len(a) - 1 + len(b) - 1)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     spec, model = vocabularies()
     docs = spark.createDataFrame([(1, "same text"), (1, "same text"), (None, "other")], "doc_id long, text string")
